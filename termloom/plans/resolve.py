@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.literals import one_of
 from termloom.functions.tables import can_override, from_tables, is_base, is_english
-from termloom.model import NORWEGIAN
+from termloom.model import DESCRIPTIONS, NORWEGIAN
 from termloom.operators.joins import anti_join, mark, semi_join
 from termloom.operators.ranking import number_rows
 
@@ -69,8 +69,8 @@ def active_concepts(concepts: DataFrame) -> DataFrame:
 
 
 def _described_in_norwegian(descriptions: DataFrame) -> DataFrame:
-    norwegian = keep_active(descriptions).where(from_tables(language=NORWEGIAN))
-    return norwegian.select("concept_id").distinct()
+    norwegian = descriptions.where(from_tables(family=DESCRIPTIONS, language=NORWEGIAN))
+    return keep_active(norwegian).select("concept_id").distinct()
 
 
 def translated_concepts(descriptions: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ left to the storage's own retention rules. A store has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 from uuid import uuid4
@@ -26,6 +27,8 @@ from termloom.operators.staging import scratch_path
 from termloom.release import Release
 from termloom.sources.filesystem import FileSystem, literal_path
 
+logger = logging.getLogger(__name__)
+
 
 class Version(NamedTuple):
     """A published set of tables, each of which lies in ``<store>/<folder>/<table>``."""
@@ -84,6 +87,7 @@ class TableStore:
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         manifest = json.dumps({"format": file_format, "schemas": schemas})
         self._storage.write_line(self._index, version.folder, manifest)
+        logger.info("published %s in %s/%s", ", ".join(tables), self.root, version.folder)
         return version
 
     def path(self, name: str, version: Version) -> str:
