@@ -62,7 +62,9 @@ def closure_diff(before: DataFrame, after: DataFrame) -> DataFrame:
         by=["concept_id"],
     )
     return pairs.where(F.col("value") != _BOTH).selectExpr(
-        "concept_id", "node AS ancestor_id", f"if(value = {_AFTER}, 'gained', 'lost') AS change_kind"
+        "concept_id",
+        "node AS ancestor_id",
+        f"if(value = {_AFTER}, 'gained', 'lost') AS change_kind",
     )
 
 

@@ -81,7 +81,8 @@ def _show(args: argparse.Namespace) -> None:
 
 def _search(args: argparse.Namespace) -> None:
     """Look concepts up in the index that the job term_word_index has published."""
-    search(TableStore(build_session(), args.index_dir), args.text, args.dialect).show(truncate=False)
+    index = TableStore(build_session(), args.index_dir)
+    search(index, args.text, args.dialect).show(truncate=False)
 
 
 def _id_list(text: str) -> list[str]:
@@ -114,12 +115,12 @@ def _parser() -> argparse.ArgumentParser:
             "--limit", type=int, help="keep the first N concepts; 0 keeps all, -N drops the last N"
         )
     flatten.add_argument(
-        "--validate", action=argparse.BooleanOptionalAction, default=True, help="report invalid rows"
+        "--validate", action=argparse.BooleanOptionalAction, default=True, help="check every row"
     )
-    flatten.add_argument("--strict", action="store_true", help="publish nothing if a row is invalid")
+    flatten.add_argument("--strict", action="store_true", help="stop if any row is invalid")
     run.add_argument("--sufficient-status", help="the status code of sufficiently defined concepts")
     run.add_argument(
-        "--files-per-batch", type=int, default=CATCH_UP.files_per_batch, help="a stream's batch size"
+        "--files-per-batch", type=int, default=CATCH_UP.files_per_batch, help="for a stream"
     )
     run.add_argument("--poll-every", help="keep a stream running, as in --poll-every '1 minute'")
     return parser

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.tables import is_base
-from termloom.model import DEFINITIONS, DESCRIPTIONS, ENGLISH
+from termloom.model import DEFINITIONS, ENGLISH
 from termloom.operators.joins import join, semi_join, stack_tables
 from termloom.operators.parallel import stage_all
 from termloom.operators.ranking import number_rows
@@ -77,7 +77,7 @@ def extract_terms(edition: Edition, requests: DataFrame) -> DataFrame:
     """Each request with the terms table that its options give; without options, the whole table."""
     # An English member in the other package than its description counts only through a definition
     # there with the same id, and so only for requests that select that definition's concept too.
-    english = flatten.english_pairs(edition, DESCRIPTIONS, DEFINITIONS).withColumn(
+    english = flatten.english_name_pairs(edition).withColumn(
         "needs_base", F.expr("nullif(member_base, text_base)")
     )
     terms, selected = stage_all(

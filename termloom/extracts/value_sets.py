@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from termloom.extracts.selection import listed_ids
 from termloom.hierarchy.ancestry import downward, lineages, upward
-from termloom.model import RELATIONSHIPS
-from termloom.operators.components import strong_components
+from termloom.operators.closure import transitive_closure
 from termloom.operators.joins import anti_join, join, mark, semi_join
 from termloom.operators.parallel import stage_all
 from termloom.operators.propagation import shortest_distances
@@ -67,21 +66,25 @@ def common_ancestors(edition: Edition, requests: DataFrame) -> DataFrame:
         .groupBy("request_id", "ancestor_id")
         .agg(F.count("*").alias("count"), F.max("distance").alias("max_distance"))
     )
-    covering = stage(
-        semi_join(reach, starts.groupBy("request_id").count(), ["request_id", "count"]).drop("count")
-    )
+    n_starts = starts.groupBy("request_id").count()
+    covering = stage(semi_join(reach, n_starts, ["request_id", "count"]).drop("count"))
 
     # Whatever lies above a covering id covers too. So with each cycle taken as one unit, a unit is
     # most specific unless a link leads into it from a covering id outside it.
     links = stage(semi_join(links, covering.select("ancestor_id"), "child_id"))
-    cycles = strong_components(upward(links))
+    pairs = transitive_closure(upward(links))
+    cycles = (
+        pairs.join(pairs.toDF("target", "source", "back"), ["source", "target"])
+        .groupBy("source")
+        .agg(F.expr("least(source, min(target))"))
+    )
 
     def with_unit(rows: DataFrame, column: str, name: str) -> DataFrame:
         found = join(rows, cycles.toDF(column, name), column, "left")
         return found.withColumn(name, F.coalesce(name, column))
 
     covering = with_unit(covering, "ancestor_id", "unit")
-    exits = with_unit(links, "parent_id", "entered").selectExpr("child_id AS ancestor_id", "entered")
+    exits = with_unit(links, "parent_id", "entered").withColumnRenamed("child_id", "ancestor_id")
     broader = join(covering, exits, "ancestor_id").where("entered <> unit")
     specific = anti_join(covering, broader.select("request_id", "entered"), ["request_id", "unit"])
     return specific.select("request_id", "ancestor_id", "max_distance")
@@ -93,6 +96,5 @@ def self_contained_subset(edition: Edition, requests: DataFrame) -> DataFrame:
     An extract of these has no relationship whose destination is missing.
     """
     starts = semi_join(edition.eligible, listed_ids(requests).select("concept_id"), "concept_id")
-    edges = edition.live[RELATIONSHIPS].selectExpr("source_id AS source", "destination_id AS target")
-    reached = shortest_distances(starts.toDF("node"), edges.distinct())
+    reached = shortest_distances(starts.toDF("node"), edition.edges)
     return mark(reached.toDF("concept_id", "distance"), edition.eligible, "concept_id", "eligible")

@@ -7,10 +7,12 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Constant = str | int | None
+Constant = str | int | None | list
 
 
 def _literal(value: Constant) -> str:
+    if isinstance(value, list):
+        return f"array({', '.join(map(_literal, value))})"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
     return "NULL" if value is None else str(value)

@@ -1,4 +1,4 @@
-"""Words, tags and letter sequences of terms."""
+"""Words and tags of terms."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ def wording(text: Column | str) -> Column:
 
 
 def semantic_tag(full_name: Column | str) -> Column:
-    """The text in the round brackets that close a full name, or null."""
+    """The text in the parentheses that close a full name, or null."""
     return F.nullif(F.regexp_extract(full_name, _CLOSING_TAG, 1), F.lit(""))
 
 

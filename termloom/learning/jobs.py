@@ -10,7 +10,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.learning import classifiers, parents, translator
+from termloom.learning import classifiers, drafts, parents, translator
 from termloom.model import BOKMAL, NORWEGIAN_DIALECTS
 from termloom.operators.staging import stage
 from termloom.plans.edition import read_edition
@@ -35,7 +35,8 @@ def learn_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = stage(classifiers.predict_dialects(read_edition(spark, data_dir)))
     for dialect in NORWEGIAN_DIALECTS:
         known = predictions.where(F.col("known_lc") == dialect)
-        _log_held_out(f"{dialect} accuracy", classifiers.accuracy(known, "known_lc", "predicted_lc"))
+        accuracy = classifiers.accuracy(known, "known_lc", "predicted_lc")
+        _log_held_out(f"{dialect} accuracy", accuracy)
     return predictions
 
 
@@ -70,9 +71,9 @@ def learn_word_translations(spark: SparkSession, data_dir: str) -> DataFrame:
 def draft_translations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft Bokmål and Nynorsk names for untranslated concepts, for editors to look over."""
     edition = read_edition(spark, data_dir)
-    return translator.draft_translations(edition, terms(edition))
+    return drafts.draft_translations(edition, terms(edition))
 
 
 def draft_translation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often drafts match the editors' own names, on concepts held out from training."""
-    return translator.draft_accuracy(terms(read_edition(spark, data_dir)))
+    return drafts.draft_accuracy(terms(read_edition(spark, data_dir)))

@@ -38,7 +38,7 @@ def known_parents(edition: Edition) -> DataFrame:
 
 
 def suggest_parents(edition: Edition, known: DataFrame, n_suggestions: int = 5) -> DataFrame:
-    """The best ``parent_id`` values for each named concept, by ``position``, learned from ``known``.
+    """Each named concept's likeliest parents by ``position``, learned from the ``known`` links.
 
     A parent scores as its best clue does. The best for a concept are thus among the best for each
     of its endings, and only those are joined to it, however common the ending.

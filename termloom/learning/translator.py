@@ -6,20 +6,14 @@ from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from termloom.functions.text import without_tag, word_set, wording, words
+from termloom.functions.text import without_tag, word_set
 from termloom.lexicon.names import preferred_by_dialect, term_column
-from termloom.model import AMERICAN, BOKMAL, NORWEGIAN_DIALECTS, NYNORSK
+from termloom.model import AMERICAN, NORWEGIAN_DIALECTS
 from termloom.operators.alignment import align_words
-from termloom.operators.joins import join
 from termloom.operators.similarity import best_matches
-from termloom.operators.staging import stage
 from termloom.plans.edition import Edition
 
-# A translation taken over from the other Norwegian dialect is trusted this much less.
-BORROWED_TRUST = 0.5
-
 
 def translation_memory_matches(edition: Edition, threshold: Fraction = Fraction(3, 5)) -> DataFrame:
     """For each untranslated concept, the eligible one whose full name is most like its own.
@@ -36,7 +30,7 @@ def translation_memory_matches(edition: Edition, threshold: Fraction = Fraction(
 
 
 def translated_names(terms: DataFrame, dialects: Sequence[str] = NORWEGIAN_DIALECTS) -> DataFrame:
-    """Each concept's preferred American term (``english``) beside its ``norwegian`` one per ``lc``."""
+    """Each concept's preferred ``english`` (American) term beside its ``norwegian`` ones."""
     renames = {term_column(dialect): dialect for dialect in dialects}
     return (
         preferred_by_dialect(terms, [AMERICAN, *dialects])
@@ -51,87 +45,4 @@ def word_translations(names: DataFrame) -> DataFrame:
     pairs = names.select(
         "lc", word_set("english").alias("source_words"), word_set("norwegian").alias("target_words")
     )
-    return align_words(pairs, iterations=5, by=["lc"]).toDF("lc", "word_en", "word_no", "probability")
-
-
-def _word_list(translations: DataFrame) -> DataFrame:
-    """The best translation of each English word in each dialect, with its ``confidence``.
-
-    Words that always occur together are equally probable; then the closer spelling decides, as
-    most clinical words are cognates. Each dialect also borrows from the other, which fills the gaps
-    of the less translated one.
-    """
-    other_dialect = f"if(lc = '{BOKMAL}', '{NYNORSK}', '{BOKMAL}')"
-    offers = translations.selectExpr(
-        "word_en",
-        "word_no",
-        f"stack(2, lc, probability, {other_dialect}, probability * {BORROWED_TRUST}D)"
-        " AS (lc, confidence)",
-    )
-    likeness = "1 - levenshtein(word_en, word_no) / greatest(len(word_en), len(word_no))"
-    # Dropping the last digits keeps the order of floating-point sums from deciding a tie.
-    rank = f"struct(-round(confidence * (1 + {likeness}), 6), word_no)"
-    return (
-        offers.groupBy("lc", "word_en")
-        .agg(F.expr(f"min_by(struct(word_no, round(confidence, 6) AS confidence), {rank}) AS best"))
-        .select("lc", "word_en", "best.*")
-    )
-
-
-def draft_names(english: DataFrame, translations: DataFrame) -> DataFrame:
-    """Translate names (``concept_id``, ``english``) word by word into both dialects.
-
-    A word without a known translation stays as it is and counts in ``n_unknown_words``.
-    ``confidence`` is the mean over all words, an unknown one counting as 0.
-    """
-    tokens = english.withColumn("lc", F.explode(F.lit(list(NORWEGIAN_DIALECTS)))).select(
-        "concept_id", "lc", F.posexplode(words("english")).alias("place", "word_en")
-    )
-    drafts = (
-        join(tokens, _word_list(translations), ["lc", "word_en"], "left")
-        .groupBy("concept_id", "lc")
-        .agg(
-            F.expr(
-                """array_join(
-                       sort_array(collect_list(struct(place, nvl(word_no, word_en) AS word))).word,
-                       ' ') AS draft"""
-            ),
-            F.expr("double(avg(CAST(nvl(confidence, 0) AS decimal(7, 6)))) AS confidence"),
-            F.expr("count_if(word_no IS NULL) AS n_unknown_words"),
-        )
-    )
-    return english.join(drafts, "concept_id").select(
-        "concept_id", "lc", "english", "draft", "confidence", "n_unknown_words"
-    )
-
-
-def draft_translations(edition: Edition, terms: DataFrame) -> DataFrame:
-    """A Bokmål and a Nynorsk ``draft`` of each untranslated concept's full name, less its tag."""
-    english = edition.untranslated.join(edition.full_names, "concept_id").select(
-        "concept_id", F.rtrim(without_tag("full_name")).alias("english")
-    )
-    return draft_names(english, word_translations(translated_names(terms)))
-
-
-def draft_accuracy(terms: DataFrame, held_out_share: float = 0.2) -> DataFrame:
-    """How drafts compare with the editors' own names, for concepts that the model has not seen.
-
-    Per dialect, ``exact_share`` of the drafts have the editors' wording, and ``word_share`` of the
-    editors' words occur in the drafts.
-    """
-    names = stage(translated_names(terms))
-    held_out = F.expr("pmod(xxhash64(concept_id), 1000)") < 1000 * held_out_share
-    english = names.where(held_out).select("concept_id", "english").distinct()
-    drafts = draft_names(english, word_translations(names.where(~held_out)))
-
-    wanted = word_set("norwegian")
-    n_found = F.size(F.array_intersect(wanted, word_set("draft")))
-    return (
-        drafts.join(names.drop("english"), ["concept_id", "lc"])
-        .groupBy("lc")
-        .agg(
-            F.count("*").alias("n_concepts"),
-            F.avg((F.col("draft") == wording("norwegian")).cast("int")).alias("exact_share"),
-            F.try_divide(F.sum(n_found), F.sum(F.size(wanted))).alias("word_share"),
-        )
-    )
+    return align_words(pairs, by=["lc"]).toDF("lc", "word_en", "word_no", "probability")

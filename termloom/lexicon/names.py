@@ -23,6 +23,7 @@ from termloom.model import (
     PREFERRED,
     SYNONYM,
 )
+from termloom.operators.joins import not_null
 
 DIALECTS = (*NORWEGIAN_DIALECTS, *ENGLISH_DIALECTS)
 
@@ -34,7 +35,7 @@ def is_preferred(column: str = "acceptability_id") -> Column:
 
 def synonyms(terms: DataFrame, dialects: Sequence[str] = DIALECTS) -> DataFrame:
     """The rows of the terms table that give a concept a synonym in one of the dialects."""
-    named = terms.where("concept_id IS NOT NULL AND term IS NOT NULL")
+    named = not_null(terms, "concept_id", "term")
     return named.where((F.col("type_id") == SYNONYM) & one_of("lc", dialects))
 
 
@@ -118,7 +119,7 @@ def gp_display_names(ids: DataFrame, terms: DataFrame) -> DataFrame:
 def preferred_term_violations(terms: DataFrame) -> DataFrame:
     """The concepts that, in a dialect they use, lack one preferred term or have two full names."""
     roles = (
-        terms.dropna(subset=["concept_id", "lc"])
+        not_null(terms, "concept_id", "lc")
         .groupBy("concept_id", "lc", "term_id")
         .agg(
             F.bool_or((F.col("type_id") == SYNONYM) & is_preferred()).alias("preferred"),

@@ -25,9 +25,7 @@ def concept_term_records(
             links.selectExpr("child_id AS concept_id", "parent_id AS parents"),
         ]
     )
-    arrays = (
-        F.sort_array(F.collect_set(part)).alias(part) for part in ("terms", "definitions", "parents")
-    )
+    arrays = (F.sort_array(F.collect_set(c)).alias(c) for c in ("terms", "definitions", "parents"))
     return (
         parts.where("concept_id IS NOT NULL")
         .groupBy("concept_id")

@@ -8,5 +8,6 @@ texts AS (
 SELECT concept_id, definition_id, t.lc, mentioned_id, max(len(phrase))::INTEGER AS n_words
 FROM texts t JOIN phrases p ON p.lc = t.lc AND p.phrase[1] = t.word
 WHERE mentioned_id <> concept_id
-  AND contains(' ' || array_to_string(words, ' ') || ' ', ' ' || array_to_string(phrase, ' ') || ' ')
+  AND contains(' ' || array_to_string(words, ' ') || ' ',
+               ' ' || array_to_string(phrase, ' ') || ' ')
 GROUP BY ALL

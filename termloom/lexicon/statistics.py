@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.joins import stack_tables
+from termloom.operators.joins import not_null, stack_tables
 from termloom.operators.staging import stage
 
 DIMENSIONS = ("lc", "type_id", "acceptability_id", "acceptability_id_gp")
@@ -31,7 +31,7 @@ def term_statistics(terms: DataFrame) -> DataFrame:
     )
 
     def distinct_ids(column: str, measure: str) -> DataFrame:
-        cells = facts.dropna(subset=column).groupBy(column).agg(F.collect_set("cell").alias("all"))
+        cells = not_null(facts, column).groupBy(column).agg(F.collect_set("cell").alias("all"))
         groups = F.array_distinct(F.flatten(F.transform("all", _with_subtotals)))
         return cells.select(F.explode(groups).alias("cell"), F.lit(1).alias(measure))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termloom.functions.text import semantic_tag
 from termloom.lexicon.names import is_preferred, synonyms
 from termloom.lexicon.statistics import NONE
-from termloom.model import BOKMAL, ENGLISH_DIALECTS, NORWEGIAN_DIALECTS, NYNORSK, RELATIONSHIPS
+from termloom.model import BOKMAL, ENGLISH_DIALECTS, NORWEGIAN_DIALECTS, NYNORSK
 from termloom.operators.joins import join, semi_join, stack_tables
 from termloom.operators.ranking import number_rows
 from termloom.operators.staging import stage
@@ -69,11 +69,10 @@ def translation_coverage_by_tag(edition: Edition) -> DataFrame:
 
 def translation_backlog(edition: Edition) -> DataFrame:
     """The untranslated concepts, ranked by how many published concepts point to them."""
-    pointers = edition.live[RELATIONSHIPS].select("source_id", "destination_id")
     referrers = (
-        semi_join(pointers, edition.eligible, "source_id")
-        .groupBy(F.col("destination_id").alias("concept_id"))
-        .agg(F.count_distinct("source_id").alias("n_referrers"))
+        semi_join(edition.edges, edition.eligible, "source")
+        .groupBy(F.col("target").alias("concept_id"))
+        .agg(F.count("*").alias("n_referrers"))
     )
     backlog = (
         edition.untranslated.join(edition.full_names, "concept_id", "left")

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from termloom.functions.text import wording, words
 from termloom.lexicon.names import is_preferred
 from termloom.model import SYNONYM
-from termloom.operators.joins import join, with_group_totals
+from termloom.operators.joins import join, not_null, with_group_totals
 from termloom.operators.parallel import stage_all
 from termloom.operators.staging import stage
 
 
 def complete_rows(flat_text: DataFrame) -> DataFrame:
     """The rows of the terms or definitions table that have a concept, a dialect and a text."""
-    return flat_text.where("concept_id IS NOT NULL AND lc IS NOT NULL AND term IS NOT NULL")
+    return not_null(flat_text, "concept_id", "lc", "term")
 
 
 def ambiguous_terms(terms: DataFrame) -> DataFrame:

@@ -35,8 +35,9 @@ def align_words(pairs: DataFrame, iterations: int = 5, by: Sequence[str] = ()) -
     rated = meetings.withColumn("probability", F.lit(1.0))
     table = rated.select(*word_pair, "probability").distinct()
     for _ in range(iterations):
-        credits = rated.withColumn("share", share).groupBy(*word_pair).agg(F.sum("share").alias("got"))
-        totalled = with_group_totals(credits, [*by, "source_word"], F.sum("got").alias("total"))
+        shared = rated.withColumn("share", share)
+        received = shared.groupBy(*word_pair).agg(F.sum("share").alias("got"))
+        totalled = with_group_totals(received, [*by, "source_word"], F.sum("got").alias("total"))
         table = scratch.store(totalled.selectExpr(*word_pair, "got / total AS probability"))
         rated = join(meetings, table, word_pair)
     return table

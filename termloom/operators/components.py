@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     contractions: list[DataFrame] = []
     while n_edges:
         if contractions:
-            labels = _follow(_lowest_neighbours(edges, attempt=len(contractions)))
+            labels = _follow(_first_neighbours(edges, attempt=len(contractions)))
         else:
             labels = _follow(_follow(_first_targets(edges)))
         contractions.append(labels)
@@ -62,19 +62,22 @@ def _first_targets(edges: DataFrame) -> DataFrame:
     return stage(ends.groupBy("node").agg(F.expr("coalesce(min(next), node) AS label")))
 
 
-def _lowest_neighbours(edges: DataFrame, attempt: int) -> DataFrame:
-    lower_end = F.least(_priority("source", attempt), _priority("target", attempt))
-    ends = edges.select(F.expr("explode(array(source, target)) AS node"), lower_end.alias("lower"))
-    return stage(ends.groupBy("node").agg(F.min("lower")["node"].alias("label")))
+def _first_neighbours(edges: DataFrame, attempt: int) -> DataFrame:
+    ends = edges.selectExpr("stack(2, source, target, target, source) AS (node, next)")
+    return stage(ends.groupBy("node").agg(F.min(_priority("next", attempt))["node"].alias("label")))
 
 
 def _follow(pointers: DataFrame) -> DataFrame:
-    """Where each node ends up after following the pointers (``node``, ``label``) four times."""
+    """Where each node ends up after following the pointers (``node``, ``label``) four times.
+
+    Pointers often end in two nodes that point to each other, so the smaller of the last two stops
+    is taken.
+    """
     reached = pointers
     for _ in range(3):
-        reached = join(reached.toDF("node", "via"), pointers.toDF("via", "label"), "via")
-        reached = reached.select("node", "label")
-    return stage(reached)
+        walked = reached.selectExpr("node", "label AS via")
+        reached = join(walked, pointers.toDF("via", "label"), "via")
+    return stage(reached.selectExpr("node", "least(via, label) AS label"))
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -114,7 +117,18 @@ def _peel(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
     n_before = float("inf")
     while 0 < n_edges < _WORTH_PEELING * n_before:
         n_before = n_edges
-        entered = semi_join(edges, edges.select("target"), "source")
-        inner = semi_join(entered, edges.select("source"), "target")
-        edges, n_edges = scratch.store_counted(inner.select("source", "target"))
+        edges, n_edges = scratch.store_counted(_inner_edges(_inner_edges(edges)))
     return edges, n_edges
+
+
+def _inner_edges(edges: DataFrame) -> DataFrame:
+    ends = edges.selectExpr("stack(2, source, true, target, false) AS (node, leaves)")
+    passable = (
+        ends.groupBy("node")
+        .agg(F.expr("bool_or(leaves) AND bool_or(NOT leaves) AS both_ways"))
+        .where("both_ways")
+        .select("node")
+    )
+    for end in ("source", "target"):
+        edges = semi_join(edges, passable, end, unique=True)
+    return edges.select("source", "target")

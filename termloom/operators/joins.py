@@ -36,24 +36,37 @@ def join(left: DataFrame, right: DataFrame, keys: Keys, how: str = "inner") -> D
     An inner join may have hot keys on both sides, the other kinds on the left side.
     """
     names = _names(keys)
-    key_hash = F.hash(*names)
+    key_hash = F.expr(f"hash({', '.join(names)})")
     left, right = (side.withColumn(_KEY_HASH, key_hash) for side in (left, right))
     return left.join(right, [_KEY_HASH, *names], how).drop(_KEY_HASH)
 
 
-def semi_join(rows: DataFrame, wanted: DataFrame, keys: Keys) -> DataFrame:
-    """The rows whose ``keys`` are a row of ``wanted``, whose columns are matched by position."""
-    return join(rows, wanted.toDF(*_names(keys)).distinct(), keys, "left_semi")
+def _key_set(keys_table: DataFrame, keys: Keys, unique: bool) -> DataFrame:
+    # The right side of these joins cannot be split, so its repeats are merged first.
+    named = keys_table.toDF(*_names(keys))
+    return named if unique else named.distinct()
 
 
-def anti_join(rows: DataFrame, unwanted: DataFrame, keys: Keys) -> DataFrame:
-    """The rows whose ``keys`` are no row of ``unwanted``; rows with a null key stay."""
-    return join(rows, unwanted.toDF(*_names(keys)).distinct(), keys, "left_anti")
+def semi_join(rows: DataFrame, wanted: DataFrame, keys: Keys, *, unique: bool = False) -> DataFrame:
+    """The rows whose ``keys`` are a row of ``wanted``, whose columns are matched by position.
+
+    ``unique`` saves a shuffle when ``wanted`` is known to have no repeated rows.
+    """
+    return join(rows, _key_set(wanted, keys, unique), keys, "left_semi")
+
+
+def anti_join(
+    rows: DataFrame, unwanted: DataFrame, keys: Keys, *, unique: bool = False
+) -> DataFrame:
+    """The rows that ``semi_join`` would drop, among them all that have a null key."""
+    return join(rows, _key_set(unwanted, keys, unique), keys, "left_anti")
 
 
-def mark(rows: DataFrame, wanted: DataFrame, keys: Keys, name: str) -> DataFrame:
+def mark(
+    rows: DataFrame, wanted: DataFrame, keys: Keys, name: str, *, unique: bool = False
+) -> DataFrame:
     """Add the column ``name``: true for the rows that ``semi_join`` would keep, else false."""
-    marks = wanted.toDF(*_names(keys)).distinct().withColumn(name, F.lit(True))
+    marks = _key_set(wanted, keys, unique).withColumn(name, F.lit(True))
     return join(rows, marks, keys, "left").withColumn(name, F.isnotnull(name))
 
 
@@ -74,6 +87,15 @@ def with_group_totals(rows: DataFrame, keys: Keys, *aggregates: Column) -> DataF
     return join(rows, rows.groupBy(*_names(keys)).agg(*aggregates), keys)
 
 
+def not_null(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows with a value in all the columns.
+
+    Unlike ``dropna`` this reaches the scan. Joins add the same test for their keys, so stating it
+    up front also keeps two uses of one plan alike, and Spark then computes that plan only once.
+    """
+    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+
+
 def stack_tables(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name and null where a table lacks a column."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

@@ -55,7 +55,7 @@ def _held_out_scores(samples: DataFrame, smoothing: float) -> DataFrame:
             "candidate",
             "greatest(count - zeroifnull(try_element_at(own, candidate)), 0) AS seen",
             "size - zeroifnull(try_element_at(own_sizes, candidate)) AS size",
-            f"{n_labelled} - zeroifnull(aggregate(map_values(own_sizes), 0L, (a, b) -> a + b)) AS n",
+            f"{n_labelled} - nvl(aggregate(map_values(own_sizes), 0L, (a, b) -> a + b), 0) AS n",
         )
         .where("size > 0")
         .groupBy("example", "label", "candidate")
@@ -99,7 +99,7 @@ def predict(samples: DataFrame, *, smoothing: float, balanced: bool = False) ->
 
 
 def probability(samples: DataFrame, *, smoothing: float) -> DataFrame:
-    """Each ``example`` with its Boolean ``label`` and the ``probability`` that the label is true."""
+    """Each ``example`` with its Boolean ``label`` and the ``probability`` that it is true."""
     return (
         _held_out_scores(samples, smoothing)
         .groupBy("example", "label")

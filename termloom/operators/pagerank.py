@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.joins import join, stack_tables, with_group_totals
+from termloom.operators.joins import join, not_null, stack_tables, with_group_totals
 from termloom.operators.parallel import stage_all
 from termloom.operators.staging import stage
 
@@ -29,13 +29,13 @@ def pagerank(
     """
     grant, edges = stage_all(nodes.selectExpr("node", "1D AS mass", "0 AS age"), edges)
     shares = with_group_totals(edges, "source", (damping / F.count("*")).alias("share"))
-    shares = stage(shares.withColumnRenamed("source", "node"))
+    shares = not_null(stage(shares.withColumnRenamed("source", "node")), "target")
 
     stages = [grant]
     for start in range(0, iterations, _HOPS_PER_PASS):
         hops = [stages[-1].where(f"age = {start}")]
         for age in range(start + 1, min(start + _HOPS_PER_PASS, iterations) + 1):
-            moved = join(hops[-1], shares, "node").where("target IS NOT NULL").groupBy("target")
+            moved = join(hops[-1], shares, "node").groupBy("target")
             hops.append(moved.agg(F.expr("sum(mass * share)"), F.lit(age)).toDF(*grant.columns))
         stages.append(stage(stack_tables(hops[1:])))
 

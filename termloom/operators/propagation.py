@@ -18,7 +18,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.joins import join, stack_tables
+from termloom.operators.joins import join, not_null, stack_tables
 from termloom.operators.parallel import stage_all
 from termloom.operators.staging import Scratch, stage_counted
 
@@ -76,7 +76,7 @@ def propagate(
     while n_pending:
         if passes >= PASSES_WITHOUT_SHORTCUTS and (longer := next(shortcuts, None)) is not None:
             edges = edges.unionByName(longer)
-        ways_on = edges.withColumnRenamed("source", "node")
+        ways_on = not_null(edges, *layer, "source", "target").withColumnRenamed("source", "node")
         front = state.where("pending").drop("pending")
         offers = [state.selectExpr(*keys, "value", "false AS last_hop")]
         for hop in range(1, HOPS_PER_PASS + 1):

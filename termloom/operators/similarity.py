@@ -83,9 +83,9 @@ def _by_subsets(probes: DataFrame, targets: DataFrame, threshold: Fraction) -> D
 
 def _by_rare_words(probes: DataFrame, targets: DataFrame, threshold: Fraction) -> DataFrame:
     shortest_partner = math.ceil((LONGEST_SHORT_SET + 1) * threshold)
-    sides = [probes.withColumn("is_probe", F.lit(True)), targets.withColumn("is_probe", F.lit(False))]
     uses = (
-        stack_tables(sides)
+        probes.withColumn("is_probe", F.lit(True))
+        .unionByName(targets.withColumn("is_probe", F.lit(False)))
         .where(F.size("words") >= shortest_partner)
         .selectExpr("is_probe", "id", "size(words) AS size", "explode(words) AS word")
     )

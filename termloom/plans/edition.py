@@ -20,7 +20,8 @@ from termloom.model import (
     TEXT_FAMILIES,
     Family,
 )
-from termloom.operators.joins import stack_tables
+from termloom.operators.joins import not_null, stack_tables
+from termloom.operators.parallel import stage_all
 from termloom.operators.staging import stage
 from termloom.plans import resolve
 from termloom.plans.validation import decode_release
@@ -86,11 +87,16 @@ class Edition:
             .agg(F.min("term").alias("full_name"))
         )
 
+    @cached_property
+    def edges(self) -> DataFrame:
+        """The distinct pairs of different ids, ``source`` and ``target``, that are related."""
+        between_two = self.live[RELATIONSHIPS].where("source_id <> destination_id")
+        return between_two.selectExpr("source_id AS source", "destination_id AS target").distinct()
+
     @cached_property
     def statements(self) -> DataFrame:
         """What the live relationships with two ends and a type say, repeats included."""
-        complete = "source_id IS NOT NULL AND destination_id IS NOT NULL AND type_id IS NOT NULL"
-        rows = self.live[RELATIONSHIPS].where(complete)
+        rows = not_null(self.live[RELATIONSHIPS], "source_id", "destination_id", "type_id")
         return rows.select("source_id", "relationship_group", "type_id", "destination_id")
 
     @cached_property
@@ -107,37 +113,54 @@ class Edition:
         """The statements of any other type."""
         return self.statements.where(F.col("type_id") != IS_A)
 
+    def active_in(self, family: Family, language: str) -> DataFrame:
+        """The active text or members of one language, overridden or not."""
+        rows = self.decoded[family].where(from_tables(family=family, language=language))
+        return resolve.keep_active(rows)
+
     def live_in(self, family: Family, language: str) -> DataFrame:
         """The live text or members of one language."""
-        rows = self.decoded[family].where(from_tables(family=family, language=language))
-        # Norwegian rows exist only in the extension, so they can skip the override join.
-        return resolve.keep_active(rows) if language == NORWEGIAN else resolve.live_rows(rows)
+        return self._not_overridden(self.active_in(family, language), family, language)
+
+    def _not_overridden(self, rows: DataFrame, family: Family, language: str) -> DataFrame:
+        # Norwegian rows exist only in the extension, so they can skip the join.
+        if language == NORWEGIAN:
+            return rows
+        return resolve.drop_overridden(rows, self.release[family])
 
     def english_names(self, text_type: str) -> DataFrame:
         """``concept_id`` and ``term`` of the live English descriptions of one type."""
         names = self.live_in(DESCRIPTIONS, ENGLISH).where(F.col("type_id") == text_type)
-        return names.select("concept_id", "term").dropna()
+        return not_null(names, "concept_id", "term").select("concept_id", "term")
 
     def kept_text(self, family: Family, language: str) -> DataFrame:
         """The live descriptions or definitions of one language that the edition keeps."""
-        text = self.live_in(family, language)
-        if (family, language) == (DESCRIPTIONS, NORWEGIAN) and not self._restricted:
-            return text
-        return resolve.restrict_to_concepts(text, self.ids)
+        text = self.active_in(family, language)
+        if self._restricted or (family, language) != (DESCRIPTIONS, NORWEGIAN):
+            text = resolve.restrict_to_concepts(text, self.ids)
+        return self._not_overridden(text, family, language)
+
+    def members_of(self, text: DataFrame) -> DataFrame:
+        """The live members that refer to one of the texts within their own package and language."""
+        attached = resolve.prune_members(resolve.keep_active(self.decoded[MEMBERS]), text)
+        return resolve.drop_overridden(attached, self.release[MEMBERS])
 
     @cached_property
     def kept(self) -> Release:
-        """The live rows that the published concepts need; concept rows are all kept."""
+        """The live rows that the published concepts need; concept rows are all kept.
+
+        Overrides remove few rows and the selection many, so the selection is applied first.
+        """
         return Release(self._kept)
 
     def _kept(self, family: Family) -> DataFrame:
         if family in TEXT_FAMILIES:
             return stack_tables(self.kept_text(family, lang) for lang in (NORWEGIAN, ENGLISH))
         if family is MEMBERS:
-            text = self.kept.stacked(families=TEXT_FAMILIES)
-            return resolve.prune_members(self.live[MEMBERS], text)
+            return self.members_of(self.kept.stacked(families=TEXT_FAMILIES))
         if family is RELATIONSHIPS:
-            return resolve.edges_touching(self.live[RELATIONSHIPS], self.ids)
+            touching = resolve.edges_touching(resolve.keep_active(self.decoded[family]), self.ids)
+            return resolve.drop_overridden(touching, self.release[family])
         return self.live[family]
 
 
@@ -153,7 +176,21 @@ def resolve_release(
     ids = Edition(release).eligible
     if listed:
         ids = resolve.filter_ids(ids, id_filter)
-    return Edition(release, stage(resolve.limit_ids(ids, limit)), restricted=listed or bool(limit))
+    ids = stage(resolve.limit_ids(ids, limit))
+    return _extract(release, ids) if listed or limit else Edition(release, ids)
+
+
+def _extract(release: Release, ids: DataFrame) -> Edition:
+    """The edition of some concepts, on staged copies of just their text and members.
+
+    Each staged table shows the planner how small the next filter is. For a small selection it
+    broadcasts them, and the large tables are scanned but not shuffled. Decoding and merging the
+    copies a second time changes nothing.
+    """
+    whole = Edition(release, ids, restricted=True)
+    parts = dict(zip(TEXT_FAMILIES, stage_all(*(whole.kept[f] for f in TEXT_FAMILIES))))
+    parts[MEMBERS] = stage(whole.members_of(stack_tables(parts.values())))
+    return Edition(Release(lambda f: parts.get(f, release[f])), ids, restricted=True)
 
 
 def read_edition(spark: SparkSession, data_dir: str) -> Edition:

@@ -27,9 +27,9 @@ from termloom.model import (
     Family,
     column_type,
 )
-from termloom.operators.joins import join, left_join_many, stack_tables
+from termloom.operators.joins import join, left_join_many, not_null, stack_tables
 from termloom.plans.edition import Edition
-from termloom.plans.resolve import id_states, sort_ids
+from termloom.plans.resolve import drop_overridden, id_states, sort_ids
 
 TERM_COLUMNS = (
     "concept_id",
@@ -78,10 +78,11 @@ def label_dialect(members: DataFrame) -> DataFrame:
 def annotate_gp(members: DataFrame) -> DataFrame:
     """The regular members with ``acceptability_id_gp``, from their dialect's practitioners' list.
 
-    ``members`` must have ``lc``. Several entries in that list multiply a member, and none gives
-    null. An entry without a regular member gives no row.
+    ``members`` are Norwegian and have ``lc``. Several entries in that list multiply a member, and
+    none gives null. An entry without a regular member gives no row.
     """
     keys = ["lc", "referenced_component_id"]
+    members = not_null(members, "lc")
     opinions = members.where(from_tables(family=MEMBERS, gp=True)).selectExpr(
         *keys, "acceptability_id AS acceptability_id_gp"
     )
@@ -89,16 +90,16 @@ def annotate_gp(members: DataFrame) -> DataFrame:
 
 
 def attach_text(text: DataFrame, members: DataFrame) -> DataFrame:
-    """Pair each text with the labelled members that refer to it; both are of one language.
+    """Give each member the text that it refers to, once per such text; both are of one language.
 
-    A pair has the text's columns and the member's ``lc`` and acceptability. ``text_base`` and
-    ``member_base`` say which of the two lie in the base package.
+    The text's id becomes ``text_id``, and ``text_base`` says whether it lies in the base package.
     """
-    opinions = [column for column in members.columns if column.startswith("acceptability_id")]
-    uses = members.withColumn("member_base", is_base()).selectExpr(
-        "referenced_component_id AS id", "lc", *opinions, "member_base"
+    texts = text.withColumns({"text_id": F.col("id"), "text_base": is_base()})
+    return join(
+        members.withColumnRenamed("referenced_component_id", "text_id"),
+        texts.drop(*members.columns),
+        "text_id",
     )
-    return join(text.withColumn("text_base", is_base()), uses, "id")
 
 
 def shape_output(
@@ -114,12 +115,12 @@ def shape_output(
 def as_terms(pairs: DataFrame, *leading_columns: str) -> DataFrame:
     """The names among pairs of a description and a member, shaped as the terms table."""
     names = keep_types(pairs, NAME_TYPES)
-    return shape_output(names, (*leading_columns, *TERM_COLUMNS), {"id": "term_id"})
+    return shape_output(names, (*leading_columns, *TERM_COLUMNS), {"text_id": "term_id"})
 
 
 def _as_definitions(pairs: DataFrame) -> DataFrame:
     explaining = keep_types(pairs, [DEFINITION])
-    return shape_output(explaining, DEFINITION_COLUMNS, {"id": "definition_id"})
+    return shape_output(explaining, DEFINITION_COLUMNS, {"text_id": "definition_id"})
 
 
 def dialect_members(edition: Edition, language: str) -> DataFrame:
@@ -127,13 +128,14 @@ def dialect_members(edition: Edition, language: str) -> DataFrame:
     return label_dialect(edition.live_in(MEMBERS, language))
 
 
-def english_pairs(edition: Edition, family: Family, other_family: Family) -> DataFrame:
-    """Pair English text with the members whose own package keeps a text of that id.
+def _within_packages(edition: Edition, family: Family, members: DataFrame) -> DataFrame:
+    """Attach a family's English text to the members whose own package keeps a text of that id.
 
     That is the text itself, or else one of the other family that happens to share its id. Asking
     this of the text gives the same rows as pruning the members first, and shuffles the much
     larger member table once less.
     """
+    other_family = DEFINITIONS if family is DESCRIPTIONS else DESCRIPTIONS
     namesakes = id_states(edition.kept_text(other_family, ENGLISH))
     text = join(
         edition.kept_text(family, ENGLISH),
@@ -141,10 +143,15 @@ def english_pairs(edition: Edition, family: Family, other_family: Family) -> Dat
         "id",
         "left",
     )
-    pairs = attach_text(text, dialect_members(edition, ENGLISH))
+    pairs = attach_text(text, members).withColumn("member_base", is_base())
     return pairs.where("member_base = text_base OR if(member_base, in_base, in_extension)")
 
 
+def english_name_pairs(edition: Edition) -> DataFrame:
+    """The English members that count, with their descriptions and the package of each."""
+    return _within_packages(edition, DESCRIPTIONS, dialect_members(edition, ENGLISH))
+
+
 def norwegian_terms(edition: Edition) -> DataFrame:
     """Each Norwegian name once per Bokmål or Nynorsk member and practitioners' entry."""
     members = annotate_gp(dialect_members(edition, NORWEGIAN))
@@ -153,7 +160,7 @@ def norwegian_terms(edition: Edition) -> DataFrame:
 
 def english_terms(edition: Edition) -> DataFrame:
     """Each English name of a published concept once per member."""
-    return as_terms(english_pairs(edition, DESCRIPTIONS, DEFINITIONS))
+    return as_terms(english_name_pairs(edition))
 
 
 def terms(edition: Edition) -> DataFrame:
@@ -169,7 +176,10 @@ def norwegian_definitions(edition: Edition) -> DataFrame:
 
 def english_definitions(edition: Edition) -> DataFrame:
     """Each English definition of a published concept once per member."""
-    return _as_definitions(english_pairs(edition, DEFINITIONS, DESCRIPTIONS))
+    # Few members refer to a definition, so only those are checked for overrides.
+    members = label_dialect(edition.active_in(MEMBERS, ENGLISH))
+    pairs = _within_packages(edition, DEFINITIONS, members)
+    return _as_definitions(drop_overridden(pairs, edition.release[MEMBERS]))
 
 
 def definitions(edition: Edition) -> DataFrame:

@@ -1,7 +1,7 @@
 """The steps that merge the extension into the base and cut a release down to chosen concepts.
 
 Each step is a function of DataFrames; ``Edition`` puts them in order. Sets of ids are one-column
-tables that are joined and never collected.
+tables without repeats, which are joined and never collected.
 """
 
 from __future__ import annotations
@@ -23,15 +23,17 @@ IdFilter = DataFrame | Collection[str]
 TOP_K_LIMIT = 10_000
 
 
-def drop_overridden(rows: DataFrame) -> DataFrame:
+def drop_overridden(rows: DataFrame, family_rows: DataFrame | None = None) -> DataFrame:
     """Remove the base rows of one family that the extension replaces, and those without an id.
 
-    The extension wins by id alone, whatever the dates or ``active``. This step therefore comes
-    before ``keep_active``: an inactive extension row retires an active base row.
+    The extension wins by id alone, whatever the dates or ``active``: an inactive extension row
+    retires an active base row. So if ``rows`` has been filtered, which makes this join cheaper,
+    ``family_rows`` must give the family as it was before.
     """
-    replaced = rows.where(can_override()).selectExpr("id", "true")
+    extension = (rows if family_rows is None else family_rows).where(can_override())
     tagged = rows.withColumn("_base", is_base()).where("id IS NOT NULL OR NOT _base")
-    return anti_join(tagged, replaced, ["id", "_base"]).select(*rows.columns)
+    remaining = anti_join(tagged, extension.selectExpr("id", "true"), ["id", "_base"])
+    return remaining.select(*rows.columns)
 
 
 def keep_active(rows: DataFrame) -> DataFrame:
@@ -136,15 +138,7 @@ def limit_ids(ids: DataFrame, limit: int | None) -> DataFrame:
 
 def restrict_to_concepts(text: DataFrame, ids: DataFrame) -> DataFrame:
     """The descriptions or definitions that belong to one of the concepts."""
-    return semi_join(text, ids, "concept_id").select(*text.columns)
-
-
-def mark_attached_members(members: DataFrame, text: DataFrame) -> DataFrame:
-    """Add ``attached``: whether a member refers to a text of its own package and language."""
-    group = {"_base": is_base(), "_english": is_english()}
-    keys = [*group, "referenced_component_id"]
-    marked = mark(members.withColumns(group), text.select(*group.values(), "id"), keys, "attached")
-    return marked.select(*members.columns, "attached")
+    return semi_join(text, ids, "concept_id", unique=True).select(*text.columns)
 
 
 def prune_members(members: DataFrame, text: DataFrame) -> DataFrame:
@@ -152,7 +146,10 @@ def prune_members(members: DataFrame, text: DataFrame) -> DataFrame:
 
     When the extension overrides an English description, its base members are thus left behind.
     """
-    return mark_attached_members(members, text).where("attached").drop("attached")
+    group = {"_base": is_base(), "_english": is_english()}
+    keys = [*group, "referenced_component_id"]
+    attached = semi_join(members.withColumns(group), text.select(*group.values(), "id"), keys)
+    return attached.select(*members.columns)
 
 
 def edges_touching(relationships: DataFrame, ids: DataFrame) -> DataFrame:
@@ -160,5 +157,6 @@ def edges_touching(relationships: DataFrame, ids: DataFrame) -> DataFrame:
 
     The ends are looked up one after the other, as a join on either would be a nested loop.
     """
-    marked = mark(mark(relationships, ids, "source_id", "_from"), ids, "destination_id", "_to")
+    marked = mark(relationships, ids, "source_id", "_from", unique=True)
+    marked = mark(marked, ids, "destination_id", "_to", unique=True)
     return marked.where("_from OR _to").select(*relationships.columns)

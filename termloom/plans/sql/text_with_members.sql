@@ -1,4 +1,4 @@
-SELECT t.source_table, t.id, t.concept_id, t.type_id, t.term, m.lc, m.acceptability_id
+SELECT t.id AS text_id, t.concept_id, t.type_id, t.term, m.lc, m.acceptability_id
 FROM kept_text t
 JOIN live_members m
   ON m.referenced_component_id = t.id

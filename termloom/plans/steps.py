@@ -127,15 +127,13 @@ def text_with_members(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for language in (NORWEGIAN, ENGLISH)
     )
-    return pairs.select(
-        "source_table", "id", "concept_id", "type_id", "term", "lc", "acceptability_id"
-    )
+    return pairs.select("text_id", "concept_id", "type_id", "term", "lc", "acceptability_id")
 
 
 def text_shaped_as_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those pairs in the columns of the terms table, before any is dropped for type or package."""
+    """Each text and member in the columns of the terms table, before any pair is dropped."""
     pairs = text_with_members(spark, data_dir)
-    return flatten.shape_output(pairs, flatten.TERM_COLUMNS, {"id": "term_id"})
+    return flatten.shape_output(pairs, flatten.TERM_COLUMNS, {"text_id": "term_id"})
 
 
 def norwegian_terms(spark: SparkSession, data_dir: str) -> DataFrame:

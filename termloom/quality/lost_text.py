@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.literals import one_of
-from termloom.functions.tables import from_tables, is_english
+from termloom.functions.tables import from_tables, is_base, is_english
 from termloom.model import (
     DEFINITION,
     DESCRIPTIONS,
@@ -20,7 +20,7 @@ from termloom.operators.joins import anti_join, join, mark, stack_tables
 from termloom.operators.staging import stage
 from termloom.plans.edition import Edition
 from termloom.plans.flatten import dialect_members, keep_types
-from termloom.plans.resolve import mark_attached_members, prune_members, restrict_to_concepts
+from termloom.plans.resolve import drop_overridden, id_states
 
 
 def gp_only_terms(edition: Edition) -> DataFrame:
@@ -44,11 +44,12 @@ def gp_only_terms(edition: Edition) -> DataFrame:
 
 def cross_package_members(edition: Edition) -> DataFrame:
     """The English members that are dropped because their text lies in the other package."""
-    english = stack_tables(edition.live_in(family, ENGLISH) for family in TEXT_FAMILIES)
-    texts = stage(
-        restrict_to_concepts(english, edition.ids).select("source_table", "id", "concept_id", "term")
-    )
-    lost = mark_attached_members(edition.live_in(MEMBERS, ENGLISH), texts).where("NOT attached")
+    english = stack_tables(edition.kept_text(family, ENGLISH) for family in TEXT_FAMILIES)
+    texts = stage(english.select("source_table", "id", "active", "concept_id", "term"))
+    holders = id_states(texts).withColumnRenamed("id", "referenced_component_id")
+    members = join(edition.active_in(MEMBERS, ENGLISH), holders, "referenced_component_id")
+    at_home = F.when(is_base(), F.col("in_base")).otherwise(F.col("in_extension"))
+    lost = drop_overridden(members.where(~at_home), edition.release[MEMBERS])
     pairs = join(
         lost.selectExpr(
             "source_table AS member_table",
@@ -81,7 +82,7 @@ def unpublished_text(edition: Edition) -> DataFrame:
         .select("source_table", "id", "concept_id", "term", "type_id", "kept", "english")
     )
     uses = (
-        prune_members(edition.live[MEMBERS], texts.where("kept"))
+        edition.members_of(texts.where("kept"))
         .groupBy(is_english().alias("english"), F.col("referenced_component_id").alias("id"))
         .agg(F.bool_or(from_tables(gp=False)).alias("regular"))
     )

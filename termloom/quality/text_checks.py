@@ -42,7 +42,7 @@ def term_text_flaws(edition: Edition) -> DataFrame:
         "padded": term.startswith(" ") | term.endswith(" "),
         "double_space": term.contains("  "),
         "no_break_space": term.contains("\N{NO-BREAK SPACE}"),
-        "combining_mark": term.rlike(r"[̀-ͯ]"),
+        "combining_mark": term.rlike(r"[\u0300-\u036f]"),
         "odd_quotes": occurrences(term, '"') % 2 == 1,
         "brackets": occurrences(term, "(") != occurrences(term, ")"),
     }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from termloom.lexicon.names import preferred_by_dialect, term_column
 from termloom.model import BOKMAL, IS_A, RELATIONSHIPS
-from termloom.operators.joins import join, semi_join, stack_tables
+from termloom.operators.joins import join, not_null, semi_join, stack_tables
 from termloom.operators.pagerank import pagerank
 from termloom.operators.staging import stage
 from termloom.plans import flatten
@@ -71,8 +71,8 @@ def relationship_groups(relations: DataFrame) -> DataFrame:
     """The distinct attributes in each relationship group of each concept, as a sorted array."""
     attribute = F.struct("type_id", "destination_id")
     return (
-        relations.where(F.col("type_id") != IS_A)
-        .dropna(subset=["source_id", "destination_id", "relationship_group"])
+        not_null(relations, "source_id", "destination_id", "relationship_group")
+        .where(F.col("type_id") != IS_A)
         .groupBy("source_id", "relationship_group")
         .agg(F.sort_array(F.collect_set(attribute)).alias("attributes"))
     )
@@ -81,7 +81,5 @@ def relationship_groups(relations: DataFrame) -> DataFrame:
 def concept_importance(edition: Edition) -> DataFrame:
     """The PageRank ``score`` of each live concept over its relationships of any type."""
     concepts = edition.live_concepts
-    edges = edition.live[RELATIONSHIPS].selectExpr("source_id AS source", "destination_id AS target")
-    edges = edges.where("source <> target")
-    between_concepts = semi_join(semi_join(edges, concepts, "source"), concepts, "target")
-    return pagerank(concepts.toDF("node"), between_concepts.distinct()).toDF("concept_id", "score")
+    between_concepts = semi_join(semi_join(edition.edges, concepts, "source"), concepts, "target")
+    return pagerank(concepts.toDF("node"), between_concepts).toDF("concept_id", "score")

@@ -10,6 +10,11 @@ SETTINGS = {
     # The joins leave hot keys to adaptive execution; see termloom.operators.joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark records only the average size of shuffle blocks, which would
+    # hide a hot key. This keeps the true size of the outliers.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A join whose partitions all turn out to be this small needs no sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column makes building a plan five times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.hierarchy.ancestry import upward
-from termloom.operators.joins import join
+from termloom.operators.joins import join, not_null
 from termloom.operators.propagation import propagate
 from termloom.operators.ranking import number_rows
 
@@ -30,7 +30,7 @@ def dialect_coverage(terms: DataFrame) -> DataFrame:
     dialect.
     """
     sketch = F.theta_sketch_agg(F.xxhash64("concept_id"), DIALECT_SKETCH_SIZE).alias("sketch")
-    sketches = terms.dropna(subset=["concept_id", "lc"]).groupBy("lc").agg(sketch)
+    sketches = not_null(terms, "concept_id", "lc").groupBy("lc").agg(sketch)
     dialects, n_dialects = number_rows(sketches, ["lc"])
     firsts = dialects.selectExpr(
         "lc AS lc_a", "sketch AS a", f"explode(sequence(position, {n_dialects})) AS position"

@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,16 @@ logger = logging.getLogger(__name__)
 
 _SNAPSHOT_PATH = re.compile(r"[^/]*/Snapshot/[^/]*/.*\.txt", re.DOTALL)
 _INTEGER = r"\A[+-]?[0-9]+\z"
+_LAYOUT = pa.schema(
+    {
+        "file_id": pa.int64(),
+        "file_path": pa.string(),
+        "source_table": pa.string(),
+        "width": pa.int32(),
+        "active_at": pa.int32(),
+        "n_headers": pa.int32(),
+    }
+)
 
 # A delivery has a few dozen files; a longer list than this is not held in memory.
 MAX_FILES = 10_000
@@ -125,24 +136,24 @@ def parse_lines(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     field is null, and surplus fields are ignored. If ``active`` is neither empty nor an integer,
     the row's ``rejected_line`` holds the line; otherwise that column is null.
     """
-    numbers: dict[int, list[str]] = {}
+    feeds_of_file: dict[int, list[int]] = {}
     for number, feed in enumerate(feeds):
-        numbers.setdefault(feed.file.file_id, []).append(str(number))
-    feeds_of_file = mapped("file_id", {file: " ".join(found) for file, found in numbers.items()})
-    split = _split_lines(lines).withColumn("feed", F.explode(F.split(feeds_of_file, " ")))
+        feeds_of_file.setdefault(feed.file.file_id, []).append(number)
+    numbers = mapped("file_id", feeds_of_file).cast("array<int>")
+    split = _split_lines(lines.withColumn("feed", F.explode(numbers)))
 
-    def typed(column: str) -> Column:
+    def text_of(column: str) -> Column:
         positions = {
-            str(number): feed.file.position(column)
+            number: feed.file.position(column)
             for number, feed in enumerate(feeds)
             if column in feed.table.family.stored_columns
         }
-        return _field(mapped("feed", positions).cast("int"))
+        return _field(mapped("feed", positions))
 
     columns = dict.fromkeys(c for f in FAMILIES for c in (*f.columns, *f.optional_columns))
-    names = {str(number): feed.table.name for number, feed in enumerate(feeds)}
+    names = mapped("feed", {number: feed.table.name for number, feed in enumerate(feeds)})
     texts = split.withColumns(
-        {"source_table": mapped("feed", names).cast("string"), **{c: typed(c) for c in columns}}
+        {"source_table": names.cast("string"), **{column: text_of(column) for column in columns}}
     )
     integers = {
         column: F.when(F.col(column).rlike(_INTEGER), F.col(column).try_cast("bigint"))
@@ -172,21 +183,18 @@ def check_lines(
     ``n_bad_active`` those whose ``active`` is neither empty nor an integer. ``with_headers`` says
     that ``lines`` includes each file's header line, which is then not counted.
     """
-    layouts = lines.sparkSession.createDataFrame(
-        [
-            (
-                file.file_id,
-                file.path,
-                min((table.name for table in file.tables), default=None),
-                len(file.header),
-                file.position("active"),
-                int(with_headers and file.header != [""]),
-            )
-            for file in files
-        ],
-        "file_id bigint, file_path string, source_table string, "
-        "width int, active_at int, n_headers int",
-    )
+    records = [
+        {
+            "file_id": file.file_id,
+            "file_path": file.path,
+            "source_table": min((table.name for table in file.tables), default=None),
+            "width": len(file.header),
+            "active_at": file.position("active"),
+            "n_headers": int(with_headers and file.header != [""]),
+        }
+        for file in files
+    ]
+    layouts = lines.sparkSession.createDataFrame(pa.Table.from_pylist(records, _LAYOUT))
     # There is one layout per file, and so at most MAX_FILES.
     counts = (
         _split_lines(lines)

@@ -63,7 +63,9 @@ def count_daily_changes(changes: DataFrame, runner: StreamRunner) -> DataFrame:
     return runner.store.read("daily_counts")
 
 
-def alert_shadowed_changes(changes: DataFrame, snapshot: Release, runner: StreamRunner) -> DataFrame:
+def alert_shadowed_changes(
+    changes: DataFrame, snapshot: Release, runner: StreamRunner
+) -> DataFrame:
     """Append to ``alerts`` each change to a base row that the snapshot's extension overrides.
 
     Such a change has no effect in the national edition. ``disagrees`` says that it would have
@@ -78,8 +80,8 @@ def alert_shadowed_changes(changes: DataFrame, snapshot: Release, runner: Stream
     columns = ["delta_id", "source_table", "id", "active"]
 
     def append(batch: DataFrame, number: int) -> None:
-        shadowed = join(batch.withColumn("extension", extension_table()), overrides, ["extension", "id"])
-        alerts = shadowed.selectExpr(
+        aimed = batch.withColumn("extension", extension_table())
+        alerts = join(aimed, overrides, ["extension", "id"]).selectExpr(
             *columns, "extension_active", "(active <=> 1) <> extension_active AS disagrees"
         )
         runner.store.publish({"alerts": alerts}, number=number)

@@ -35,7 +35,7 @@ def ingest_lines(lines: DataFrame, files: Sequence[DeliveredFile], runner: Strea
 
 
 def ingest_summary(store: TableStore) -> DataFrame:
-    """For each source table, the rows stored so far, the active and invalid ones, and the rejects."""
+    """For each source table, its stored, active and invalid rows and rejected lines so far."""
     rows = Release(lambda family: store.read_appended(family.name)).stacked("failed_column")
     return (
         stack_tables([rows, store.read_appended(REJECTED_LINES)])

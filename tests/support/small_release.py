@@ -144,7 +144,7 @@ def write_files(root):
     paths = {}
     for table in SOURCE_TABLES:
         folder = "Refset/Language" if table.family is MEMBERS else "Terminology"
-        path = Path(root, f"{table.package} package", "Snapshot", folder, f"x_{table.pattern}_1.txt")
+        path = Path(root, f"{table.package} package/Snapshot/{folder}/x_{table.pattern}_1.txt")
         date = "20250601" if table.package == "base" else "20250101"
         lines = [["id", "effectiveTime", "active", "moduleId", *_OWN_HEADERS[table.family.name]]]
         lines += [[key, date, str(active), "0", *rest] for key, active, *rest in ROWS[table.name]]

@@ -13,9 +13,10 @@ from datetime import datetime, timedelta, timezone
 from termloom.model import CONCEPTS, FAMILIES, MEMBERS, RELATIONSHIPS, SOURCE_TABLES
 from tests.support.small_release import ACC, DEF, FSN, GB, ISA, PREF, SYN, US
 
-_CONCEPT_IDS = [str(number) for number in range(1, 56)] + ["007", "Å", "\U0001d7d8", "０"]
+_CONCEPT_IDS = [str(number) for number in range(1, 56)] + ["007", "Å", "\U0001d7d8", "\uff10"]
 _WORDS = ["blå", "Rød", "skrue", "BOLT", "ring", "3", "æ", "\U0001d4b6x"]
-_ODD_TERMS = ["", " ", "NA", "null", '"x', "a\\b", "(", "x (y) z", "é   ", "--", "x ()"]
+_ODD_TERMS = ["", " ", "NA", "null", '"x', "a\\b", "(", "x (y) z", "e\u0301  \u00a0", "--", "x ()"]
+_ODD_NUMBERS = ["+1", "-0", "x", "1.0", " 1", "\uff11"]
 _SIZES = {
     "concept_int": 75,
     "concept_no": 14,
@@ -99,7 +100,8 @@ def _changes(draw):
 
 def _requests(draw):
     def some_ids():
-        return ",".join(draw.choices([*_CONCEPT_IDS, "", " 5", "x"], k=draw.choice([1, 2, 2, 3, 6])))
+        pieces = [*_CONCEPT_IDS, "", " 5", "x"]
+        return ",".join(draw.choices(pieces, k=draw.choice([1, 2, 2, 3, 6])))
 
     options = [(some_ids(), draw.choice([None, None, 0, 1, 2, -1, 2**62])) for _ in range(22)]
     options += [(None, None), ("", 0), (None, 3), ("", -4), (None, -(2**63)), (None, 2**63 - 1)]
@@ -110,18 +112,18 @@ def _requests(draw):
 
 
 def _delivery(draw):
-    paths = [(table, f"p {table.package}/Snapshot/a/b/x{table.pattern}.txt") for table in SOURCE_TABLES]
+    paths = [(t, f"p {t.package}/Snapshot/a/b/x{t.pattern}.txt") for t in SOURCE_TABLES]
     stray = SOURCE_TABLES[0]
     paths += [(stray, f"p/Full/a/{stray.pattern}.txt"), (stray, f"p/Snapshot/{stray.pattern}.txt")]
     files, lines = [], []
     for file_id, (table, path) in enumerate(paths):
         columns = draw.sample([*table.family.columns, "note"], len(table.family.columns) + 1)
-        header = [re.sub("_(.)", lambda match: match[1].upper(), name) for name in columns]
+        header = re.sub("_(.)", lambda match: match[1].upper(), "\t".join(columns))
         end = draw.choice(["", "\r"])
-        files.append({"file_id": file_id, "file_path": path, "header_line": "\t".join(header) + end})
+        files.append({"file_id": file_id, "file_path": path, "header_line": header + end})
         for _ in range(0 if file_id == 6 else 30):
             row = _row(draw, table)
-            row["active"] = draw.choice([row["active"]] * 12 + ["+1", "-0", "x", "1.0", " 1", "１"])
+            row["active"] = draw.choice([row["active"]] * 12 + _ODD_NUMBERS)
             fields = ["" if row.get(name) is None else str(row[name]) for name in columns]
             fields = draw.choice([fields] * 12 + [fields[:-2], [*fields, "more"], [], ["", ""]])
             text = "\t".join(fields) + end

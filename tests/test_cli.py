@@ -47,7 +47,8 @@ def test_a_delivery_is_checked_loaded_and_reported_on(input_dir, store, tmp_path
 def test_a_published_index_can_be_searched(small_dir, store, capsys):
     assert main(["run", "term_word_index", small_dir, store.root]) == 0
     assert main(["search", store.root, "nb", "Skrue, BLÅ ring"]) == 0
-    hits = [line.split("|")[1].strip() for line in capsys.readouterr().out.splitlines() if "|" in line]
+    lines = capsys.readouterr().out.splitlines()
+    hits = [line.split("|")[1].strip() for line in lines if "|" in line]
     assert hits == ["concept_id", "10", "20"]
 
 

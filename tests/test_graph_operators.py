@@ -2,8 +2,6 @@
 
 from collections import defaultdict
 
-import pytest
-
 from termloom.hierarchy.ancestry import hierarchy_depths
 from termloom.operators.closure import transitive_closure
 from termloom.operators.components import connected_components, strong_components
@@ -72,7 +70,7 @@ def test_connected_components(spark):
 
 def test_strong_components(spark):
     ring = chain(30, "r") + [("r0", "r30")]
-    linked_pairs = [("a", "b"), ("b", "a"), ("b", "m"), ("m", "c"), ("c", "d"), ("d", "c"), ("d", "r1")]
+    linked_pairs = [*map(tuple, ["ab", "ba", "bm", "mc", "cd", "dc"]), ("d", "r1")]
     edges = random_edges(4, 40, 55) + ring + linked_pairs
     assert groups_of(strong_components(frame(spark, EDGES, edges))) == mutually_reaching(edges)
 

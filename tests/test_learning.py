@@ -7,13 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from termloom import read_edition
-from termloom.learning import classifiers, jobs, parents, translator
+from termloom.learning import classifiers, jobs, parents
+from termloom.learning.drafts import draft_names
 from termloom.operators import naive_bayes
 from termloom.operators.staging import stage
 from tests.support.tables import bag, column, frame, settings, sql_rows
 
 SAMPLES = "example int, label string, features array<string>"
-WORDS = r"list_distinct(regexp_extract_all(lower(regexp_replace(full_name, '\([^()]+\)$', '')), '[\pL\pN]+'))"
+UNTAGGED = r"regexp_replace(full_name, '\([^()]+\)$', '')"
+WORDS = rf"list_distinct(regexp_extract_all(lower({UNTAGGED}), '[\pL\pN]+'))"
 
 
 @pytest.fixture(autouse=True)
@@ -146,13 +148,15 @@ def test_suggested_parents_are_often_right_and_blind_to_own_links(spark, trainin
 def test_translation_memory_finds_the_best_match_of_every_concept(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     expected = f"""
-        WITH named AS (SELECT concept_id, {WORDS} AS words, concept_id IN (FROM eligible_ids) AS done
+        WITH named AS (SELECT concept_id, {WORDS} AS words,
+                              concept_id IN (FROM eligible_ids) AS done
                        FROM live_ids JOIN full_names USING (concept_id) WHERE len(words) > 0)
         SELECT a.concept_id, b.concept_id,
                len(list_intersect(a.words, b.words)) / len(list_distinct(a.words || b.words)) AS s
         FROM named a, named b WHERE NOT a.done AND b.done AND s >= 0.6
         QUALIFY row_number() OVER (PARTITION BY a.concept_id ORDER BY s DESC, b.concept_id) = 1"""
-    assert bag(jobs.translation_memory_matches(spark, data_dir)) == bag(sql_rows(data_dir, expected))
+    matches = jobs.translation_memory_matches(spark, data_dir)
+    assert bag(matches) == bag(sql_rows(data_dir, expected))
 
 
 def test_drafts_use_learned_words_and_keep_unknown_ones(spark):
@@ -165,8 +169,8 @@ def test_drafts_use_learned_words_and_keep_unknown_ones(spark):
         ("5", "--", "nb", "tom"),
     ]
     known = frame(spark, "concept_id string, english string, lc string, norwegian string", names)
-    wanted = frame(spark, "concept_id string, english string", [("9", "White NAIL, M8"), ("8", "?")])
-    drafts = translator.draft_names(wanted, translator.word_translations(known))
+    wanted = [("9", "NAIL M8, white"), ("8", "?")]
+    drafts = draft_names(frame(spark, "concept_id string, english string", wanted), known)
     assert bag(drafts.select("concept_id", "lc", "draft", "n_unknown_words")) == bag(
         [("9", "nb", "hvit spiker m8", 1), ("9", "nn", "kvit spiker m8", 1)]
     )

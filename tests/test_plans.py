@@ -80,4 +80,5 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, capsys, combine):
 
 def test_the_top_rows_of_a_group_are_picked_before_the_shuffle(spark, capsys):
     rows = spark.range(100).selectExpr("id % 2 AS key", "id")
-    assert re.search("WindowGroupLimit.*Partial", plan_of(top_per_group(rows, ["key"], ["id"], 5), capsys))
+    plan = plan_of(top_per_group(rows, ["key"], ["id"], 5), capsys)
+    assert re.search("WindowGroupLimit.*Partial", plan)

@@ -33,7 +33,7 @@ def test_layout_and_stray_files_make_no_difference(spark, tmp_path, small_dir):
     paths = small_release.write_files(root)
     for path in paths.values():
         lines = [line.split("\t") for line in path.read_text(encoding="utf-8").splitlines()]
-        write(path, "﻿" + "".join("\t".join([*line[::-1], "x"]) + "\r\n" for line in lines))
+        write(path, "\ufeff" + "".join("\t".join([*line[::-1], "x"]) + "\r\n" for line in lines))
     name = paths["concept_int"].name
     for stray in (
         f"p/Full/Terminology/{name}",
@@ -45,7 +45,8 @@ def test_layout_and_stray_files_make_no_difference(spark, tmp_path, small_dir):
     ):
         write(root / stray, "id\tactive\n1\tnever\n")
 
-    assert bag(read_release(spark, str(root)).stacked()) == bag(read_snapshot(spark, small_dir).stacked())
+    loaded = read_release(spark, str(root))
+    assert bag(loaded.stacked()) == bag(read_snapshot(spark, small_dir).stacked())
 
 
 def test_a_loaded_release_is_stored_as_a_data_folder(spark, tmp_path, paths, small_dir):
@@ -62,7 +63,8 @@ def test_loading_decodes_and_reports_but_keeps_invalid_rows(spark, tmp_path, pat
 
 
 def test_text_is_read_literally(spark, tmp_path):
-    terms = ['"open', 'a "b" c', "back\\", " padded ", "NA", "null", "#1", "in\rside", "\0", "\U0001f9b4"]
+    terms = ['"open', 'a "b" c', "back\\", " padded ", "NA", "null", "#1"]
+    terms += ["in\rside", "\0", "\U0001f9b4"]
     lines = "".join(f"005\t1\t1\tno\tt\t{term}\r\n" for term in terms)
     rows = read_text_as(spark, tmp_path, TEXT_TABLE, f"{TEXT_HEADER}\r\n{lines}")
     assert bag(rows) == bag([("005", 1, "1", "no", "t", term) for term in terms])
@@ -71,7 +73,8 @@ def test_text_is_read_literally(spark, tmp_path):
 def test_empty_missing_and_surplus_fields(spark, tmp_path):
     text = "id\tactive\n1\t\n2\n\n\r\n\t\n3\t+1\tmore\n4\t-2\n4\t-2"
     rows = read_text_as(spark, tmp_path, CONCEPT_TABLE, text)
-    assert bag(rows) == bag([("1", None), ("2", None), (None, None), ("3", 1), ("4", -2), ("4", -2)])
+    expected = [("1", None), ("2", None), (None, None), ("3", 1), ("4", -2), ("4", -2)]
+    assert bag(rows) == bag(expected)
 
 
 def test_a_file_with_only_a_header_is_an_empty_typed_table(spark, tmp_path):

@@ -80,7 +80,9 @@ def test_files_become_flat_tables_and_reports(spark, tmp_path, caplog):
         (None, ["40"], [], 0, 0, []),
     ],
 )
-def test_id_list_and_limit(spark, small_dir, limit, id_filter, ids, n_terms, n_definitions, relations):
+def test_id_list_and_limit(
+    spark, small_dir, limit, id_filter, ids, n_terms, n_definitions, relations
+):
     flat = denormalize(resolve_release(read_snapshot(spark, small_dir), id_filter, limit))
     assert column(flat.ids, "concept_id") == ids
     assert (flat.terms.count(), flat.definitions.count()) == (n_terms, n_definitions)

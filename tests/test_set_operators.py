@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import functions as F
 
 from termloom.operators.ranking import number_rows, sequence_groups
-from termloom.operators.sets import containment_join, set_fingerprint
+from termloom.operators.sets import ContainmentIndex, set_fingerprint
 from termloom.operators.similarity import LONGEST_SHORT_SET, best_matches
 from tests.support.tables import bag, frame, settings
 
@@ -46,14 +46,13 @@ def test_fingerprints_are_equal_only_for_equal_sets(spark):
     assert len(set(prints.values())) == len(prints)
 
 
-def test_containment_join(spark):
+def test_every_contained_set_is_found(spark):
     draw = random.Random(2)
     small = {n: {0, *draw.sample(range(12), draw.randint(0, 3))} for n in range(40)}
     large = {n: {0, *draw.sample(range(10), draw.randint(0, 7))} for n in range(40)}
-    contained = containment_join(
-        frame(spark, "subset int, element int", [(n, e) for n in small for e in small[n]]),
-        frame(spark, "superset int, element int", [(n, e) for n in large for e in large[n]]),
-    )
+    subsets = frame(spark, "subset int, element int", [(n, e) for n in small for e in small[n]])
+    supersets = frame(spark, "superset int, element int", [(n, e) for n in large for e in large[n]])
+    contained = ContainmentIndex(subsets, supersets.where("superset < 3")).contained_in(supersets)
     assert bag(contained) == bag([(a, b) for a in small for b in large if small[a] <= large[b]])
 
 

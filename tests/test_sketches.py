@@ -55,14 +55,16 @@ def test_frequent_destinations_among_more_values_than_the_sketch_tracks(spark):
                           WHEN id % 1000 < 338 THEN 'just frequent'
                           WHEN id % 1000 < 342 AND id > 1000 THEN 'just too rare'
                           ELSE string(id) END AS destination_id"""
-    found = dict(estimates.frequent_destinations(spark.range(500_000).selectExpr(destination)).collect())
+    relationships = spark.range(500_000).selectExpr(destination)
+    found = dict(estimates.frequent_destinations(relationships).collect())
     assert found == pytest.approx({"a third": 133_200, "just frequent": 2_000}, abs=400)
 
 
 def test_descendant_counts_are_exact_for_small_subtrees(spark, tangled_dir):
     statement = """SELECT ancestor_id, count(*) - 1 FROM lineage JOIN live_ids USING (concept_id)
                    WHERE ancestor_id IN (FROM live_ids) GROUP BY ancestor_id"""
-    assert bag(jobs.approx_descendant_counts(spark, tangled_dir)) == bag(sql_rows(tangled_dir, statement))
+    counts = jobs.approx_descendant_counts(spark, tangled_dir)
+    assert bag(counts) == bag(sql_rows(tangled_dir, statement))
 
 
 def test_descendant_counts_beyond_the_size_of_the_sketch(spark):
@@ -86,7 +88,11 @@ def test_descendant_counts_beyond_the_size_of_the_sketch(spark):
 
 @pytest.mark.parametrize(
     "job",
-    [jobs.approx_dialect_coverage, jobs.approx_frequent_destinations, jobs.approx_descendant_counts],
+    [
+        jobs.approx_dialect_coverage,
+        jobs.approx_frequent_destinations,
+        jobs.approx_descendant_counts,
+    ],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []

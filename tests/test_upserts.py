@@ -29,6 +29,7 @@ def test_changes_without_an_id_are_set_aside(spark, tangled_dir, tmp_path):
 
 def test_the_history_table_has_all_values_of_each_version(spark, tangled_dir, tmp_path):
     jobs.component_history(spark, tangled_dir, str(tmp_path))
-    stored = TableStore(spark, str(tmp_path)).read("history").select("delta_id", "term", "source_id")
+    stored = TableStore(spark, str(tmp_path)).read("history")
+    values = stored.select("delta_id", "term", "source_id")
     statement = "SELECT DISTINCT delta_id, term, source_id FROM delta_rows WHERE id IS NOT NULL"
-    assert bag(stored) == bag(sql_rows(tangled_dir, statement))
+    assert bag(values) == bag(sql_rows(tangled_dir, statement))
