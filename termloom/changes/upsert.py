@@ -43,8 +43,14 @@ def changes_to(changes: DataFrame, family: Family) -> DataFrame:
     return own.select("source_table", *family.columns, *CHANGE_ORDER)
 
 
+def updated_rows(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows with the latest change of each key in place of all that key's rows, or added."""
+    untouched = anti_join(rows, changes.select(*ROW_KEY), ROW_KEY)
+    return stack_tables([untouched, latest_changes(changes)])
+
+
 def updated_release(release: Release, changes: DataFrame) -> Release:
-    """The release with the latest change of each row in place of all its rows, or added.
+    """The release after the changes; the extension is not applied.
 
     The result has ``changed_at`` and ``delta_id``, null in rows of the snapshot. It can be updated
     again: a change that it already holds gives way only to a later one.
@@ -55,8 +61,7 @@ def updated_release(release: Release, changes: DataFrame) -> Release:
         if "delta_id" in rows.columns:
             incoming = incoming.union(rows.where("delta_id IS NOT NULL").select(*incoming.columns))
             rows = rows.where("delta_id IS NULL")
-        untouched = anti_join(rows, incoming.select(*ROW_KEY), ROW_KEY)
-        return stack_tables([untouched, latest_changes(incoming)])
+        return updated_rows(rows, incoming)
 
     return Release(updated)
 

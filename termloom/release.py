@@ -7,6 +7,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
+from termloom.functions.tables import from_tables
 from termloom.model import FAMILIES, ROW_COLUMNS, Family
 from termloom.operators.joins import stack_tables
 
@@ -21,6 +22,16 @@ class Release:
     def __init__(self, table: Callable[[Family], DataFrame]) -> None:
         self._table = cache(table)
 
+    @classmethod
+    def unstack(cls, rows: DataFrame, *extra_columns: str) -> Release:
+        """Split a table that mixes families, giving each family only its own columns."""
+
+        def table(family: Family) -> DataFrame:
+            own = [column for column in family.stored_columns if column in rows.columns]
+            return rows.where(from_tables(family=family)).select(*own, *extra_columns)
+
+        return cls(table)
+
     def __getitem__(self, family: Family) -> DataFrame:
         return self._table(family)
 

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.literals import mapped
-from termloom.functions.tables import from_tables
 from termloom.model import FAMILIES, SOURCE_TABLES, SourceTable, column_type
 from termloom.release import Release
 
@@ -168,10 +167,7 @@ def parse_lines(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 def accepted_rows(parsed: DataFrame) -> Release:
     """The result of ``parse_lines`` as five tables, without the rejected lines."""
-    accepted = parsed.where("rejected_line IS NULL")
-    return Release(
-        lambda family: accepted.where(from_tables(family=family)).select(*family.stored_columns)
-    )
+    return Release.unstack(parsed.where("rejected_line IS NULL"))
 
 
 def check_lines(

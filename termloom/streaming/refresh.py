@@ -1,16 +1,19 @@
-"""Keeping the published terms table current, recomputing only the terms that a batch can affect."""
+"""Keeping the published terms table current, recomputing only the terms that a batch can affect.
 
-from __future__ import annotations
+The snapshot stays as it is and changes are appended to a log, so together they hold every version
+of every row. For each batch, a few small tables of ids pick out of them a miniature release, on
+which the ordinary merge runs. As long as Spark finds those ids few enough to broadcast, the large
+tables are scanned but never shuffled or rewritten.
+"""
 
-from dataclasses import dataclass
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from termloom.changes.upsert import ROW_KEY, changes_to, latest_changes
-from termloom.functions.tables import can_override, from_tables, is_english, is_text
-from termloom.model import CONCEPTS, DEFINITIONS, DESCRIPTIONS, MEMBERS, RELATIONSHIPS, Family
-from termloom.operators.joins import anti_join, semi_join, stack_tables
-from termloom.operators.parallel import stage_all
+from termloom.changes.upsert import latest_changes, updated_rows
+from termloom.functions.tables import from_tables, is_english, is_text
+from termloom.model import CONCEPTS, DESCRIPTIONS, MEMBERS, RELATIONSHIPS, TEXT_FAMILIES
+from termloom.operators.joins import not_null, semi_join, stack_tables
 from termloom.operators.staging import stage
 from termloom.plans import flatten
 from termloom.plans.edition import Edition
@@ -20,89 +23,68 @@ from termloom.streaming.runner import StreamRunner
 
 
 def refresh_terms(changes: DataFrame, snapshot: Release, runner: StreamRunner) -> DataFrame:
-    """Store the snapshot's terms, and after each batch make them those of the updated release.
-
-    A batch is turned into small tables of ids that filter scans of the release. As long as Spark
-    finds those small enough to broadcast, the release itself is never shuffled again.
-    """
+    """Store the snapshot's terms, and after each batch make them those of the updated release."""
     terms = KeyedTable(runner.store, "terms", ["term_id"])
-    applied = KeyedTable(runner.store.within("applied"), "changes", ROW_KEY)
+    log = runner.store.within("log")
     if not terms.exists():
         terms.create(flatten.terms(Edition(snapshot)))
 
     def refresh(batch: DataFrame, number: int) -> None:
-        earlier = applied.read() if applied.exists() else batch.where("false")
-        text_ids = stage(_affected_text_ids(snapshot, earlier, batch))
-        latest = anti_join(earlier, batch.select(*ROW_KEY), ROW_KEY).unionByName(batch)
-        terms.upsert(_CurrentRelease(snapshot, latest).terms_of(text_ids), number, text_ids)
-        # Recorded last, so that a batch replayed after a stop still sees what it replaced.
-        applied.upsert(batch, number)
-
-    relevant = changes.where(~from_tables(family=RELATIONSHIPS))
-    runner.run(latest_changes(relevant), refresh, "update")
+        log.publish({"changes": latest_changes(batch)}, number=number)
+        logged = Release.unstack(log.read_appended("changes"), "changed_at", "delta_id")
+        versions = Release(lambda family: stack_tables([snapshot[family], logged[family]]))
+
+        text_ids = _affected_text_ids(versions, batch)
+        recomputed = flatten.terms(Edition(_current_rows_around(versions, text_ids)))
+        affected = semi_join(recomputed, text_ids, "term_id", unique=True)
+        terms.upsert(affected.select(*flatten.TERM_COLUMNS), number, replaced=text_ids)
+
+    runner.run(changes.where(~from_tables(family=RELATIONSHIPS)), refresh)
     return terms.read()
 
 
-def _affected_text_ids(snapshot: Release, earlier: DataFrame, batch: DataFrame) -> DataFrame:
-    """The ids of all texts whose rows in the terms table the batch may change.
+def _id_set(*id_columns: DataFrame) -> DataFrame:
+    ids = stack_tables(column.toDF("id") for column in id_columns)
+    return stage(not_null(ids, "id").distinct())
 
-    A change can move a row to another concept or text, so its older versions count as well.
-    """
 
-    def versions(*families: Family) -> DataFrame:
-        changed = (changes_to(earlier.unionByName(batch), family) for family in families)
-        return stack_tables([snapshot.stacked(families=families), *changed])
+def _having(rows: DataFrame, column: str, id_set: DataFrame) -> DataFrame:
+    return semi_join(rows, id_set, column, unique=True)
+
 
-    def touched(family: Family) -> DataFrame:
-        return semi_join(versions(family), changes_to(batch, family).select("id"), "id")
+def _affected_text_ids(versions: Release, batch: DataFrame) -> DataFrame:
+    """The ids of all texts whose rows in the terms table the batch may change.
 
+    A change can move a row to another concept or text, so its other versions count as well.
+    """
+    changed = Release.unstack(batch).map(lambda rows: rows.select("id"))
+    norwegian = versions[DESCRIPTIONS].where(~is_english())
     # These may have become eligible or ceased to be, which brings in or removes English text.
-    concepts = touched(DESCRIPTIONS).where(~is_english()).select("concept_id")
-    concepts = concepts.union(changes_to(batch, CONCEPTS).select("id"))
-    english = versions(DESCRIPTIONS, DEFINITIONS).where(is_english())
-    return (
-        semi_join(english, stage(concepts.distinct()), "concept_id")
-        .select("id")
-        .union(batch.where(is_text()).select("id"))
-        .union(touched(MEMBERS).select("referenced_component_id"))
-        .dropna()
-        .distinct()
+    concepts = _id_set(
+        changed[CONCEPTS], semi_join(norwegian, changed[DESCRIPTIONS], "id").select("concept_id")
     )
+    english = versions.stacked(families=TEXT_FAMILIES).where(is_english())
+    return _id_set(
+        batch.where(is_text()).select("id"),
+        semi_join(versions[MEMBERS], changed[MEMBERS], "id").select("referenced_component_id"),
+        _having(english, "concept_id", concepts).select("id"),
+    )
+
 
+def _current_rows_around(versions: Release, text_ids: DataFrame) -> Release:
+    """The part of the updated release that decides the terms of the given texts.
 
-@dataclass(frozen=True)
-class _CurrentRelease:
-    """The snapshot with the latest changes laid over it, read one slice at a time."""
-
-    snapshot: Release
-    latest: DataFrame
-
-    def rows(self, family: Family, column: str, values: DataFrame) -> DataFrame:
-        """The family's current rows that have one of the values in the column."""
-        changed = changes_to(self.latest, family)
-        original = semi_join(self.snapshot[family], values, column)
-        untouched = anti_join(original, changed.select(*ROW_KEY), ROW_KEY)
-        rows = stack_tables([untouched, semi_join(changed, values, column)])
-        return rows.select("source_table", *family.columns)
-
-    def terms_of(self, text_ids: DataFrame) -> DataFrame:
-        """The current rows of the terms table for the given text ids."""
-        descriptions, definitions, members = stage_all(
-            self.rows(DESCRIPTIONS, "id", text_ids),
-            self.rows(DEFINITIONS, "id", text_ids),
-            self.rows(MEMBERS, "referenced_component_id", text_ids),
-        )
-        # An extension member overrides a base member even if it refers to another text. Brought
-        # in as inactive, it does that and nothing else.
-        overriding = self.rows(MEMBERS, "id", members.select("id")).where(can_override())
-        members = stack_tables([members, overriding.selectExpr(*ROW_KEY, "0L AS active")])
-
-        owners = descriptions.select("concept_id").union(definitions.select("concept_id"))
-        of_owners = {
-            CONCEPTS: self.rows(CONCEPTS, "id", owners),
-            DESCRIPTIONS: self.rows(DESCRIPTIONS, "concept_id", owners),
-        }
-        eligible = stage(Edition(Release(of_owners.__getitem__)).eligible)
-
-        of_texts = {DESCRIPTIONS: descriptions, DEFINITIONS: definitions, MEMBERS: members}
-        return flatten.terms(Edition(Release(of_texts.__getitem__), eligible))
+    That is the texts, their members, their concepts, and those concepts' Norwegian descriptions.
+    Rows are fetched by id, which brings along every version and whatever overrides them.
+    """
+    texts = _having(versions.stacked(families=TEXT_FAMILIES), "id", text_ids)
+    concepts = _id_set(texts.select("concept_id"))
+    norwegian = _having(versions[DESCRIPTIONS].where(~is_english()), "concept_id", concepts)
+    members = _having(versions[MEMBERS], "referenced_component_id", text_ids)
+    needed = _id_set(text_ids, concepts, norwegian.select("id"), members.select("id"))
+
+    rows = versions.stacked("changed_at", "delta_id", families=[CONCEPTS, *TEXT_FAMILIES, MEMBERS])
+    # A description without an id cannot change, but it does make its concept translated.
+    rows = stage(stack_tables([_having(rows, "id", needed), norwegian.where("id IS NULL")]))
+    current = updated_rows(rows.where("delta_id IS NULL"), not_null(rows, "delta_id"))
+    return Release.unstack(stage(current))
