@@ -84,7 +84,8 @@ def _current_rows_around(versions: Release, text_ids: DataFrame) -> Release:
     needed = _id_set(text_ids, concepts, norwegian.select("id"), members.select("id"))
 
     rows = versions.stacked("changed_at", "delta_id", families=[CONCEPTS, *TEXT_FAMILIES, MEMBERS])
-    # A description without an id cannot change, but it does make its concept translated.
-    rows = stage(stack_tables([_having(rows, "id", needed), norwegian.where("id IS NULL")]))
+    # An extension row without an id cannot change, but it is in force like any other.
+    without_id = stack_tables([norwegian, members]).where("id IS NULL")
+    rows = stage(stack_tables([_having(rows, "id", needed), without_id]))
     current = updated_rows(rows.where("delta_id IS NULL"), not_null(rows, "delta_id"))
     return Release.unstack(stage(current))
