@@ -7,6 +7,8 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
+
 from termloom.catalog import all_jobs
 from termloom.lexicon.search import search
 from termloom.plans.publish import process_release
@@ -133,7 +135,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("termloom").setLevel(logging.INFO)
     try:
         args.command(args)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         logger.error("%s", error)
         return 1
     return 0

@@ -78,12 +78,12 @@ class Scratch:
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def store_counted(
-        self, rows: DataFrame, condition: Column | None = None
+        self, rows: DataFrame, condition: Column | None = None, partition_by: Sequence[str] = ()
     ) -> tuple[DataFrame, int]:
         """``store``, also counting the rows, or those that meet ``condition``, on their way."""
         observation = Observation()
         count = F.count("*") if condition is None else F.count_if(condition)
-        stored = self.store(rows.observe(observation, count.alias("count")))
+        stored = self.store(rows.observe(observation, count.alias("count")), partition_by)
         return stored, observation.get["count"]
 
     def clear(self) -> None:
@@ -93,9 +93,9 @@ class Scratch:
             self._path = None
 
 
-def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, for plans that read them several times."""
-    return Scratch(rows.sparkSession).store(rows, partition_by)
+    return Scratch(rows.sparkSession).store(rows)
 
 
 def stage_counted(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:

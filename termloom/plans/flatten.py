@@ -62,7 +62,7 @@ class FlatRelease(NamedTuple):
         """All four in one table, with ``output_table`` naming the one a row belongs to."""
         tables = self._asdict().items()
         named = (rows.withColumn("output_table", F.lit(name)) for name, rows in tables)
-        return stack_tables(named).select(*_STACKED_COLUMNS)
+        return stack_tables(named).selectExpr(*_STACKED_COLUMNS)
 
 
 def keep_types(text: DataFrame, types: Sequence[str]) -> DataFrame:
@@ -189,7 +189,7 @@ def definitions(edition: Edition) -> DataFrame:
 
 def relations(edition: Edition) -> DataFrame:
     """The live relationships with at least one published end."""
-    return edition.kept[RELATIONSHIPS].select(*RELATIONSHIPS.columns)
+    return edition.kept[RELATIONSHIPS].selectExpr(*RELATIONSHIPS.columns)
 
 
 def denormalize(edition: Edition) -> FlatRelease:

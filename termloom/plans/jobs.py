@@ -29,11 +29,15 @@ def flatten_first_concepts(
 
 
 def resolve_release(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the merged tables, cut down to what the eligible concepts need, with the sorted ids."""
+    """Store the 16 tables, merged and cut down to what eligible concepts need, and the ids."""
     resolved = edition.resolve_release(read_snapshot(spark, data_dir))
-    tables = {**resolved.kept.by_name(), "ids": resolve.sort_ids(resolved.ids)}
+    tables = {
+        **resolved.kept.by_name(),
+        "ids": resolve.sort_ids(resolved.ids),
+        COVERAGE_REPORT: coverage_counts(spark, data_dir),
+    }
     store = TableStore(spark, output_dir)
-    store.publish({**tables, COVERAGE_REPORT: coverage_counts(spark, data_dir)})
+    store.publish(tables, partition_by=["source_table"])
     log_coverage(store.read(COVERAGE_REPORT))
     return stored_release(store).stacked()
 

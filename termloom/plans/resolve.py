@@ -33,7 +33,7 @@ def drop_overridden(rows: DataFrame, family_rows: DataFrame | None = None) -> Da
     extension = (rows if family_rows is None else family_rows).where(can_override())
     tagged = rows.withColumn("_base", is_base()).where("id IS NOT NULL OR NOT _base")
     remaining = anti_join(tagged, extension.selectExpr("id", "true"), ["id", "_base"])
-    return remaining.select(*rows.columns)
+    return remaining.selectExpr(*rows.columns)
 
 
 def keep_active(rows: DataFrame) -> DataFrame:
@@ -82,7 +82,8 @@ def translated_concepts(descriptions: DataFrame) -> DataFrame:
 
 def eligible_concepts(active: DataFrame, translated: DataFrame) -> DataFrame:
     """The concepts that can be published: both active and translated."""
-    return translated.join(active, "concept_id", "left_semi")
+    # Both sides come out of their aggregations partitioned by the id, so this moves no data.
+    return translated.join(active.hint("merge"), "concept_id")
 
 
 def concept_status(concepts: DataFrame, descriptions: DataFrame) -> DataFrame:
@@ -138,7 +139,7 @@ def limit_ids(ids: DataFrame, limit: int | None) -> DataFrame:
 
 def restrict_to_concepts(text: DataFrame, ids: DataFrame) -> DataFrame:
     """The descriptions or definitions that belong to one of the concepts."""
-    return semi_join(text, ids, "concept_id", unique=True).select(*text.columns)
+    return semi_join(text, ids, "concept_id", unique=True).selectExpr(*text.columns)
 
 
 def prune_members(members: DataFrame, text: DataFrame) -> DataFrame:
@@ -149,7 +150,7 @@ def prune_members(members: DataFrame, text: DataFrame) -> DataFrame:
     group = {"_base": is_base(), "_english": is_english()}
     keys = [*group, "referenced_component_id"]
     attached = semi_join(members.withColumns(group), text.select(*group.values(), "id"), keys)
-    return attached.select(*members.columns)
+    return attached.selectExpr(*members.columns)
 
 
 def edges_touching(relationships: DataFrame, ids: DataFrame) -> DataFrame:
@@ -159,4 +160,4 @@ def edges_touching(relationships: DataFrame, ids: DataFrame) -> DataFrame:
     """
     marked = mark(relationships, ids, "source_id", "_from", unique=True)
     marked = mark(marked, ids, "destination_id", "_to", unique=True)
-    return marked.where("_from OR _to").select(*relationships.columns)
+    return marked.where("_from OR _to").selectExpr(*relationships.columns)

@@ -28,7 +28,7 @@ class Release:
 
         def table(family: Family) -> DataFrame:
             own = [column for column in family.stored_columns if column in rows.columns]
-            return rows.where(from_tables(family=family)).select(*own, *extra_columns)
+            return rows.where(from_tables(family=family)).selectExpr(*own, *extra_columns)
 
         return cls(table)
 
@@ -47,4 +47,4 @@ class Release:
         """The rows of several families in one table, null where a family lacks a column."""
         rows = stack_tables(self[family] for family in families)
         present = rows.columns
-        return rows.select(*(c for c in ROW_COLUMNS if c in present), *extra_columns)
+        return rows.selectExpr(*(c for c in ROW_COLUMNS if c in present), *extra_columns)

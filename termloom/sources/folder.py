@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from termloom.functions.literals import mapped
 from termloom.model import SourceTable
 from termloom.operators.joins import stack_tables
-from termloom.operators.staging import stage
+from termloom.operators.staging import Scratch
 from termloom.release import Release
 from termloom.sources import delivery
 from termloom.sources.delivery import DeliveredFile, Feed
@@ -64,8 +64,12 @@ class ReleaseFolder:
             ValueError: A line has an ``active`` that is neither empty nor an integer.
         """
         parsed = delivery.parse_lines(self.lines(feed.file for feed in feeds), feeds)
-        staged = stage(parsed.drop("file_id"), partition_by=["source_table"])
-        _require_only_headers_rejected(staged, feeds)
+        staged, n_rejected = Scratch(self._spark).store_counted(
+            parsed.drop("file_id"), F.isnotnull("rejected_line"), partition_by=["source_table"]
+        )
+        # A header has the word "active" for a number, so each file has one rejected line anyway.
+        if n_rejected != len(feeds):
+            _refuse_damaged_lines(staged, feeds)
         return delivery.accepted_rows(staged)
 
     def _paths(self, prefix: str) -> Iterator[str]:
@@ -84,8 +88,7 @@ class ReleaseFolder:
         return text.selectExpr(f"{file.file_id}L AS file_id", "value AS line_text")
 
 
-def _require_only_headers_rejected(parsed: DataFrame, feeds: Sequence[Feed]) -> None:
-    # A header has the word "active" for a number, so each file has exactly one rejected line.
+def _refuse_damaged_lines(parsed: DataFrame, feeds: Sequence[Feed]) -> None:
     header = mapped("source_table", {feed.table.name: feed.file.header_line for feed in feeds})
     damaged = (
         parsed.where("rejected_line IS NOT NULL")

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 from uuid import uuid4
@@ -53,11 +54,11 @@ class TableStore:
         """A separate store in a subfolder of this one."""
         return TableStore(self.spark, f"{self.root}/{name}")
 
-    def versions(self) -> list[Version]:
-        """The published versions, oldest first."""
+    def versions(self, before: float = math.inf) -> list[Version]:
+        """The published versions, or those numbered below ``before``, oldest first."""
         names = (entry.name for entry in self._storage.entries(self._index))
         folders = {int(name.partition("-")[0]): name for name in names if name[0].isdigit()}
-        return [Version(*version) for version in sorted(folders.items())]
+        return [Version(number, folders[number]) for number in sorted(folders) if number < before]
 
     def publish(
         self,
@@ -70,7 +71,8 @@ class TableStore:
         """Write the tables side by side and make them visible in one step.
 
         The version follows the latest unless ``number`` is given. A number that is already
-        published is left as it is, which makes a replayed streaming batch harmless.
+        published is left as it is, which makes a replayed streaming batch harmless. Each table is
+        partitioned by those of the ``partition_by`` columns that it has.
         """
         published = {version.number: version for version in self.versions()}
         if number is None:
@@ -80,8 +82,9 @@ class TableStore:
         version = Version(number, f"{number:08d}-{uuid4().hex}")
 
         def write(name: str) -> None:
-            path = self.path(name, version)
-            tables[name].write.save(path, file_format, partitionBy=list(partition_by) or None)
+            rows = tables[name]
+            folders = [column for column in partition_by if column in rows.columns]
+            rows.write.save(self.path(name, version), file_format, partitionBy=folders or None)
 
         in_parallel(self.spark, write, tables)
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
@@ -103,7 +106,7 @@ class TableStore:
         manifest = json.loads(self._storage.first_line(f"{self._index}/{versions[-1].folder}"))
         schema = StructType.fromJson(manifest["schemas"][name])
         paths = [literal_path(self.path(name, version)) for version in versions]
-        return self.spark.read.load(paths, manifest["format"], schema).select(*schema.names)
+        return self.spark.read.load(paths, manifest["format"], schema)
 
     def read_appended(self, name: str) -> DataFrame:
         """A table to which every version has added rows."""

@@ -1,8 +1,8 @@
 """Plain SQL statements of what the jobs return, for checking them with DuckDB on small data.
 
 A job's statement lies in ``sql/<job>.sql`` in its package, and reads the tables of a data folder
-by name. It may use the shared views in ``termloom/plans/sql/views.sql``, and, with the prefix
-``next_``, the same views of the release after the changes.
+by name. It may use the views in the ``*_views.sql`` files. With the prefix ``next_``, a view of the
+merged release shows the release after the changes.
 """
 
 from __future__ import annotations
@@ -24,14 +24,16 @@ def _read(package: str, name: str) -> str | None:
 def _views() -> dict[str, str]:
     """Each shared view's text by name, every view after those it uses."""
 
-    def split(text: str) -> dict[str, str]:
+    def views_in(package: str, name: str) -> dict[str, str]:
+        text = _read(package, name)
         return dict(re.findall(r"^CREATE VIEW (\w+) AS\n(.*?);$", text, re.MULTILINE | re.DOTALL))
 
-    current = split(_read("termloom.plans", "views"))
-    updated_tables = split(_read("termloom.changes", "views"))
+    current = views_in("termloom.plans", "merged_release_views")
+    updated_tables = views_in("termloom.changes", "updated_release_views")
+    delivery = views_in("termloom.sources", "parsed_delivery_views")
     renamed = re.compile(rf"(?<!')\b({'|'.join([*current, *(f.name for f in FAMILIES)])})\b")
     upcoming = {f"next_{name}": renamed.sub(r"next_\1", text) for name, text in current.items()}
-    return {**current, **updated_tables, **upcoming, **split(_read("termloom.sources", "views"))}
+    return {**current, **updated_tables, **upcoming, **delivery}
 
 
 def with_views(statement: str) -> str:

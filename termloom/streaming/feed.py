@@ -50,17 +50,22 @@ def count_daily_changes(changes: DataFrame, runner: StreamRunner) -> DataFrame:
     A late change corrects the day it was made on. With 16 rows a day at most, the table is small
     enough to publish whole after each batch.
     """
-    counts = (
-        without_repeats(changes.select("delta_id", "changed_at", "source_table", "active"))
-        .groupBy(utc_day("changed_at").alias("change_day"), "source_table")
-        .agg(F.count("*").alias("n_changes"), F.expr("count_if(active = 0) AS n_inactive"))
-    )
+    store = runner.store
 
-    def publish(batch: DataFrame, number: int) -> None:
-        runner.store.publish({"daily_counts": batch.coalesce(1)}, number=number)
+    def add(batch: DataFrame, number: int) -> None:
+        counts = batch.withColumn("change_day", utc_day("changed_at")).selectExpr(
+            "change_day", "source_table", "1L AS n_changes", "bigint(active <=> 0) AS n_inactive"
+        )
+        if earlier := store.versions(before=number):
+            counts = counts.union(store.read("daily_counts", earlier[-1:]))
+        totals = counts.groupBy("change_day", "source_table").agg(
+            F.sum("n_changes").alias("n_changes"), F.sum("n_inactive").alias("n_inactive")
+        )
+        store.publish({"daily_counts": totals}, number=number)
 
-    runner.run(counts, publish, "complete")
-    return runner.store.read("daily_counts")
+    needed = changes.select("delta_id", "changed_at", "source_table", "active")
+    runner.run(without_repeats(needed), add)
+    return store.read("daily_counts")
 
 
 def alert_shadowed_changes(

@@ -30,8 +30,7 @@ def pair_text_with_members(changes: DataFrame, runner: StreamRunner) -> DataFram
     store = runner.store
 
     def append(batch: DataFrame, number: int) -> None:
-        earlier = [version for version in store.versions() if version.number < number]
-        if earlier:
+        if earlier := store.versions(before=number):
             # One row per calendar day, however large the batch.
             days = [row.day for row in batch.selectExpr(_NEARBY_DAYS).distinct().collect()]
             known = store.read("edits", earlier).where(one_of("day", days))

@@ -65,4 +65,6 @@ def test_jobs_are_listed_and_mistakes_are_explained(small_dir, store, capsys, ca
     assert "flat_terms " in capsys.readouterr().out
     assert main(["run", "flat_turns", small_dir, store.root]) == 1
     assert main(["run", "flat_terms", small_dir, store.root, "--limit=3"]) == 1
-    assert "no job flat_turns" in caplog.text and "no option limit" in caplog.text
+    assert main(["run", "flat_terms", f"{small_dir}/nowhere", store.root]) == 1
+    for reason in ("no job flat_turns", "no option limit", "Path does not exist"):
+        assert reason in caplog.text
