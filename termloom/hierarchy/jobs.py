@@ -12,7 +12,7 @@ from termloom.sources.store import TableStore
 def is_a_closure(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every concept-ancestor pair, so that "is a kind of" becomes one lookup."""
     closure = ancestry.is_a_closure(read_edition(spark, data_dir).links)
-    return TableStore(spark, output_dir).replace("closure", closure)
+    return ancestry.STORED_CLOSURE.publish(TableStore(spark, output_dir), closure)
 
 
 def hierarchy_depths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def write_release(
 
 def read_published(store: TableStore) -> FlatRelease:
     """The four tables of the release that was published last."""
-    latest = store.versions()[-1:]
+    latest = [store.latest()]
     return FlatRelease(*(store.read(name, latest) for name in FlatRelease._fields))
 
 

@@ -12,10 +12,19 @@ from pyspark.sql import functions as F
 
 from termloom.sources.store import TableStore
 
+_FEWEST_BUCKETS = 8
+# The session's shuffle partitions are sized for its data, so they also tell how many folders keep
+# each folder down to a handful of files.
+_PARTITIONS_PER_BUCKET = 16
+
+
+def _bucket(key: Iterable[Column | str], n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(n_buckets)).cast("int")
+
 
 @dataclass(frozen=True)
 class LookupTable:
-    """A table spread over a fixed number of folders by the hash of its key, and sorted by it.
+    """A table spread over folders by the hash of its key, and sorted by the key.
 
     A lookup opens one folder and skips its row groups by their key ranges. Unlike one folder per
     key, this makes no more files when there are millions of keys.
@@ -23,13 +32,15 @@ class LookupTable:
 
     name: str
     keys: tuple[str, ...]
-    buckets: int = 16
 
     def publish(self, store: TableStore, rows: DataFrame) -> DataFrame:
         """Store the rows as the table's next version and read them all back."""
-        # Rebalancing cuts a large bucket into as many tasks and files as its size calls for.
+        n_partitions = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+        n_buckets = max(_FEWEST_BUCKETS, n_partitions // _PARTITIONS_PER_BUCKET)
+        # Rebalancing cuts the bucket of a hot key into as many tasks as its size calls for.
         arranged = (
-            rows.withColumn("bucket", self._bucket(self.keys))
+            rows.withColumn("bucket", _bucket(self.keys, n_buckets))
+            .withMetadata("bucket", {"n_buckets": n_buckets})
             .hint("rebalance", "bucket")
             .sortWithinPartitions("bucket", *self.keys)
         )
@@ -38,14 +49,13 @@ class LookupTable:
 
     def find(self, store: TableStore, keys: Iterable[Sequence[object]]) -> DataFrame:
         """The stored rows of a handful of keys, each given as the values of the key columns."""
-        rows = store.read(self.name)
+        version = store.latest()
+        rows, schema = store.read(self.name, [version]), store.schema(self.name, version)
+        n_buckets = schema["bucket"].metadata["n_buckets"]
 
         def has_key(key: Sequence[object]) -> Column:
-            values = {c: F.lit(v).cast(rows.schema[c].dataType) for c, v in zip(self.keys, key)}
-            in_bucket = F.col("bucket") == self._bucket(values.values())
+            values = {c: F.lit(v).cast(schema[c].dataType) for c, v in zip(self.keys, key)}
+            in_bucket = F.col("bucket") == _bucket(values.values(), n_buckets)
             return reduce(and_, (F.col(c) == value for c, value in values.items()), in_bucket)
 
         return rows.where(reduce(or_, map(has_key, keys), F.lit(False))).drop("bucket")
-
-    def _bucket(self, key: Iterable[Column | str]) -> Column:
-        return F.pmod(F.xxhash64(*key), F.lit(self.buckets)).cast("int")

@@ -60,6 +60,17 @@ class TableStore:
         folders = {int(name.partition("-")[0]): name for name in names if name[0].isdigit()}
         return [Version(number, folders[number]) for number in sorted(folders) if number < before]
 
+    def latest(self) -> Version:
+        """The version that was published last.
+
+        Raises:
+            FileNotFoundError: There is none.
+        """
+        versions = self.versions()
+        if not versions:
+            raise FileNotFoundError(f"nothing has been published in {self.root}")
+        return versions[-1]
+
     def publish(
         self,
         tables: Mapping[str, DataFrame],
@@ -97,16 +108,15 @@ class TableStore:
         """The folder that holds a table's files in a version."""
         return f"{self.root}/{version.folder}/{name}"
 
-    def read(self, name: str, versions: Sequence[Version] | None = None) -> DataFrame:
+    def schema(self, name: str, version: Version) -> StructType:
+        """The schema that a table was published with."""
+        return self._describe(name, version)[1]
+
+    def read(self, name: str, versions: Sequence[Version] = ()) -> DataFrame:
         """A table as of the latest version, or its rows in all the given versions together."""
-        if versions is None:
-            versions = self.versions()[-1:]
-        if not versions:
-            raise FileNotFoundError(f"nothing has been published in {self.root}")
-        manifest = json.loads(self._storage.first_line(f"{self._index}/{versions[-1].folder}"))
-        schema = StructType.fromJson(manifest["schemas"][name])
+        versions = versions or [self.latest()]
         paths = [literal_path(self.path(name, version)) for version in versions]
-        return self.spark.read.load(paths, manifest["format"], schema)
+        return self.spark.read.load(paths, *self._describe(name, versions[-1]))
 
     def read_appended(self, name: str) -> DataFrame:
         """A table to which every version has added rows."""
@@ -116,8 +126,15 @@ class TableStore:
         """Publish a single table as the next version and read it back."""
         return self.read(name, [self.publish({name: rows}, file_format=file_format)])
 
+    def _describe(self, name: str, version: Version) -> tuple[str, StructType]:
+        manifest = json.loads(self._storage.first_line(f"{self._index}/{version.folder}"))
+        if name not in manifest["schemas"]:
+            tables = ", ".join(manifest["schemas"])
+            raise FileNotFoundError(f"{self.root} has no table {name}, only {tables}")
+        return manifest["format"], StructType.fromJson(manifest["schemas"][name])
+
 
 def stored_release(store: TableStore) -> Release:
     """The five tables of a store's latest version."""
-    latest = store.versions()[-1:]
+    latest = [store.latest()]
     return Release(lambda family: store.read(family.name, latest))

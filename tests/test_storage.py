@@ -12,7 +12,7 @@ from termloom.operators.parallel import stage_all
 from termloom.operators.staging import Scratch, scratch_path, scratch_scope, stage
 from termloom.sources.keyed import KeyedTable
 from termloom.sources.lookup import LookupTable
-from tests.support.tables import bag, frame
+from tests.support.tables import bag, frame, settings
 
 
 @pytest.fixture
@@ -49,14 +49,20 @@ def test_a_replayed_number_is_appended_once(spark, store):
     assert store.read_appended("a").count() == 3
 
 
-def test_an_unused_store_has_nothing_to_read(store):
-    with pytest.raises(FileNotFoundError):
+def test_a_table_that_was_not_published_cannot_be_read(spark, store):
+    with pytest.raises(FileNotFoundError, match="nothing has been published"):
+        store.read("a")
+    store.publish({"b": spark.range(1)})
+    with pytest.raises(FileNotFoundError, match="no table a, only b"):
         store.read("a")
 
 
 def test_a_lookup_reads_only_the_folder_of_its_key(spark, store, capsys):
     table = LookupTable("t", keys=("key",))
-    assert table.publish(store, spark.range(500).selectExpr("id % 50 AS key", "id")).count() == 500
+    rows = spark.range(500).selectExpr("id % 50 AS key", "id")
+    # The reader's session need not be sized like the writer's.
+    with settings(spark, {"spark.sql.shuffle.partitions": "210"}):
+        assert table.publish(store, rows).count() == 500
     found = table.find(store, [(7,)])
     assert bag(found) == bag([(7, number) for number in range(7, 500, 50)])
     found.explain("formatted")

@@ -1,6 +1,8 @@
 """The streams give the batch answer under any arrival order, batching, stop and restart."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 import pytest
@@ -105,6 +107,30 @@ def test_a_refresh_rewrites_only_the_terms_that_a_batch_can_affect(spark, tmp_pa
         assert set(column(store.read("terms"), "term_id")) == affected
 
 
+def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, tmp_path):
+    data_dir, store = str(tmp_path / "data"), TableStore(spark, str(tmp_path / "out"))
+    add_part(data_dir, "delta_rows", [change(1, "concept_no", "1")])
+    add_part(tmp_path / "next", "delta_rows", [change(2, "concept_no", "1", active=0)])
+
+    def wait_for_batches(count):
+        deadline = time.monotonic() + 120
+        while len(store.versions()) < count and time.monotonic() < deadline:
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor() as pool:
+        pace = Pace(poll_every="200 milliseconds")
+        running = pool.submit(jobs.stream_daily_change_counts, spark, data_dir, store.root, pace)
+        try:
+            wait_for_batches(1)
+            (arrival,) = (tmp_path / "next").glob("*/*.parquet")
+            arrival.rename(f"{data_dir}/delta_rows.parquet/arrival.parquet")
+            wait_for_batches(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert tuple(running.result().select("n_changes", "n_inactive").first()) == (2, 1)
+
+
 def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "delta_rows.parquet").mkdir()
     assert jobs.stream_latest_versions(spark, str(tmp_path)).isEmpty()
