@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+import pytest
+
 from termloom.hierarchy.ancestry import hierarchy_depths
 from termloom.operators.closure import transitive_closure
 from termloom.operators.components import connected_components, strong_components
@@ -27,8 +29,15 @@ def mutually_reaching(edges):
     return {group for group in groups if len(group) > 1}
 
 
-def test_closure_has_every_pair_at_its_shortest_distance(spark):
-    edges = random_edges(1, 40, 60) + chain(70) + [("c60", "c10")]
+@pytest.mark.parametrize(
+    "edges",
+    [
+        random_edges(1, 40, 60) + chain(70) + [("c60", "c10")],
+        random_edges(1, 150, 450) + chain(20) + [("c0", "1")],
+    ],
+    ids=["deep", "tangled"],
+)
+def test_closure_has_every_pair_at_its_shortest_distance(spark, edges):
     expected = [(a, b, n) for a, found in reach(edges).items() for b, n in found.items() if n]
     assert bag(transitive_closure(frame(spark, EDGES, edges))) == bag(expected)
 

@@ -14,11 +14,17 @@ from termloom.streaming import jobs
 from termloom.streaming.runner import Pace
 from tests.support import small_release, tangled_release
 from tests.support.small_release import DEF, GB, PREF, SYN
-from tests.support.tables import TABLE_COLUMNS, add_part, assert_matches_sql, column
+from tests.support.tables import TABLE_COLUMNS, add_part, assert_matches_sql, column, settings
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
+
+
 def write_all_but(data_dir, tables, feed):
     for table in TABLE_COLUMNS.keys() - {feed}:
         add_part(data_dir, table, tables.get(table, []))
