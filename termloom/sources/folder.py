@@ -7,6 +7,7 @@ file cut into parts at line ends, the header being the first line of the first p
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,7 +110,7 @@ def _refuse_damaged_lines(parsed: DataFrame, feeds: Sequence[Feed]) -> None:
 
 def read_table(spark: SparkSession, path: str, table: SourceTable) -> DataFrame:
     """Read one tab-separated file as a source table, picking its columns by header name."""
-    root, _, name = path.rstrip("/").rpartition("/")
+    root, name = posixpath.split(path.rstrip("/"))
     folder = ReleaseFolder(spark, root or ".")
     return folder.read([Feed(folder.file(name), table)])[table.family]
 
