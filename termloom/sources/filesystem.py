@@ -34,6 +34,10 @@ class FileSystem:
         """Whether the path exists and is a folder."""
         return self._files.isDirectory(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme and authority, so that it means the same on every machine."""
+        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def entries(self, folder: str) -> list[Entry]:
         """What lies directly in a folder, by name; nothing if the folder does not exist."""
         if not self.is_folder(folder):
