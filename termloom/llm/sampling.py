@@ -15,8 +15,8 @@ def labelled_sample(
     """``doc_id``, whole ``text`` and ``label`` of a bounded, repeatable sample of each label.
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1 are ignored, and so are ids
-    that have both. Equal texts count once, so that a group of copies cannot fill the sample. A
-    null text is empty.
+    that have both. Equal texts count once, and a text that would take over a quarter of the bytes
+    not at all, so that neither can fill the sample. A null text is empty.
     """
     draw = [F.xxhash64("doc_id"), "doc_id"]
     agreed = (

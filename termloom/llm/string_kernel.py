@@ -35,7 +35,7 @@ class SubsequenceKernel:
 
     lengths: tuple[int, ...] = (3, 5)
     max_gaps: int = 2
-    decay: float = 0.7
+    decay: float = 0.8
 
     def features(self, words: Sequence[str]) -> Iterator[tuple[slice, Features]]:
         """The words' images in the kernel's feature space, for one slice of the words at a time."""

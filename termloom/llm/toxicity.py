@@ -34,6 +34,10 @@ _MIN_SPACED_LETTERS = 3
 _PIECE_LENGTH = 64
 # Inflected forms pool their evidence under the beginnings of these lengths.
 _STEM_LENGTHS = (4, 5, 7)
+# A sentence of a toxic document is taken as toxic with this share of the best sentence's evidence.
+_TELLING_SHARE = 0.6
+# Each witness is also shown with a foreign character inside it, at this share of its cost.
+_DISGUISE_COST = 0.1
 
 
 @dataclass(frozen=True)
@@ -41,8 +45,8 @@ class Training:
     """The machine's settings, and the bounds on what the solver sees."""
 
     kernel: SubsequenceKernel = SubsequenceKernel()
-    cost: float = 10.0
-    n_rounds: int = 4
+    cost: float = 3.0
+    n_rounds: int = 3
     n_landmarks: int = 768
     max_witnesses: int = 1000
     clean_words_per_round: int = 1000
@@ -124,7 +128,7 @@ def train_toxicity(
     return _calibrated(model, *np.array(sorted(judged.collect())).reshape(-1, 2).T)
 
 
-def label_sentences(docs: DataFrame, per_document: int = 2) -> DataFrame:
+def label_sentences(docs: DataFrame, per_document: int = 6) -> DataFrame:
     """Sentences (``text``, ``label``) from labelled documents (``doc_id``, ``text``, ``label``).
 
     All sentences of a clean document are clean. Most of a toxic one's are too, so only the few
@@ -132,38 +136,41 @@ def label_sentences(docs: DataFrame, per_document: int = 2) -> DataFrame:
     """
     sentences = docs.withColumn("text", F.explode(F.split("text", _SENTENCE_BREAK)))
     evidence = _evidence(docs.select("label", _words_of("text").alias("words")))
-    telling = settle(
-        join(sentences.where("label = 1").withColumn("word", F.explode(_words_of("text"))), evidence, "word")
-        .groupBy("doc_id", "text", "label")
-        .agg(F.max("evidence").alias("evidence"))
+    words = sentences.where("label = 1").withColumn("word", F.explode(_words_of("text")))
+    rated = join(words, evidence, "word").groupBy("doc_id", "text", "label")
+    rated = rated.agg(F.max("evidence").alias("evidence"))
+    toxic = (
+        top_per_group(rated, ["doc_id"], [F.desc("evidence"), "text"], per_document)
+        .withColumn("top", F.expr("max(evidence) OVER (PARTITION BY doc_id)"))
+        .where(f"position = 1 OR evidence >= {_TELLING_SHARE} * top AND top > 0")
     )
-    best = top_per_group(telling, ["doc_id"], [F.desc("evidence"), "text"], per_document)
-    leading = best.withColumn("top", F.expr("max(evidence) OVER (PARTITION BY doc_id)"))
-    toxic = leading.where("position = 1 OR evidence >= 0.75 * top").select("text", "label")
-    return sentences.where("label = 0").select("text", "label").union(toxic)
+    return sentences.where("label = 0").select("text", "label").union(toxic.select("text", "label"))
 
 
 def train_on_sentences(sentences: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Fit a model to sentences (``text``, ``label``). Null texts and other labels are ignored."""
-    sentences = settle(sentences.select("label", _words_of("text").alias("words")))
-    toxic = sentences.where("label = 1").distinct()
-    toxic_words = toxic.select(F.xxhash64("words").alias("sentence"), F.explode("words").alias("word"))
-    clean = sentences.where("label = 0").select(F.explode("words").alias("word"))
+    labelled = sentences.where("label IN (0, 1)")
+    sentences = settle(labelled.select("label", _words_of("text").alias("words")))
+    toxic = sentences.where("label = 1").selectExpr(
+        "xxhash64(words) AS sentence", "explode(words) AS word"
+    )
+    clean = sentences.where("label = 0").selectExpr("explode(words) AS word")
     clean = settle(clean.groupBy("word").count())
 
-    rated = join(toxic_words, _evidence(sentences).toDF("word", "rating"), "word")
+    rated = join(toxic, _evidence(sentences).toDF("word", "rating"), "word")
     suspects = clean.withColumn("rating", F.col("count"))
     lookalikes: dict[str, int] = {}
     machine = WordMachine(training.kernel, [], np.zeros(0), bias=-1.0)
     for _ in range(training.n_rounds):
-        worst_words = rated.groupBy("sentence").agg(F.expr("max(struct(rating, word)).word AS word"))
-        votes = worst_words.groupBy("word").count().withColumn("rating", F.col("count"))
+        worst = rated.groupBy("sentence").agg(F.expr("max(struct(rating, word)).word AS word"))
+        votes = worst.groupBy("word").count().withColumn("rating", F.col("count"))
         witnesses = _top_counts(votes, training.max_witnesses)
         if not witnesses:
             break
         lookalikes |= _top_counts(suspects, training.clean_words_per_round)
         machine = _fit(witnesses, lookalikes, machine, training)
-        rated, suspects = (t.withColumn("rating", _margin_of("word", machine)) for t in (toxic_words, clean))
+        margin = _margin_of("word", machine)
+        rated, suspects = toxic.withColumn("rating", margin), clean.withColumn("rating", margin)
     return ToxicityModel(machine)
 
 
@@ -179,31 +186,32 @@ def _fit(
     clean = list(lookalikes)
     nearest = [clean[at] for at in np.argsort(-previous.margins(clean), kind="stable")]
     landmarks = list(dict.fromkeys([*list(witnesses)[: training.n_landmarks // 2], *nearest]))
-    signs = np.repeat([1.0, -1.0], [len(witnesses), len(clean)])
-    costs = training.cost * np.sqrt([*witnesses.values(), *lookalikes.values()])
-    words = [*witnesses, *clean]
+    disguised = {
+        f"{word[: len(word) // 2]}*{word[len(word) // 2 :]}": count * _DISGUISE_COST**2
+        for word, count in witnesses.items()
+    }
+    toxic = witnesses | disguised
+    signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
+    costs = training.cost * np.sqrt([*toxic.values(), *lookalikes.values()])
+    words = [*toxic, *clean]
     return fit_machine(training.kernel, landmarks[: training.n_landmarks], words, signs, costs)
 
 
 def _evidence(texts: DataFrame) -> DataFrame:
     """How strongly each ``word`` of the toxic texts, or a stem of it, goes with their label.
 
-    That is the log ratio of its shares of the toxic and of the clean texts, with one more clean
-    text added so that a word seen once or twice proves little.
+    That is the log ratio of its uses in toxic and in clean texts, with one more clean use added so
+    that a word seen once or twice proves little.
     """
-
-    def stems(word: Column) -> Column:
-        return F.array(F.concat(word, F.lit(" ")), *(F.left(word, F.lit(n)) for n in _STEM_LENGTHS))
-
-    counts = (
-        texts.select("label", F.explode(F.array_distinct(F.flatten(F.transform("words", stems)))).alias("stem"))
-        .groupBy("stem")
-        .agg(F.expr("count_if(label = 1) AS n_toxic"), F.expr("count_if(label = 0) AS n_clean"))
+    uses = texts.selectExpr("explode(words) AS word", "label AS n_toxic", "1 - label AS n_clean")
+    totals = [F.sum(name).alias(name) for name in ("n_toxic", "n_clean")]
+    stems = ", ".join(["word || ' '", *(f"left(word, {length})" for length in _STEM_LENGTHS)])
+    stemmed = settle(uses.groupBy("word").agg(*totals)).selectExpr(
+        "*", f"explode(array_distinct(array({stems}))) AS stem"
     )
-    counts = settle(counts.where("n_toxic > 0"))
-    whole_words = counts.where(F.col("stem").endswith(" ")).select(F.rtrim("stem").alias("word"))
+    by_stem = stemmed.groupBy("stem").agg(*totals).where("n_toxic > 0")
     return (
-        join(whole_words.withColumn("stem", F.explode(stems(F.col("word")))), counts, "stem")
+        join(stemmed.where("n_toxic > 0").select("word", "stem"), by_stem, "stem")
         .groupBy("word")
         .agg(F.expr("max(ln(n_toxic / (n_clean + 1))) AS evidence"))
     )
