@@ -107,7 +107,7 @@ def format_chats(
         _in_sections(turns, budget)
         .withColumn("conv_id", F.col("conversation.id"))
         .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "section", F.desc("is_context"), F.desc("is_opening"), *_ORDER)
+        .sortWithinPartitions("conv_id", "section", *_ORDER)
         .select(*_Turn._fields)
         .mapInArrow(write, from_arrow_schema(_WINDOWS))
     )
@@ -152,9 +152,9 @@ def _in_sections(turns: DataFrame, budget: Budget) -> DataFrame:
     size = budget.section_turns
     counts = turns.groupBy("conversation").agg(F.count("*").alias("n_turns"))
     long, n_long = settle_counted(counts.where(F.col("n_turns") > size))
-    whole = {"section": F.lit(0).cast("bigint"), "is_opening": F.lit(False), "is_context": F.lit(False)}
+    uncut = turns.selectExpr("*", "0L AS section", "false AS is_opening", "false AS is_context")
     if not n_long:
-        return turns.withColumns(whole)
+        return uncut
 
     last_section = f"""CASE
         WHEN position = 1 AND role = 'system' THEN (n_turns - 1) div {size}
@@ -163,9 +163,10 @@ def _in_sections(turns: DataFrame, budget: Budget) -> DataFrame:
         sequence_groups(join(turns, long, "conversation"), ["conversation"], _ORDER)
         .withColumn("home", F.expr(f"(position - 1) div {size}"))
         .withColumn("section", F.explode(F.expr(f"sequence(home, {last_section})")))
-        .selectExpr(*turns.columns, "section", "position = 1 AS is_opening", "section > home AS is_context")
+        .withColumns({"is_opening": F.expr("position = 1"), "is_context": F.expr("section > home")})
     )
-    return anti_join(turns, long.drop("n_turns"), "conversation").withColumns(whole).unionByName(sections)
+    short = anti_join(uncut, long.select("conversation"), "conversation", unique=True)
+    return short.unionByName(sections.select(*uncut.columns))
 
 
 def _section_windows(

@@ -75,11 +75,14 @@ class Vocabulary:
     @classmethod
     def read(cls, path: str | None = None) -> Vocabulary:
         """Read a rank file; by default the byte-level one in the folder ``TOKENIZER_DIR``."""
-        return cls(Path(path or f"{os.environ['TOKENIZER_DIR']}/{_DEFAULT_VOCABULARY}").read_bytes())
+        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], _DEFAULT_VOCABULARY)
+        return cls(file.read_bytes())
 
     def counter(self) -> Callable[[str], int]:
         """A function that counts the tokens of a text."""
         entries = map(bytes.split, self.ranks.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        encoding = tiktoken.Encoding("chat", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={})
+        encoding = tiktoken.Encoding(
+            "chat", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={}
+        )
         return lambda text: len(encoding.encode_ordinary(text))

@@ -78,7 +78,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, repeats counted."""
     plan = plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
-    return plan.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "source")
+    taken = "copies * size AS taken"
+    return plan.selectExpr("doc_id", "size", "source_size", "target", taken, "source")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,13 +102,13 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share four fifths of their word pairs, and keep one of each group."""
+    """Group the documents that share four fifths of their word pairs, and keep one per group."""
     docs = read_table(spark, data_dir, "documents")
     return group_near_duplicates(docs, Similarity(shingle_words=2))
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in passages of 200 bytes that recur, and a digest of the rest."""
+    """How much of each document lies in recurring 200-byte passages, and a digest of the rest."""
     return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         "n_bytes",

@@ -22,7 +22,7 @@ from termloom.operators.ranking import number_rows, sequence_groups
 # Adds ``weight`` to a table with one row for each ``source``.
 Weights = Callable[[DataFrame], DataFrame]
 
-_QUOTA = "source_key string, size bigint, source_size bigint, target double, epochs int, quota bigint"
+_QUOTA = "source_key string, size long, source_size long, target double, epochs int, quota long"
 
 
 def word_count(text: Column) -> Column:
@@ -151,7 +151,7 @@ def _source_quotas(lengths: pa.Table, seed: int) -> pa.Table:
 def fit_budget(
     sizes: Sequence[int], counts: Sequence[int], budget: int, seed: int, reserve: int = 1 << 16
 ) -> list[int]:
-    """How many documents of each size to take, so that the sizes add up as near ``budget`` as can be.
+    """How many documents of each size to take, so that their total comes nearest to ``budget``.
 
     The knapsack decides the last ``reserve`` words, or twice the longest size if that is more.
     What lies before is taken in proportion, rounding errors being passed on to shorter sizes.

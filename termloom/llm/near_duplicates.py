@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm.batches import offsets_of, rows_of, text_slices
+from termloom.llm.batches import offsets_of, ranges, rows_of, text_slices
 from termloom.llm.minhash import CirculantMinHash, shingle_sets
 from termloom.llm.staging import settle, settle_counted
 from termloom.operators.components import connected_components
@@ -255,14 +255,16 @@ def _link_tiles(batches: Batches, similarity: Similarity) -> Iterator[pa.RecordB
         sets = shingle_sets(pa.array(texts, pa.string()), similarity.shingle_words)
         sizes = np.array([len(shingles) for shingles in sets])
         offsets = offsets_of(sizes)
-        universe, ids = np.unique(np.concatenate(sets), return_inverse=True)
+        _, ids, n_bearers = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        bearers = np.repeat(np.arange(len(sets)), sizes)[np.argsort(ids)]
+        first_bearer = offsets_of(n_bearers)
 
         labels, insider = before.copy(), np.argmax(before == np.bincount(before).argmax())
         for probe in range(len(sets)):
             if labels[probe] != labels[insider]:
-                in_probe = np.zeros(len(universe), bool)
-                in_probe[ids[offsets[probe] : offsets[probe + 1]]] = True
-                n_common = np.diff(offsets_of(in_probe[ids])[offsets])
+                own = ids[offsets[probe] : offsets[probe + 1]]
+                sharers = bearers[ranges(first_bearer[own], n_bearers[own])]
+                n_common = np.bincount(sharers, minlength=len(sets))
                 linked = similarity.links(n_common, sizes + sizes[probe])
                 labels[np.isin(labels, labels[linked])] = labels[probe]
         sources, targets = np.unique([before, labels], axis=1)

@@ -106,7 +106,7 @@ def _word_shapes(vocabulary: pa.Array) -> list[np.ndarray]:
 
 
 def _repetitions(ids: np.ndarray, text_of: np.ndarray, position: np.ndarray) -> list[np.ndarray]:
-    """Which words repeat the word before them, and which end three words seen earlier in the text."""
+    """Which words repeat the one before them, and which end three words that their text has had."""
     ids = ids.astype(np.uint64)
     stutters = (ids == np.roll(ids, 1)) & (position > 0)
 

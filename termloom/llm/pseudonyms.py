@@ -239,14 +239,15 @@ def feistel(digits: Column, radices: Column, tweak: Column, key: str) -> Column:
     """A keyed permutation of all arrays whose elements lie below ``radices``.
 
     The even and the odd places are the two halves. In turn, each is shifted, place by place and
-    modulo its radices, by a keyed hash of the other. ``tweak`` chooses among unrelated permutations.
+    modulo its radices, by a keyed hash of the other. Each ``tweak`` gives another permutation.
     """
     secret = F.lit(hashlib.sha256(key.encode()).hexdigest())
 
     def one_pass(state: Column, number: Column) -> Column:
         def shift(digest: Column) -> Column:
             def shifted(digit: Column, at: Column) -> Column:
-                amount = F.conv(F.substring(F.sha2(F.concat_ws(":", digest, at), 256), 1, 12), 16, 10)
+                own_digest = F.sha2(F.concat_ws(":", digest, at), 256)
+                amount = F.conv(F.substring(own_digest, 1, 12), 16, 10)
                 moved = (digit + amount.cast("bigint")) % F.get(radices, at)
                 return F.when(at % 2 == number % 2, moved.cast("int")).otherwise(digit)
 

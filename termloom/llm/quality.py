@@ -92,7 +92,7 @@ def quality_of(text: Column, model: QualityModel) -> Column:
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id``, ``score`` and ``attention`` for each row, from its whole text and nothing else."""
+    """``doc_id``, ``score`` and ``attention`` for each row, from its whole text alone."""
     judged = docs.select("doc_id", quality_of(F.col("text"), model).alias("quality"))
     return judged.select("doc_id", "quality.*")
 
@@ -107,7 +107,8 @@ def _standardise(rows: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np
 
 
 def _common_words(sample: DataFrame) -> tuple[str, ...]:
-    words = sample.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("word"))
+    distinct = F.array_distinct(F.split(F.lower("text"), r"\s+"))
+    words = sample.select(F.explode(distinct).alias("word"))
     counts = words.where("word <> ''").groupBy("word").count()
     return tuple(row.word for row in counts.orderBy(F.desc("count"), "word").take(_N_COMMON_WORDS))
 

@@ -127,7 +127,7 @@ def _in_bounded_groups(excerpts: DataFrame, window: int, max_group: int) -> Data
         counted = excerpts.groupBy("anchor", "excerpt", "lead")
         excerpts = settle(counted.agg(F.sum("copies").alias("copies"), *origin))
         sizes = excerpts.groupBy("anchor").count()
-        crowded, n_crowded = settle_counted(sizes.where(F.col("count") > max_group).select("anchor"))
+        crowded, n_crowded = settle_counted(sizes.where(f"count > {max_group}").select("anchor"))
         if not n_crowded:
             return stack_tables([*groups, excerpts])
         groups.append(anti_join(excerpts, crowded, "anchor", unique=True))
@@ -254,7 +254,9 @@ def _merge_shards(batches: Batches, window: int, shard_bytes: int) -> Iterator[p
             yield pa.record_batch(_stretch_columns(shard, origins, *cleared))
 
 
-def _removed_ranges(n_bytes: int, window: int, *verdicts: list[int] | None) -> list[tuple[int, int]]:
+def _removed_ranges(
+    n_bytes: int, window: int, *verdicts: list[int] | None
+) -> list[tuple[int, int]]:
     """The bytes under the windows that are suspect and not cleared, or repeated in their shard."""
     if not any(verdicts):
         return []

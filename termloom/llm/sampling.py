@@ -28,7 +28,7 @@ def labelled_sample(
         .drop("highest")
     )
     chosen = stack_tables(
-        agreed.where(F.col("label") == label).orderBy(*draw).limit(max_per_label) for label in (0, 1)
+        agreed.where(f"label = {label}").orderBy(*draw).limit(max_per_label) for label in (0, 1)
     )
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     bytes_so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy(*draw))

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from termloom.llm.batches import offsets_of, scramble
+from termloom.llm.batches import ranges, scramble
 
 # An occurrence is sorted as one number: its word, then its subsequence's hash, then its gaps.
 _WORD_BITS, _CODE_BITS, _GAP_BITS = 9, 52, 3
@@ -65,7 +65,7 @@ class SubsequenceKernel:
             starts = np.searchsorted(postings.code, own.code)
             counts = np.searchsorted(postings.code, own.code, side="right") - starts
             mine = np.repeat(np.arange(len(counts)), counts)
-            theirs = np.arange(len(mine)) + (starts - offsets_of(counts)[:-1])[mine]
+            theirs = ranges(starts, counts)
             cells = own.word[mine] * len(landmarks) + postings.word[theirs]
             products = own.value[mine] * postings.value[theirs]
             result[part].flat = np.bincount(cells, products, result[part].size)
@@ -74,7 +74,8 @@ class SubsequenceKernel:
     def _occurrences(self, words: Sequence[str]) -> Iterator[np.ndarray]:
         sizes = np.array([len(word) + 2 for word in words])
         size = sizes.sum()
-        text = "".join(f"\x02{word}\x03" for word in words) + "\0" * (max(self.lengths) + self.max_gaps)
+        padding = "\0" * (max(self.lengths) + self.max_gaps)
+        text = "".join(f"\x02{word}\x03" for word in words) + padding
         characters = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
         room = np.repeat(np.cumsum(sizes), sizes) - np.arange(size)
         word_bits = np.repeat(np.arange(len(words), dtype=np.uint64) << 64 - _WORD_BITS, sizes)
@@ -100,9 +101,13 @@ class WordMachine:
     """
 
     def __init__(
-        self, kernel: SubsequenceKernel, landmarks: Sequence[str], coefficients: np.ndarray, bias: float
+        self,
+        kernel: SubsequenceKernel,
+        landmarks: Sequence[str],
+        coefficients: np.ndarray,
+        bias: float,
     ) -> None:
-        self.kernel, self.landmarks, self.coefficients, self.bias = kernel, landmarks, coefficients, bias
+        self.kernel, self.bias = kernel, bias
         postings = kernel.by_subsequence(landmarks)
         codes, places = np.unique(postings.code, return_inverse=True)
         self._codes = np.append(codes, 1 << _CODE_BITS)
@@ -147,7 +152,8 @@ def fit_machine(
     while progress > 1e-4 * objective(weights):
         support = signs * (points @ weights) < 1
         weighted = points[support].T * (2 * costs[support])
-        goal = np.linalg.solve(weighted @ points[support] + np.diag(penalty), weighted @ signs[support])
+        hessian = weighted @ points[support] + np.diag(penalty)
+        goal = np.linalg.solve(hessian, weighted @ signs[support])
         best = min((weights + (goal - weights) / 2**n for n in range(6)), key=objective)
         weights, progress = best, objective(weights) - objective(best)
     return WordMachine(kernel, landmarks, whitening @ weights[:-1], float(weights[-1]))

@@ -218,7 +218,7 @@ def _evidence(texts: DataFrame) -> DataFrame:
 
 
 def _calibrated(model: ToxicityModel, margins: np.ndarray, labels: np.ndarray) -> ToxicityModel:
-    """Platt scaling, held near the model's own curve so that few or separable examples do no harm."""
+    """Platt scaling, held near the model's curve so that few or separable examples do no harm."""
     points = np.column_stack([margins, np.ones(len(margins))])
     curve = prior = np.array([model.slope, model.intercept])
     # A quarter bounds the logistic's slope, which makes every step of this size a descent.

@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -105,8 +105,8 @@ def _usable(rows: DataFrame, id_column: str) -> DataFrame:
     return typed.where(F.col(id_column).isNotNull() & finite)
 
 
-def _tiled(rows: DataFrame, key: str, own: tuple[str, int], other: tuple[str, int]):
-    """Deal rows along their own axis of a grid, given as name and size, and repeat them along the other."""
+def _tiled(rows: DataFrame, key: str, own: tuple[str, int], other: tuple[str, int]) -> GroupedData:
+    """Deal rows along their own axis (name, size) of a grid, and repeat them along the other."""
     return (
         rows.withColumn(own[0], F.pmod(F.hash(key), F.lit(max(own[1], 1))))
         .withColumn(other[0], F.explode(F.sequence(F.lit(0), F.lit(max(other[1], 1) - 1))))
@@ -115,20 +115,22 @@ def _tiled(rows: DataFrame, key: str, own: tuple[str, int], other: tuple[str, in
 
 
 def _inner_product(integral: bool) -> Column:
-    products = F.zip_with("query", "vector", lambda a, b: F.coalesce(a.cast("double") * b, F.lit(0.0)))
-    rounded = F.aggregate(products, F.lit(0.0), lambda total, term: total + term)
-    if not integral:
-        return rounded
-    products = F.zip_with("query", "vector", lambda a, b: F.try_multiply(F.zeroifnull(a), F.zeroifnull(b)))
-    exact = F.aggregate(products, F.lit(0).cast("bigint"), lambda total, term: F.try_add(total, term))
-    return F.coalesce(exact, F.floor(rounded))
+    def total(number_type: str) -> Column:
+        def product(left: Column, right: Column) -> Column:
+            return F.try_multiply(F.zeroifnull(left).cast(number_type), F.zeroifnull(right))
+
+        products = F.zip_with("query", "vector", product)
+        return F.aggregate(products, F.lit(0).cast(number_type), lambda a, b: F.try_add(a, b))
+
+    return F.coalesce(total("bigint"), F.floor(total("double"))) if integral else total("double")
 
 
 def _reaching(candidates: DataFrame, known: DataFrame, value: str, depth: int) -> DataFrame:
     """The candidates that could reach the ``depth``-th largest known value of their query."""
     last = top_per_group(known, ["query_id"], [F.desc(value)], depth).where(f"position = {depth}")
     bars = last.select("query_id", F.col(value).cast("double").alias("bar"))
-    return join(candidates, bars, "query_id", "left").where("bar IS NULL OR best >= bar").drop("bar")
+    measured = join(candidates, bars, "query_id", "left")
+    return measured.where("bar IS NULL OR best >= bar").drop("bar")
 
 
 def _read_in_bound_order(
@@ -198,10 +200,12 @@ def _scan(block: pa.Table, files: pa.Table, depth: int, limit: float) -> pa.Tabl
     queries = _matrix(block["vector"].combine_chunks())
     largest_worst = np.full((len(queries), depth), -np.inf)
     found = [(np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0), np.zeros(0))]
-    for ids, *limits, cells in rows_of(files.select(["ids", "floors", "ceilings", "cells"]).to_batches()):
+    contents = files.select(["ids", "floors", "ceilings", "cells"]).to_batches()
+    for ids, *edges, cells in rows_of(contents):
         ids = np.frombuffer(ids, np.int64)
         cells = np.frombuffer(cells, np.uint8).reshape(-1, len(ids))
-        box = (np.take_along_axis(np.frombuffer(x).reshape(len(cells), -1), cells, 1) for x in limits)
+        edges = (np.frombuffer(edge).reshape(len(cells), -1) for edge in edges)
+        box = (np.take_along_axis(edge, cells, axis=1) for edge in edges)
         best, worst = (np.clip(bound, -limit, limit) for bound in _score_bounds(queries, *box))
         largest_worst = np.partition(np.hstack((largest_worst, worst)), -depth)[:, -depth:]
         is_candidate = best >= largest_worst[:, :1]

@@ -40,7 +40,8 @@ _RECORD_FIELDS = {
     "refers_to": pa.int64(),
     "payload_digest": pa.string(),
 }
-_INDEX = pa.schema({**_RECORD_FIELDS, "file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
+_PLACE_FIELDS = {"file": pa.string(), "offset": pa.int64(), "length": pa.int64()}
+_INDEX = pa.schema(_RECORD_FIELDS | _PLACE_FIELDS)
 _RECORDS = pa.schema({**_RECORD_FIELDS, "payload": pa.binary()})
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"

@@ -45,7 +45,8 @@ def test_escaping_hides_control_strings_and_can_be_undone(text):
 
 
 def test_windows_keep_the_system_turn_and_mask_repeated_targets(spark):
-    said = [("system", "s"), ("user", "u1."), ("assistant", "a1"), ("user", "u2."), ("assistant", "a2")]
+    said = [("system", "s"), ("user", "u1."), ("assistant", "a1")]
+    said += [("user", "u2."), ("assistant", "a2")]
     said += [("user", "x" * 60), ("assistant", "a3")]
     budget = Budget(max_tokens=48, history_turns=2, history_tokens=30)
     rows = [(1, number, *turn) for number, turn in enumerate(said)]
@@ -69,8 +70,9 @@ def test_windows_keep_the_system_turn_and_mask_repeated_targets(spark):
 def test_every_conversation_reads_back(spark, section_turns):
     draw = random.Random(1)
     roles = ["user", "assistant", "assistant", "system", None, "tool<|im_sep|>"]
+    texts = ["".join(draw.sample(FRAGMENTS, 3)) for _ in range(100)]
     rows = [
-        (conv_id, draw.choice([turn] * 8 + [0, None]), draw.choice(roles), "".join(draw.sample(FRAGMENTS, 3)))
+        (conv_id, draw.choice([turn] * 8 + [0, None]), draw.choice(roles), draw.choice(texts))
         for conv_id in [None, *range(25)]
         for turn in range(draw.choice([1, 2, 3, 4, 6, 7, 90]))
     ]
@@ -85,7 +87,8 @@ def test_every_conversation_reads_back(spark, section_turns):
         assert window.n_tokens <= budget.max_tokens
         if window.conv_id == 32 and window.first_turn:
             context = [text for _, text in TEMPLATE.parse(window.text)][: window.n_repeated]
-            assert context == [f"turn {n}" for n in (0, window.first_turn - 2, window.first_turn - 1)]
+            repeated = (0, window.first_turn - 2, window.first_turn - 1)
+            assert context == [f"turn {n}" for n in repeated]
 
 
 def test_an_empty_table(spark):

@@ -36,7 +36,8 @@ def test_every_overlap_is_found_and_nothing_else(spark, max_broadcast_seeds):
     def leak(number):
         words = draw.choice(ITEMS)[1].split()[draw.randint(0, 2) :][: draw.randint(8, 20)]
         swapped = ["other" if draw.random() < 0.15 else word for word in words]
-        return " ".join(prose(100 + number, draw.randint(0, 9)) + swapped + prose(-number, number % 3))
+        before, after = prose(100 + number, draw.randint(0, 9)), prose(300 + number, number % 3)
+        return " ".join(before + swapped + after)
 
     rows = [(number, leak(number)) for number in range(150)]
     rows += [(200, None), (201, ""), (None, ITEMS[1][1]), (None, "clean"), rows[0]]

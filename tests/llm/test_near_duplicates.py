@@ -36,7 +36,8 @@ def brute_force(rows, size):
         for a, b in combinations(sets, 2)
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
     ]
-    return [(n, len(sets[n]), first, n == first) for n, first in smallest_by_node(sets, links).items()]
+    firsts = smallest_by_node(sets, links)
+    return [(n, len(sets[n]), first, n == first) for n, first in firsts.items()]
 
 
 def test_shingle_sets_follow_ascii_case_and_white_space():
@@ -59,7 +60,7 @@ def test_groups_equal_those_of_all_pairs(spark):
 
     def edited(words, n_edits):
         changed = set(draw.sample(range(len(words)), n_edits))
-        return [word + draw.choice("xy") if at in changed else word for at, word in enumerate(words)]
+        return [w + draw.choice("xy") if at in changed else w for at, w in enumerate(words)]
 
     chain = [prose(1, 400)[start : start + 60] for start in range(0, 200, 5)]
     loose_family = [edited(prose(2, 60), draw.randint(0, 6)) for _ in range(120)]
@@ -76,14 +77,15 @@ def test_groups_equal_those_of_all_pairs(spark):
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = " ".join(prose(1, 100))
-    rows = [(2, text), (2, text), (3, text + " more"), (4, "other"), (5, None), (6, None), (None, text)]
+    rows = [(2, text), (2, text), (3, text + " more")]
+    rows += [(4, "other"), (5, None), (6, None), (None, text)]
     kept = drop_near_duplicates(documents(spark, rows, clashing=["row", "kept"]))
     assert bag(kept) == bag([(*row, "own", "own") for row in [rows[0], *rows[3:]]])
 
 
 def test_more_links_than_fit_a_task_give_the_same_components(spark):
     links = [(n + 1, n) for n in range(12)] + [(30, 20), (30, 25), (40, 41)]
-    found = smallest_reachable(frame(spark, "source bigint, target bigint", links), links_per_task=3)
+    found = smallest_reachable(frame(spark, "source long, target long", links), links_per_task=3)
     assert dict(found.collect()) == smallest_by_node({end for link in links for end in link}, links)
 
 

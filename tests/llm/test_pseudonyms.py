@@ -86,7 +86,7 @@ def test_values_are_replaced_side_by_side_in_long_texts(spark, pseudonyms):
 
 
 def test_other_text_and_other_columns_stay(spark):
-    docs = documents(spark, [(None, text) for text in LOOKALIKES], clashing=["digits", "value", "x"])
+    docs = documents(spark, [(None, text) for text in LOOKALIKES], ["digits", "value", "x"])
     assert bag(pseudonymize(docs, KEY)) == bag(docs)
     assert pseudonymize(documents(spark, []), KEY).collect() == []
 

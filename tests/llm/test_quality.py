@@ -20,7 +20,8 @@ ODD_ROWS = [(1, None), (2, ""), (3, " \n"), (None, "x" * 100_000), (4, "é"), (4
 def junk(seed):
     """Deliberately corrupted text: a menu, shouting or stuttering."""
     words = prose(seed, 70)
-    return [" | ".join(words), "!! ".join(words).upper(), " ".join(sorted(words[:5] * 14))][seed % 3]
+    kinds = [" | ".join(words), "!! ".join(words).upper(), " ".join(sorted(words[:5] * 14))]
+    return kinds[seed % 3]
 
 
 def example(number):
@@ -59,13 +60,15 @@ def test_a_text_is_described_alike_in_any_batch():
 
 
 def test_held_out_documents_are_told_apart(spark, model):
-    kept = drop_low_quality(documents(spark, [(n, example(n)) for n in range(200, 400)], ["score"]), model)
+    docs = documents(spark, [(n, example(n)) for n in range(200, 400)], clashing=["score"])
+    kept = drop_low_quality(docs, model)
     assert kept.columns == ["doc_id", "text", "score"]
     assert len(set(column(kept, "doc_id")) ^ set(range(201, 400, 2))) <= 4
 
 
 def test_attention_finds_junk_at_the_end_of_a_long_text(spark, model):
-    (row,) = score_quality(documents(spark, [(1, f"{sentences(1, 1500)} {junk(0)}")]), model).collect()
+    docs = documents(spark, [(1, f"{sentences(1, 1500)} {junk(0)}")])
+    (row,) = score_quality(docs, model).collect()
     assert row.score < 0.5
     assert sum(row.attention[-4:]) > 0.5
 
@@ -79,12 +82,14 @@ def test_odd_rows_and_empty_tables_are_scored(spark, model):
 
 def test_without_labels_every_document_is_kept(spark):
     docs = documents(spark, ODD_ROWS)
-    assert bag(drop_low_quality(docs, train_quality(docs, frame(spark, LABELS, [])))) == bag(ODD_ROWS)
+    untrained = train_quality(docs, frame(spark, LABELS, []))
+    assert bag(drop_low_quality(docs, untrained)) == bag(ODD_ROWS)
 
 
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
     docs = documents(spark, [(n, f"text {n}") for n in range(30)] + [(30, "same"), (31, "same")])
-    labels = [(n, 1) for n in range(20)] + [(20, None), (21, 2), (22, 0), (22, 1), (None, 0), (99, 0)]
-    sample = labelled_sample(docs, frame(spark, LABELS, [*labels, (30, 0), (31, 0)]), max_per_label=5)
+    labels = [(n, 1) for n in range(20)] + [(30, 0), (31, 0)]
+    labels += [(20, None), (21, 2), (22, 0), (22, 1), (None, 0), (99, 0)]
+    sample = labelled_sample(docs, frame(spark, LABELS, labels), max_per_label=5)
     assert sample.where("label = 1").count() == 5
     assert bag(sample.where("label = 0")) == bag([(30, "same", 0)])

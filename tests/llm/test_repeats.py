@@ -14,7 +14,8 @@ from termloom.llm.suffix_array import Shard, anchors, common_prefixes, sort_suff
 from tests.llm.corpus import documents, sentences
 from tests.support.tables import bag
 
-few_letters = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"abababab" * 3]), max_size=40).map(b"".join)
+PIECES = st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 12])
+few_letters = st.lists(PIECES, max_size=40).map(b"".join)
 
 
 def windows_of(text, window):
@@ -60,7 +61,8 @@ def test_merged_shards_mark_exactly_the_repeated_windows(left, right, window):
 def test_equal_windows_have_equal_anchors(data, window):
     data += b"x" * window
     starts, hashes = anchors(data, window)
-    found = {(v, starts[at] - at, hashes[starts[at]]) for at, v in enumerate(windows_of(data, window))}
+    values = enumerate(windows_of(data, window))
+    found = {(value, starts[at] - at, hashes[starts[at]]) for at, value in values}
     assert len(found) == len(set(windows_of(data, window)))
 
 

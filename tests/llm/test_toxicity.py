@@ -50,7 +50,8 @@ def scores(spark, model, texts):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    docs = documents(spark, [(n, example(n)) for n in range(160)] + [(160, None), (161, "")], ["label"])
+    rows = [(n, example(n)) for n in range(160)] + [(160, None), (161, "")]
+    docs = documents(spark, rows, clashing=["label"])
     return train_toxicity(docs, frame(spark, LABELS, [(n, int(n % 4 == 0)) for n in range(162)]))
 
 
@@ -85,7 +86,8 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
 
 
 def test_odd_texts_are_clean_and_an_empty_table_stays_empty(spark, model):
-    assert max(scores(spark, model, [None, "", "?!", "ba" * 50_000, sentences(1, 5000), None])) < 0.3
+    odd = [None, "", "?!", "ba" * 50_000, sentences(1, 5000), None]
+    assert max(scores(spark, model, odd)) < 0.3
     assert max(scores(spark, model, [None])) < 0.3
     assert scores(spark, model, []) == []
 

@@ -30,7 +30,8 @@ def brute_force(rows, queries, k, exclude_self):
 def find(spark, rows, queries, element, k, **options):
     vectors = frame(spark, f"vec_id bigint, vector array<{element}>", rows)
     index = build_index(vectors.selectExpr("*", "0 AS leader", "0 AS score"), bits=2, file_rows=64)
-    return search(index, frame(spark, f"query_id bigint, vector array<{element}>", queries), k, **options)
+    queries = frame(spark, f"query_id bigint, vector array<{element}>", queries)
+    return search(index, queries, k, **options)
 
 
 def test_coarse_cells_ties_and_odd_vectors_give_the_exact_result(spark):
@@ -40,7 +41,8 @@ def test_coarse_cells_ties_and_odd_vectors_give_the_exact_result(spark):
     rows = list(enumerate([[0] * 6, None, [1, None], [], [9], [1] * 9, *vectors]))
     rows += [(None, [99] * 6), rows[10]]
     queries = rows[:30] + rows[-2:]
-    found = find(spark, rows, queries, "bigint", 5, exclude_self=True, block_queries=16, block_files=2)
+    small_tiles = {"block_queries": 16, "block_files": 2}
+    found = find(spark, rows, queries, "bigint", 5, exclude_self=True, **small_tiles)
     assert bag(found) == bag(list(brute_force(rows, queries, 5, exclude_self=True)))
 
 

@@ -66,7 +66,10 @@ def test_only_selected_records_are_read(archive):
     index, folder = archive
     chosen = read_warc(index.where("page_id IN (11, 12)"), str(folder), max_gap=0)
     assert bag(chosen.select("page_id", "url", "payload")) == bag(
-        [(11, "http://a.example/x", b"x" * 99), (12, "http://a.example/%C3%B8%0D%0APage-ID:%201", b"")]
+        [
+            (11, "http://a.example/x", b"x" * 99),
+            (12, "http://a.example/%C3%B8%0D%0APage-ID:%201", b""),
+        ]
     )
 
 
