@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from termloom.functions.tables import is_base
 from termloom.model import DEFINITIONS, ENGLISH
 from termloom.operators.joins import join, semi_join, stack_tables
+from termloom.operators.pairs import join_pairs
 from termloom.operators.parallel import stage_all
 from termloom.operators.ranking import number_rows
 from termloom.plans import flatten
@@ -67,7 +68,7 @@ def select_concepts(eligible: DataFrame, requests: DataFrame) -> DataFrame:
         .withColumn("block", F.expr(f"explode(sequence(0, (last - 1) DIV {_BLOCK_SIZE}))"))
     )
     blocks = numbered.withColumn("block", F.expr(f"(position - 1) DIV {_BLOCK_SIZE}"))
-    from_all = join(wanted_blocks, blocks, "block")
+    from_all = join_pairs(wanted_blocks, blocks, ["block"])
 
     selected = stack_tables([from_lists, from_all]).where("position <= last")
     return selected.select("request_id", "concept_id", "position")

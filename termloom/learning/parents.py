@@ -58,13 +58,11 @@ def suggest_parents(edition: Edition, known: DataFrame, n_suggestions: int = 5)
     )
     # One more than is needed, because a concept may be proposed to itself.
     n_best = n_suggestions + 1
-    namesakes, sibling_parents = stage_all(
-        _namesakes(edition, concepts, endings, known, n_best),
-        _sibling_parents(endings, known, n_best),
-    )
-    proposals = stack_tables(
-        [_scored_namesakes(namesakes), join(endings, sibling_parents, ["ending", "fold"])]
+    bearers, sibling_parents = stage_all(
+        _bearers(edition, concepts), _sibling_parents(endings, known, n_best)
     )
+    namesakes = _namesakes(endings, bearers, known, n_best)
+    proposals = stack_tables([namesakes, join(endings, sibling_parents, ["ending", "fold"])])
     scores = (
         proposals.where("parent_id <> concept_id")
         .groupBy("concept_id", "parent_id")
@@ -82,31 +80,41 @@ def _in_other_folds(counts: str) -> str:
     return f"({' + '.join(f'{counts}[{n}]' for n in range(FOLDS))} - {counts}[fold])"
 
 
-def _namesakes(
-    edition: Edition, concepts: DataFrame, endings: DataFrame, known: DataFrame, n_best: int
-) -> DataFrame:
-    """The concepts that are called by one of a concept's endings, and whether each is ``right``."""
+def _bearers(edition: Edition, concepts: DataFrame) -> DataFrame:
+    """Each name, as an ``ending``, with each concept that is called by it (``parent_id``)."""
     other_names = semi_join(
         edition.english_names(SYNONYM), concepts.select("concept_id"), "concept_id"
     ).select("concept_id", words("term").alias("words"), F.lit(False).alias("by_full_name"))
-    names = (
+    return (
         stack_tables([concepts.withColumn("by_full_name", F.lit(True)), other_names])
         .groupBy(F.xxhash64("words").alias("ending"), F.col("concept_id").alias("parent_id"))
         .agg(F.bool_or("by_full_name").alias("by_full_name"))
     )
-    # Bearers of one name in the same way all score alike, so the smallest ids would win anyway.
-    first_bearers = top_per_group(names, ["ending", "by_full_name"], ["parent_id"], n_best)
-    proposals = join(endings, first_bearers.drop("position"), "ending")
-    return mark(proposals, known, ["concept_id", "parent_id"], "right")
 
 
-def _scored_namesakes(namesakes: DataFrame) -> DataFrame:
-    clue = ["n_dropped", "by_full_name"]
-    record = namesakes.groupBy(*clue).agg(
-        F.expr(_count_by_fold("right")).alias("hits"), F.expr(_count_by_fold("true")).alias("tries")
+def namesake_record(endings: DataFrame, bearers: DataFrame, known: DataFrame) -> DataFrame:
+    """For each kind of clue, the ``tries`` and ``hits`` by fold of proposing every bearer.
+
+    The proposals are not listed: tries come from the number of bearers, and hits from the links.
+    """
+    tries = join(endings, bearers.groupBy("ending", "by_full_name").count(), "ending")
+    hits = join(join(endings, known, "concept_id"), bearers, ["ending", "parent_id"])
+    sums = ", ".join(f"sum(if(fold = {n}, zeroifnull(count), 0))" for n in range(FOLDS))
+    return (
+        stack_tables([tries, hits.withColumn("hit", F.lit(True))])
+        .groupBy("n_dropped", "by_full_name")
+        .agg(F.expr(f"array({sums})").alias("tries"), F.expr(_count_by_fold("hit")).alias("hits"))
     )
+
+
+def _namesakes(endings: DataFrame, bearers: DataFrame, known: DataFrame, n_best: int) -> DataFrame:
+    """Scored proposals of the concepts that are called by one of a concept's endings."""
+    # Bearers of one name in the same way all score alike, so only the smallest ids can win.
+    winners = top_per_group(bearers, ["ending", "by_full_name"], ["parent_id"], n_best)
+    proposals = join(endings, winners.drop("position"), "ending")
+    record = stage(namesake_record(endings, bearers, known))
     score = f"({_in_other_folds('hits')} + 0.5D) / ({_in_other_folds('tries')} + 1)"
-    return join(namesakes, record, clue).withColumn("score", F.expr(score))
+    return join(proposals, record, ["n_dropped", "by_full_name"]).withColumn("score", F.expr(score))
 
 
 def _sibling_parents(endings: DataFrame, known: DataFrame, n_best: int) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.joins import stack_tables
+from termloom.operators.joins import semi_join, stack_tables
 
 
 def concept_term_records(
@@ -13,23 +13,17 @@ def concept_term_records(
 ) -> DataFrame:
     """Each concept with its distinct ``terms``, ``definitions`` and ``parents`` as sorted arrays.
 
-    The parts are stacked and gathered by one aggregation. Copies are merged before the shuffle,
-    so no task holds more of a concept than its finished record.
+    The parts of the given concepts are stacked and gathered by one aggregation. Copies are merged
+    before the shuffle, so no task holds more of a concept than its finished record.
     """
     term = F.struct("lc", "type_id", "term_id", "term", "acceptability_id", "acceptability_id_gp")
     parts = stack_tables(
         [
-            ids.selectExpr("concept_id", "true AS published"),
             terms.select("concept_id", term.alias("terms")),
             definitions.selectExpr("concept_id", "struct(lc, definition_id, term) AS definitions"),
             links.selectExpr("child_id AS concept_id", "parent_id AS parents"),
         ]
     )
     arrays = (F.sort_array(F.collect_set(c)).alias(c) for c in ("terms", "definitions", "parents"))
-    return (
-        parts.where("concept_id IS NOT NULL")
-        .groupBy("concept_id")
-        .agg(*arrays, F.bool_or("published").alias("published"))
-        .where("published")
-        .drop("published")
-    )
+    wanted = semi_join(parts, ids, "concept_id", unique=True)
+    return stack_tables([ids, wanted]).groupBy("concept_id").agg(*arrays)

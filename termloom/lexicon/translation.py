@@ -9,7 +9,8 @@ from termloom.functions.text import semantic_tag
 from termloom.lexicon.names import is_preferred, synonyms
 from termloom.lexicon.statistics import NONE
 from termloom.model import BOKMAL, ENGLISH_DIALECTS, NORWEGIAN_DIALECTS, NYNORSK
-from termloom.operators.joins import join, semi_join, stack_tables
+from termloom.operators.joins import semi_join, stack_tables
+from termloom.operators.pairs import join_pairs
 from termloom.operators.ranking import number_rows
 from termloom.operators.staging import stage
 from termloom.plans import flatten
@@ -29,7 +30,7 @@ def bilingual_glossary(terms: DataFrame) -> DataFrame:
     )
     norwegian = entries.where("lc IS NOT NULL").toDF("concept_id", "lc", "term_no", "preferred_no")
     english = entries.where("lc IS NULL").drop("lc").toDF("concept_id", "term_en", "preferred_en")
-    return join(norwegian, english, "concept_id").selectExpr(
+    return join_pairs(norwegian, english, ["concept_id"]).selectExpr(
         "concept_id", "lc", "term_no", "term_en", "preferred_no AND preferred_en AS both_preferred"
     )
 

@@ -36,14 +36,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     is smaller by a constant factor. The first pass follows the edges' own direction, which in a
     hierarchy merges almost everything at once.
     """
-    scratch = Scratch(edges.sparkSession)
+    scratch, pointers = Scratch(edges.sparkSession), Scratch(edges.sparkSession)
     edges, n_edges = scratch.store_counted(edges.where("source <> target"))
     contractions: list[DataFrame] = []
     while n_edges:
         if contractions:
-            labels = _follow(_first_neighbours(edges, attempt=len(contractions)))
+            first = _first_neighbours(edges, attempt=len(contractions))
         else:
-            labels = _follow(_follow(_first_targets(edges)))
+            first = _follow(pointers.store(_first_targets(edges)))
+        labels = stage(_follow(pointers.store(first)))
+        pointers.clear()
         contractions.append(labels)
         contracted = _label_ends(edges, labels).selectExpr(
             "source_label AS source", "target_label AS target"
@@ -59,12 +61,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _first_targets(edges: DataFrame) -> DataFrame:
     ends = edges.selectExpr("stack(2, source, target, target, NULL) AS (node, next)")
-    return stage(ends.groupBy("node").agg(F.expr("coalesce(min(next), node) AS label")))
+    return ends.groupBy("node").agg(F.expr("coalesce(min(next), node) AS label"))
 
 
 def _first_neighbours(edges: DataFrame, attempt: int) -> DataFrame:
     ends = edges.selectExpr("stack(2, source, target, target, source) AS (node, next)")
-    return stage(ends.groupBy("node").agg(F.min(_priority("next", attempt))["node"].alias("label")))
+    return ends.groupBy("node").agg(F.min(_priority("next", attempt))["node"].alias("label"))
 
 
 def _follow(pointers: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ def _follow(pointers: DataFrame) -> DataFrame:
     for _ in range(3):
         walked = reached.selectExpr("node", "label AS via")
         reached = join(walked, pointers.toDF("via", "label"), "via")
-    return stage(reached.selectExpr("node", "least(via, label) AS label"))
+    return reached.selectExpr("node", "least(via, label) AS label")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:

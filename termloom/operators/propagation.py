@@ -4,10 +4,10 @@ Shortest distances, nearest seeds, smallest reachable labels and sketches of eve
 node are all this one computation. Values that meet at a node are merged before they are shuffled,
 so a hub receives one row per task and not one per edge.
 
-There is no limit on depth. A pass takes several hops, so the table of values is shuffled and
-stored once for all of them. If a graph turns out to be deep, each further pass adds shortcuts four
-times as long as the last, so a long chain costs a number of passes that is logarithmic in its
-length. Shortcuts stand for real paths and never change the result.
+There is no limit on depth. A pass takes several hops, so the table of values is shuffled once for
+all of them, and it stores only the values that it changed. If a graph turns out to be deep, each
+further pass adds shortcuts four times as long as the last, so a long chain costs a number of passes
+that is logarithmic in its length. Shortcuts stand for real paths and never change the result.
 """
 
 from __future__ import annotations
@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.joins import join, not_null, stack_tables
-from termloom.operators.parallel import stage_all
-from termloom.operators.staging import Scratch, stage_counted
+from termloom.operators.staging import Pile, stage, stage_counted
 
 Merge = Callable[[Column], Column]
 Extend = Callable[[Column, Column], Column]
@@ -60,25 +59,24 @@ def propagate(
     layer = [column for column in by if column in edges.columns]
     if "step" not in edges.columns:
         edges = edges.withColumn("step", F.lit(True))
-    state, edges = stage_all(
-        seeds.selectExpr(*keys, "value", "true AS pending"),
-        edges.where("source <> target").select(*layer, "source", "target", "step"),
-    )
+    edges = stage(edges.where("source <> target").select(*layer, "source", "target", "step"))
     shortcuts = _shortcuts(edges, layer, extend)
-    scratch = Scratch(seeds.sparkSession)
+    values = Pile(seeds.sparkSession)
+    news, n_pending = values.add(seeds.selectExpr(*keys, "value", "true AS pending"))
 
     arriving = merge(extend(F.col("value"), F.col("step"))).alias("value")
     merged = merge(F.col("value"))
-    # What came with an earlier hop has been passed on already; only news from the last has not.
-    pending = ~merged.eqNullSafe(merge(F.expr("CASE WHEN NOT last_hop THEN value END")))
 
-    passes, n_pending = 0, 1
+    def changed_from(hop: int) -> Column:
+        return ~merged.eqNullSafe(merge(F.expr(f"CASE WHEN hop < {hop} THEN value END")))
+
+    passes = 0
     while n_pending:
         if passes >= PASSES_WITHOUT_SHORTCUTS and (longer := next(shortcuts, None)) is not None:
             edges = edges.unionByName(longer)
         ways_on = not_null(edges, *layer, "source", "target").withColumnRenamed("source", "node")
-        front = state.where("pending").drop("pending")
-        offers = [state.selectExpr(*keys, "value", "false AS last_hop")]
+        front = news.where("pending").drop("pending")
+        offers = [values.rows.selectExpr(*keys, "value", "0 AS hop")]
         for hop in range(1, HOPS_PER_PASS + 1):
             front = (
                 join(front, ways_on, [*layer, "node"])
@@ -87,13 +85,15 @@ def propagate(
                 .toDF(*keys, "value")
                 .dropna()
             )
-            offers.append(front.withColumn("last_hop", F.lit(hop == HOPS_PER_PASS)))
-        merges = (
-            stack_tables(offers).groupBy(*keys).agg(merged.alias("value"), pending.alias("pending"))
-        )
-        state, n_pending = scratch.store_counted(merges, F.col("pending"))
+            offers.append(front.withColumn("hop", F.lit(hop)))
+        # What came with an earlier hop has been passed on already; only news from the last has not.
+        flags = changed_from(HOPS_PER_PASS).alias("pending"), changed_from(1).alias("changed")
+        merges = stack_tables(offers).groupBy(*keys).agg(merged.alias("value"), *flags)
+        news, n_pending = values.add(merges.where("changed").drop("changed"), F.col("pending"))
         passes += 1
-    return state.drop("pending")
+    result = stage(values.rows.groupBy(*keys).agg(merged.alias("value")))
+    values.clear()
+    return result
 
 
 def _shortcuts(edges: DataFrame, layer: Sequence[str], extend: Extend) -> Iterator[DataFrame]:

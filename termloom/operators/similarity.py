@@ -6,7 +6,8 @@ Equal sets are merged first. Two methods then share the work:
   a given subset with a probe, the smallest is the most similar, so one target per subset is kept
   and no pairs are formed at all, however many names look alike.
 * A long set has too many subsets. Pairs with one meet through their rarest words instead, since
-  two sets that overlap enough must share one of those.
+  two sets that overlap enough must share one of those. Their words are compared only if the
+  sizes and the place of that word leave room for a match, and a crowded word is cut into tiles.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.operators.joins import join, stack_tables
+from termloom.operators.pairs import join_pairs
 from termloom.operators.parallel import stage_all
 from termloom.operators.staging import stage
 
@@ -28,8 +30,8 @@ LONGEST_SHORT_SET = 10
 def best_matches(probes: DataFrame, targets: DataFrame, threshold: Fraction) -> DataFrame:
     """For each probe with a target at least ``threshold`` similar, the most similar one.
 
-    Both inputs have ``id`` and ``words``, a sorted array of distinct words without spaces. The
-    result has the probe's ``id``, ``match_id`` and ``similarity``; ties go to the smallest id.
+    Both inputs have ``id`` and ``words``, a sorted array of distinct words. The result has
+    the probe's ``id``, ``match_id`` and ``similarity``; ties go to the smallest id.
     """
     probes, targets = stage_all(
         probes.where("size(words) > 0"),
@@ -39,10 +41,9 @@ def best_matches(probes: DataFrame, targets: DataFrame, threshold: Fraction) ->
     overlaps = stack_tables(
         method(distinct_probes, targets, threshold) for method in (_by_subsets, _by_rare_words)
     )
-    n_either = F.expr("probe_size + target_size - n_shared")
     best = (
-        overlaps.where(F.col("n_shared") * threshold.denominator >= n_either * threshold.numerator)
-        .withColumn("similarity", F.col("n_shared") / n_either)
+        overlaps.where(_is_enough("n_shared", threshold))
+        .withColumn("similarity", F.expr("n_shared / (probe_size + target_size - n_shared)"))
         .groupBy("probe")
         .agg(F.expr("min_by(struct(match_id, similarity), struct(-similarity, match_id)) AS best"))
     )
@@ -50,6 +51,11 @@ def best_matches(probes: DataFrame, targets: DataFrame, threshold: Fraction) ->
     return join(probes, best_of_set, "words").select("id", "best.*")
 
 
+def _is_enough(n_shared: str, threshold: Fraction) -> str:
+    n_either = f"(probe_size + target_size - {n_shared})"
+    return f"{n_shared} * {threshold.denominator} >= {n_either} * {threshold.numerator}"
+
+
 def _least_overlap(size: str, threshold: Fraction) -> Column:
     """The fewest words that a set of this size shares with any set that is similar enough."""
     top, bottom = threshold.numerator, threshold.denominator
@@ -57,15 +63,20 @@ def _least_overlap(size: str, threshold: Fraction) -> Column:
 
 
 def _by_subsets(probes: DataFrame, targets: DataFrame, threshold: Fraction) -> DataFrame:
+    def masks(size: int) -> str:
+        chosen = (mask for mask in range(1, 1 << size) if mask.bit_count() >= size * threshold)
+        return f"array({', '.join(map(str, chosen))})"
+
+    by_size = ", ".join(map(masks, range(1, LONGEST_SHORT_SET + 1)))
+    large_enough = F.expr(f"get(array({by_size}), size(words) - 1)")
+
     def subsets(sets: DataFrame) -> DataFrame:
         return (
             sets.where(F.size("words") <= LONGEST_SHORT_SET)
-            .withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(words)) - 1))"))
-            .withColumn("n_shared", F.bit_count("mask"))
-            .where(F.col("n_shared") >= _least_overlap("size(words)", threshold))
+            .withColumn("mask", F.explode(large_enough))
             .selectExpr(
-                "array_join(filter(words, (word, i) -> bit_get(mask, i) = 1), ' ') AS subset",
-                "n_shared",
+                "xxhash64(filter(words, (word, i) -> bit_get(mask, i) = 1)) AS subset",
+                "bit_count(mask) AS n_shared",
                 "size(words) AS size",
                 "id",
             )
@@ -99,12 +110,12 @@ def _by_rare_words(probes: DataFrame, targets: DataFrame, threshold: Fraction) -
         .agg(F.expr("sort_array(collect_list(struct(n_pairs, word))).word AS shareable"))
     )
     n_rarest = F.greatest(F.size("shareable") - _least_overlap("size", threshold) + 1, F.lit(0))
-    rare_word = F.explode(F.slice("shareable", 1, n_rarest)).alias("word")
+    rare_word = F.posexplode(F.slice("shareable", 1, n_rarest))
 
     seekers = (
         ordered.where("is_probe")
         .select("id", "size", "shareable", rare_word)
-        .toDF("probe", "probe_size", "probe_words", "word")
+        .toDF("probe", "probe_size", "probe_words", "probe_at", "word")
     )
     offers = (
         ordered.where("NOT is_probe")
@@ -112,14 +123,18 @@ def _by_rare_words(probes: DataFrame, targets: DataFrame, threshold: Fraction) -
         .agg(F.expr("min(struct(size, id)) AS smallest"))
         .select("smallest.*", "shareable")
         .select("id", "size", "shareable", rare_word)
-        .toDF("match_id", "target_size", "target_words", "word")
+        .toDF("match_id", "target_size", "target_words", "target_at", "word")
     )
-    long_probe = F.col("probe_size") > LONGEST_SHORT_SET
-    long_target = F.col("target_size") > LONGEST_SHORT_SET
-    candidates = join(seekers.where(long_probe), offers, "word").union(
-        join(seekers.where(~long_probe), offers.where(long_target), "word")
+    # A short probe needs only the long targets, as it meets the short ones through subsets.
+    kinds = f"if(probe_size > {LONGEST_SHORT_SET}, array(true, false), array(true))"
+    candidates = join_pairs(
+        seekers.withColumn("long_target", F.explode(F.expr(kinds))),
+        offers.withColumn("long_target", F.col("target_size") > LONGEST_SHORT_SET),
+        ["word", "long_target"],
     )
-    return candidates.selectExpr(
+    # At the rarest word that two sets share, all the others still lie ahead in both.
+    n_ahead = "least(size(probe_words) - probe_at, size(target_words) - target_at)"
+    return candidates.where(_is_enough(n_ahead, threshold)).selectExpr(
         "probe",
         "probe_size",
         "size(array_intersect(probe_words, target_words)) AS n_shared",

@@ -16,6 +16,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from termloom.sources.filesystem import FileSystem
 
@@ -66,7 +67,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._path: str | None = None
+        self.path: str | None = None
 
     def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write the rows, which may derive from the previous table, and read them back."""
@@ -74,7 +75,7 @@ class Scratch:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer.parquet(path, partitionBy=list(partition_by) or None)
         self.clear()
-        self._path = path
+        self.path = path
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def store_counted(
@@ -88,9 +89,36 @@ class Scratch:
 
     def clear(self) -> None:
         """Remove the table that this object wrote last."""
-        if self._path:
-            FileSystem(self._spark, self._path).remove(self._path)
-            self._path = None
+        if self.path:
+            FileSystem(self._spark, self.path).remove(self.path)
+            self.path = None
+
+
+class Pile:
+    """A table to which a loop adds parts. Each is written once, and all are read in one scan."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._parts: list[Scratch] = []
+        self._schema: StructType | None = None
+
+    def add(self, rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+        """Write one more part of the same columns; returns as ``Scratch.store_counted`` does."""
+        scratch = Scratch(self._spark)
+        part, count = scratch.store_counted(rows, condition)
+        self._parts.append(scratch)
+        self._schema = part.schema
+        return part, count
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows of all parts so far."""
+        return self._spark.read.schema(self._schema).parquet(*(part.path for part in self._parts))
+
+    def clear(self) -> None:
+        """Remove the parts."""
+        while self._parts:
+            self._parts.pop().clear()
 
 
 def stage(rows: DataFrame) -> DataFrame:
