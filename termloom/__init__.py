@@ -4,6 +4,7 @@ from termloom.plans.edition import Edition, read_edition, resolve_release
 from termloom.plans.flatten import FlatRelease, denormalize
 from termloom.plans.publish import load_release, process_release, publish_release, read_published
 from termloom.plans.validation import InvalidReleaseError
+from termloom.profile import Profile
 from termloom.release import Release
 from termloom.sources.folder import read_release
 from termloom.sources.store import TableStore
@@ -13,6 +14,7 @@ __all__ = [
     "Edition",
     "FlatRelease",
     "InvalidReleaseError",
+    "Profile",
     "Release",
     "TableStore",
     "denormalize",

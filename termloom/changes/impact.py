@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.changes.upsert import changes_to, updated_release
+from termloom.changes.affected import TERM_FAMILIES, AffectedTerms, as_versions, scanning
+from termloom.changes.upsert import changes_to, latest_changes, updated_release
 from termloom.extracts.selection import listed_ids
-from termloom.functions.tables import is_english
+from termloom.functions.tables import from_tables, is_english
 from termloom.hierarchy.ancestry import downward, upward
-from termloom.model import DESCRIPTIONS, NORWEGIAN
+from termloom.model import DESCRIPTIONS, NORWEGIAN, RELATIONSHIPS
 from termloom.operators.joins import join, semi_join, stack_tables
 from termloom.operators.propagation import propagate, shortest_distances
 from termloom.operators.staging import stage
@@ -27,8 +28,15 @@ def before_and_after(snapshot: Release, changes: DataFrame) -> tuple[Edition, Ed
     return Edition(snapshot), Edition(updated_release(snapshot, changes))
 
 
-def terms_diff(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows that two terms tables hold a different number of times, with both numbers."""
+def terms_diff(snapshot: Release, changes: DataFrame) -> DataFrame:
+    """The term rows whose number the changes alter, with their numbers before and after.
+
+    The feed is read once, and only the terms that it can affect are built and compared.
+    """
+    latest = stage(as_versions(latest_changes(changes.where(~from_tables(family=RELATIONSHIPS)))))
+    versions = as_versions(snapshot.stacked(families=TERM_FAMILIES)).union(latest)
+    affected = AffectedTerms(scanning(versions), latest)
+    before, after = affected.in_snapshot(), affected.updated()
     sides = [before.withColumn("is_after", F.lit(False)), after.withColumn("is_after", F.lit(True))]
     return (
         stack_tables(sides)

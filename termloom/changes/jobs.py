@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.changes import history, impact, upsert
 from termloom.plans.edition import Edition
-from termloom.plans.flatten import terms
 from termloom.sources.store import TableStore
 from termloom.sources.tables import read_changes, read_requests, read_snapshot
 
+DEFAULT_MOMENT = datetime(2025, 10, 1, tzinfo=timezone.utc)
+
 
 def _editions(spark: SparkSession, data_dir: str) -> tuple[Edition, Edition]:
     return impact.before_and_after(read_snapshot(spark, data_dir), read_changes(spark, data_dir))
@@ -30,6 +33,18 @@ def apply_changes(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return updated.stacked("delta_id")
 
 
+def release_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    moment: datetime = DEFAULT_MOMENT,
+) -> DataFrame:
+    """Store the five tables as they stood at a moment, to reproduce an earlier publication."""
+    snapshot, changes = read_snapshot(spark, data_dir), read_changes(spark, data_dir)
+    rebuilt = upsert.rebuild_as_of(TableStore(spark, output_dir), snapshot, changes, moment)
+    return rebuilt.stacked("delta_id")
+
+
 def component_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -49,8 +64,7 @@ def coverage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flat_terms_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The term rows that the next release adds or removes."""
-    before, after = _editions(spark, data_dir)
-    return impact.terms_diff(terms(before), terms(after))
+    return impact.terms_diff(read_snapshot(spark, data_dir), read_changes(spark, data_dir))
 
 
 def is_a_closure_diff(spark: SparkSession, data_dir: str) -> DataFrame:

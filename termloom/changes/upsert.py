@@ -8,6 +8,7 @@ arrive, and how often, never matters.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,21 +67,44 @@ def updated_release(release: Release, changes: DataFrame) -> Release:
     return Release(updated)
 
 
-def _start_from(store: TableStore, release: Release) -> Release:
-    """What the store holds, after filling it with ``release`` if it is still empty."""
-    if not store.versions():
-        store.publish(release.by_name())
+def rebuild_as_of(
+    store: TableStore, snapshot: Release, changes: DataFrame, moment: datetime
+) -> Release:
+    """Publish the release with the changes made up to ``moment``, however late they arrived.
+
+    A moment without a zone is in UTC. The inputs are only read, so any other can still be rebuilt.
+    """
+    moment = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+    made = changes.where(F.col("changed_at") <= moment)
+    store.publish(updated_release(snapshot, made).by_name(), moment=moment.isoformat())
     return stored_release(store)
 
 
+def _fingerprint(release: Release) -> str:
+    """The number of rows and the sum of their hashes, which no order or file layout changes."""
+    row_hash = "CAST(xxhash64(to_json(struct(*))) AS decimal(38, 0)) AS row_hash"
+    hashes = stack_tables(rows.selectExpr(row_hash) for rows in release.by_name().values())
+    return hashes.selectExpr("concat_ws(':', count(*), sum(row_hash))").first()[0]
+
+
+def _start_from(store: TableStore, release: Release) -> tuple[Release, str]:
+    """What the store has made of ``release`` so far, and the fingerprint that identifies it."""
+    origin = _fingerprint(release)
+    if not store.versions() or store.notes(store.latest()).get("origin") != origin:
+        store.publish(release.by_name(), origin=origin)
+    return stored_release(store), origin
+
+
 def apply_changes(store: TableStore, snapshot: Release, changes: DataFrame) -> Release:
     """Upsert a batch of changes into the stored release, which starts as ``snapshot``.
 
     Changes without an id are set aside in the table ``changes_without_id``. Repeating or resuming
-    a run gives the same tables.
+    a run gives the same tables. Given another snapshot than before, the store starts anew from it.
     """
-    tables = updated_release(_start_from(store, snapshot), changes).by_name()
-    store.publish({**tables, CHANGES_WITHOUT_ID: changes.where("id IS NULL").distinct()})
+    stored, origin = _start_from(store, snapshot)
+    tables = updated_release(stored, changes).by_name()
+    tables[CHANGES_WITHOUT_ID] = changes.where("id IS NULL").distinct()
+    store.publish(tables, origin=origin)
     return stored_release(store)
 
 
@@ -88,9 +112,10 @@ def merge_extension(store: TableStore, release: Release) -> Release:
     """Upsert a release's extension into the stored tables, which start as its base.
 
     Inactive rows stay. An extension row replaces the base rows it overrides and the rows of its own
-    table that an earlier merge stored under its id, so merging twice changes nothing.
+    table that an earlier merge stored under its id, so merging twice changes nothing. Given another
+    base than before, the store starts anew from it.
     """
-    stored = _start_from(store, release.map(lambda rows: rows.where(is_base())))
+    stored, origin = _start_from(store, release.map(lambda rows: rows.where(is_base())))
     # Arrays are equal where both hold null, so rows without an id are not doubled either.
     key = F.array(*ROW_KEY)
 
@@ -100,5 +125,5 @@ def merge_extension(store: TableStore, release: Release) -> Release:
         remaining = anti_join(earlier, incoming.select(key), "key").drop("key")
         return drop_overridden(stack_tables([stored[family].where(is_base()), remaining, incoming]))
 
-    store.publish(Release(merged).by_name())
+    store.publish(Release(merged).by_name(), origin=origin)
     return stored_release(store)

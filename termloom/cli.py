@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 
 from termloom.catalog import all_jobs
 from termloom.lexicon.search import search
-from termloom.plans.publish import process_release
+from termloom.plans.publish import process_release, read_and_validate
+from termloom.profile import USUAL_PROFILE, Profile
 from termloom.session import build_session
-from termloom.sources.delivery import MAX_FILES
-from termloom.sources.folder import check_folder, read_release
+from termloom.sources.folder import check_folder
 from termloom.sources.store import TableStore
 from termloom.sources.tables import write_snapshot
 from termloom.streaming.runner import CATCH_UP, Pace
@@ -32,17 +35,24 @@ def _flatten(args: argparse.Namespace) -> None:
         limit=args.limit,
         validate=args.validate,
         strict=args.strict,
+        profile=_profile(args),
     )
 
 
 def _check(args: argparse.Namespace) -> None:
     """Show which file feeds which table, and which lines would not parse cleanly."""
-    check_folder(build_session(), args.input_dir).orderBy("file_id").show(MAX_FILES, truncate=False)
+    report = check_folder(build_session(), args.input_dir, _profile(args)).orderBy("file_id")
+    print(*report.columns, sep="\t")
+    for row in report.toLocalIterator():
+        print(*row, sep="\t")
 
 
 def _load(args: argparse.Namespace) -> None:
-    """Store a folder with both packages as the snapshot of a new data folder."""
-    write_snapshot(read_release(build_session(), args.input_dir), args.data_dir)
+    """Store a folder with both packages, and its invalid rows, as a new data folder."""
+    release, reports = read_and_validate(
+        build_session(), args.input_dir, validate=args.validate, strict=args.strict
+    )
+    write_snapshot(release, args.data_dir, reports)
 
 
 def _jobs(_args: argparse.Namespace) -> None:
@@ -62,6 +72,7 @@ def _run(args: argparse.Namespace) -> None:
     given = {
         "id_filter": args.id_filter,
         "limit": args.limit,
+        "moment": args.moment,
         "sufficient_status": args.sufficient_status,
         "pace": None if pace == CATCH_UP else pace,
     }
@@ -77,7 +88,7 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _show(args: argparse.Namespace) -> None:
-    """Show the first rows of a table in its latest published version."""
+    """Show the first rows of a published table as it stands."""
     TableStore(build_session(), args.output_dir).read(args.table).show(truncate=60)
 
 
@@ -87,6 +98,12 @@ def _search(args: argparse.Namespace) -> None:
     search(index, args.text, args.dialect).show(truncate=False)
 
 
+def _profile(args: argparse.Namespace) -> Profile:
+    if not args.profile:
+        return USUAL_PROFILE
+    return Profile(**json.loads(Path(args.profile).read_text(encoding="utf-8")))
+
+
 def _id_list(text: str) -> list[str]:
     return text.split(",") if text else []
 
@@ -104,8 +121,8 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     flatten = add(_flatten, "input_dir", "output_dir")
-    add(_check, "input_dir")
-    add(_load, "input_dir", "data_dir")
+    check = add(_check, "input_dir")
+    load = add(_load, "input_dir", "data_dir")
     add(_jobs)
     run = add(_run, "job", "data_dir", "output_dir")
     add(_show, "output_dir", "table")
@@ -116,10 +133,13 @@ def _parser() -> argparse.ArgumentParser:
         selecting.add_argument(
             "--limit", type=int, help="keep the first N concepts; 0 keeps all, -N drops the last N"
         )
-    flatten.add_argument(
-        "--validate", action=argparse.BooleanOptionalAction, default=True, help="check every row"
-    )
-    flatten.add_argument("--strict", action="store_true", help="stop if any row is invalid")
+    for loading in (flatten, load):
+        switch = argparse.BooleanOptionalAction
+        loading.add_argument("--validate", action=switch, default=True, help="check every row")
+        loading.add_argument("--strict", action="store_true", help="stop if any row is invalid")
+    for reading in (flatten, check):
+        reading.add_argument("--profile", help="a JSON file of path_pattern, file_patterns, labels")
+    run.add_argument("--moment", type=datetime.fromisoformat, help="a time, in UTC unless it says")
     run.add_argument("--sufficient-status", help="the status code of sufficiently defined concepts")
     run.add_argument(
         "--files-per-batch", type=int, default=CATCH_UP.files_per_batch, help="for a stream"

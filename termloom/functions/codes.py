@@ -2,20 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.literals import mapped, one_of
 from termloom.functions.tables import from_tables
 from termloom.model import FAMILIES, Family
+from termloom.profile import USUAL_PROFILE, Profile
 
 
-def decode_codes(rows: DataFrame, family: Family) -> DataFrame:
+def decode_codes(rows: DataFrame, family: Family, profile: Profile = USUAL_PROFILE) -> DataFrame:
     """Replace the known codes in a family's rows by their labels; other values stay."""
-    labels = {column: mapped(column, codes, keep=True) for column, codes in family.labels.items()}
+    labels = {c: mapped(c, codes, keep=True) for c, codes in profile.labels_of(family).items()}
     return rows.withColumns(labels) if labels else rows
 
 
+def keep_types(
+    rows: DataFrame, family: Family, types: Sequence[str], profile: Profile = USUAL_PROFILE
+) -> DataFrame:
+    """The rows whose ``type_id`` is, or decodes to, one of the types.
+
+    Applied before decoding, this test reaches the scan.
+    """
+    codes = [code for code, label in profile.labels_of(family)["type_id"].items() if label in types]
+    return rows.where(one_of("type_id", [*codes, *types]))
+
+
 def decode_mixed_codes(rows: DataFrame) -> DataFrame:
     """Decode a table that mixes families, each row by the codes of its own family."""
     labels: dict[str, Column] = {}

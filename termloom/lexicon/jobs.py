@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.lexicon import names, records, search, statistics, translation, wordings
+from termloom.lexicon import names, records, search, search_log, statistics, translation, wordings
 from termloom.plans.edition import read_edition
 from termloom.plans.flatten import definitions, terms
 from termloom.sources.store import TableStore
+from termloom.sources.tables import read_searches
 
 
 def preferred_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +56,24 @@ def term_word_index(spark: SparkSession, data_dir: str, output_dir: str | None =
     return search.WORD_INDEX.publish(TableStore(spark, output_dir), index)
 
 
+def search_terms(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+    """The best concepts in the word index for each search of the log."""
+    index = search.word_index(terms(read_edition(spark, data_dir)))
+    return search_log.answer_searches(read_searches(spark, data_dir), index, limit)
+
+
+def search_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dialect, how often the search finds nothing and how high it ranks what users chose."""
+    return search_log.search_quality(read_searches(spark, data_dir), search_terms(spark, data_dir))
+
+
+def missing_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wordings by which users find a concept although its names lack them."""
+    edition = read_edition(spark, data_dir)
+    index = search.word_index(terms(edition))
+    return search_log.missing_synonyms(read_searches(spark, data_dir), index, edition.eligible)
+
+
 def concept_term_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,4 +1 @@
-SELECT lc, word, concept_id, n_terms, count(*) OVER (PARTITION BY lc, word) AS n_concepts,
-       n_terms * ln(1 + count(DISTINCT concept_id) OVER (PARTITION BY lc) / n_concepts) AS weight
-FROM (SELECT lc, word, concept_id, count(DISTINCT term_id) AS n_terms
-      FROM (SELECT *, unnest(words) AS word FROM worded_terms) GROUP BY ALL)
+SELECT * FROM word_postings

@@ -190,6 +190,7 @@ _COLUMN_TYPES = {
     "concept_limit": "bigint",
     "file_id": "bigint",
     "line_id": "bigint",
+    "search_id": "bigint",
 }
 
 

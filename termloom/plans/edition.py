@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.functions.codes import decode_codes, keep_types
 from termloom.functions.tables import from_tables
 from termloom.model import (
     CONCEPTS,
@@ -105,7 +107,8 @@ class Edition:
 
         Their ends need not be live concepts, and they may form cycles.
         """
-        is_a = self.statements.where(F.col("type_id") == IS_A)
+        is_a = not_null(self._active(RELATIONSHIPS, [IS_A]), "source_id", "destination_id")
+        is_a = resolve.drop_overridden(is_a, self.release[RELATIONSHIPS])
         return is_a.selectExpr("source_id AS child_id", "destination_id AS parent_id").distinct()
 
     @cached_property
@@ -113,14 +116,19 @@ class Edition:
         """The statements of any other type."""
         return self.statements.where(F.col("type_id") != IS_A)
 
-    def active_in(self, family: Family, language: str) -> DataFrame:
-        """The active text or members of one language, overridden or not."""
-        rows = self.decoded[family].where(from_tables(family=family, language=language))
-        return resolve.keep_active(rows)
+    def _active(self, family: Family, types: Sequence[str]) -> DataFrame:
+        if not types:
+            return resolve.keep_active(self.decoded[family])
+        rows = keep_types(self.release[family], family, types, self.release.profile)
+        return resolve.keep_active(decode_codes(rows, family, self.release.profile))
 
-    def live_in(self, family: Family, language: str) -> DataFrame:
-        """The live text or members of one language."""
-        return self._not_overridden(self.active_in(family, language), family, language)
+    def active_in(self, family: Family, language: str, types: Sequence[str] = ()) -> DataFrame:
+        """The active members or text of one language, overridden or not; of ``types`` if given."""
+        return self._active(family, types).where(from_tables(family=family, language=language))
+
+    def live_in(self, family: Family, language: str, types: Sequence[str] = ()) -> DataFrame:
+        """The rows of ``active_in`` that are not overridden."""
+        return self._not_overridden(self.active_in(family, language, types), family, language)
 
     def _not_overridden(self, rows: DataFrame, family: Family, language: str) -> DataFrame:
         # Norwegian rows exist only in the extension, so they can skip the join.
@@ -130,15 +138,19 @@ class Edition:
 
     def english_names(self, text_type: str) -> DataFrame:
         """``concept_id`` and ``term`` of the live English descriptions of one type."""
-        names = self.live_in(DESCRIPTIONS, ENGLISH).where(F.col("type_id") == text_type)
+        names = self.live_in(DESCRIPTIONS, ENGLISH, [text_type])
         return not_null(names, "concept_id", "term").select("concept_id", "term")
 
-    def kept_text(self, family: Family, language: str) -> DataFrame:
-        """The live descriptions or definitions of one language that the edition keeps."""
-        text = self.active_in(family, language)
+    def selected_text(self, family: Family, language: str, types: Sequence[str] = ()) -> DataFrame:
+        """The text of ``active_in`` that belongs in the edition, unless it is overridden."""
+        text = self.active_in(family, language, types)
         if self._restricted or (family, language) != (DESCRIPTIONS, NORWEGIAN):
-            text = resolve.restrict_to_concepts(text, self.ids)
-        return self._not_overridden(text, family, language)
+            return resolve.restrict_to_concepts(text, self.ids)
+        return text
+
+    def kept_text(self, family: Family, language: str, types: Sequence[str] = ()) -> DataFrame:
+        """The live descriptions or definitions of one language that the edition keeps."""
+        return self._not_overridden(self.selected_text(family, language, types), family, language)
 
     def members_of(self, text: DataFrame) -> DataFrame:
         """The live members that refer to one of the texts within their own package and language."""
@@ -190,7 +202,8 @@ def _extract(release: Release, ids: DataFrame) -> Edition:
     whole = Edition(release, ids, restricted=True)
     parts = dict(zip(TEXT_FAMILIES, stage_all(*(whole.kept[f] for f in TEXT_FAMILIES))))
     parts[MEMBERS] = stage(whole.members_of(stack_tables(parts.values())))
-    return Edition(Release(lambda f: parts.get(f, release[f])), ids, restricted=True)
+    extract = Release(lambda family: parts.get(family, release[family]), release.profile)
+    return Edition(extract, ids, restricted=True)
 
 
 def read_edition(spark: SparkSession, data_dir: str) -> Edition:

@@ -13,8 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.literals import one_of
-from termloom.functions.tables import from_tables, is_base, norwegian_dialect
+from termloom.functions.tables import can_override, from_tables, is_base, norwegian_dialect
 from termloom.model import (
     DEFINITION,
     DEFINITIONS,
@@ -29,7 +28,7 @@ from termloom.model import (
 )
 from termloom.operators.joins import join, left_join_many, not_null, stack_tables
 from termloom.plans.edition import Edition
-from termloom.plans.resolve import drop_overridden, id_states, sort_ids
+from termloom.plans.resolve import drop_overridden, sort_ids
 
 TERM_COLUMNS = (
     "concept_id",
@@ -41,6 +40,7 @@ TERM_COLUMNS = (
     "acceptability_id_gp",
 )
 DEFINITION_COLUMNS = ("concept_id", "definition_id", "term", "lc")
+_PUBLISHED_TYPES = {DESCRIPTIONS: NAME_TYPES, DEFINITIONS: (DEFINITION,)}
 _STACKED_COLUMNS = tuple(
     dict.fromkeys(
         ("output_table", "concept_id", "term_id", "definition_id")
@@ -65,11 +65,6 @@ class FlatRelease(NamedTuple):
         return stack_tables(named).selectExpr(*_STACKED_COLUMNS)
 
 
-def keep_types(text: DataFrame, types: Sequence[str]) -> DataFrame:
-    """The decoded text rows of the given types."""
-    return text.where(one_of("type_id", types))
-
-
 def label_dialect(members: DataFrame) -> DataFrame:
     """Add ``lc``: the dialect of a Norwegian member's file, or an English member's refset."""
     return members.withColumn("lc", F.coalesce(norwegian_dialect(), "refset_id"))
@@ -113,14 +108,12 @@ def shape_output(
 
 
 def as_terms(pairs: DataFrame, *leading_columns: str) -> DataFrame:
-    """The names among pairs of a description and a member, shaped as the terms table."""
-    names = keep_types(pairs, NAME_TYPES)
-    return shape_output(names, (*leading_columns, *TERM_COLUMNS), {"text_id": "term_id"})
+    """Pairs of a name and a member, shaped as the terms table."""
+    return shape_output(pairs, (*leading_columns, *TERM_COLUMNS), {"text_id": "term_id"})
 
 
 def _as_definitions(pairs: DataFrame) -> DataFrame:
-    explaining = keep_types(pairs, [DEFINITION])
-    return shape_output(explaining, DEFINITION_COLUMNS, {"text_id": "definition_id"})
+    return shape_output(pairs, DEFINITION_COLUMNS, {"text_id": "definition_id"})
 
 
 def dialect_members(edition: Edition, language: str) -> DataFrame:
@@ -133,29 +126,38 @@ def _within_packages(edition: Edition, family: Family, members: DataFrame) -> Da
 
     That is the text itself, or else one of the other family that happens to share its id. Asking
     this of the text gives the same rows as pruning the members first, and shuffles the much
-    larger member table once less.
+    larger member table once less. One lookup by id answers that, and whether it is overridden.
     """
     other_family = DEFINITIONS if family is DESCRIPTIONS else DESCRIPTIONS
-    namesakes = id_states(edition.kept_text(other_family, ENGLISH))
-    text = join(
-        edition.kept_text(family, ENGLISH),
-        namesakes.select("id", "in_base", "in_extension"),
-        "id",
-        "left",
+    namesakes = edition.selected_text(other_family, ENGLISH)
+    facts = stack_tables(
+        [
+            edition.release[family].where(can_override()).selectExpr("id", "true AS overrides"),
+            edition.release[other_family].where(can_override()).selectExpr("id", "true AS hides"),
+            namesakes.select("id", is_base().alias("base")),
+        ]
+    )
+    by_id = facts.groupBy("id").agg(
+        F.expr("bool_or(overrides) AS overridden"),
+        F.expr("bool_or(base) AND count(hides) = 0 AS in_base"),
+        F.expr("bool_or(NOT base) AS in_extension"),
     )
-    pairs = attach_text(text, members).withColumn("member_base", is_base())
+    text = edition.selected_text(family, ENGLISH, _PUBLISHED_TYPES[family])
+    text = join(text, by_id, "id", "left")
+    live = text.where(F.isnull("overridden") | ~is_base())
+    pairs = attach_text(live, members).withColumn("member_base", is_base())
     return pairs.where("member_base = text_base OR if(member_base, in_base, in_extension)")
 
 
 def english_name_pairs(edition: Edition) -> DataFrame:
-    """The English members that count, with their descriptions and the package of each."""
+    """The English members that count, with the names they refer to and the package of each."""
     return _within_packages(edition, DESCRIPTIONS, dialect_members(edition, ENGLISH))
 
 
 def norwegian_terms(edition: Edition) -> DataFrame:
     """Each Norwegian name once per Bokmål or Nynorsk member and practitioners' entry."""
     members = annotate_gp(dialect_members(edition, NORWEGIAN))
-    return as_terms(attach_text(edition.kept_text(DESCRIPTIONS, NORWEGIAN), members))
+    return as_terms(attach_text(edition.kept_text(DESCRIPTIONS, NORWEGIAN, NAME_TYPES), members))
 
 
 def english_terms(edition: Edition) -> DataFrame:
@@ -170,7 +172,7 @@ def terms(edition: Edition) -> DataFrame:
 
 def norwegian_definitions(edition: Edition) -> DataFrame:
     """Each Norwegian definition once per member; the practitioners' lists add rows here."""
-    text = edition.kept_text(DEFINITIONS, NORWEGIAN)
+    text = edition.kept_text(DEFINITIONS, NORWEGIAN, [DEFINITION])
     return _as_definitions(attach_text(text, dialect_members(edition, NORWEGIAN)))
 
 

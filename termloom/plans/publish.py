@@ -8,13 +8,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.model import CONCEPTS, DESCRIPTIONS
+from termloom.operators.staging import stage
 from termloom.plans import validation
 from termloom.plans.edition import resolve_release
 from termloom.plans.flatten import FlatRelease, denormalize
 from termloom.plans.resolve import IdFilter, coverage_counts
+from termloom.profile import USUAL_PROFILE, Profile
 from termloom.release import Release
-from termloom.sources.folder import read_release
-from termloom.sources.store import TableStore, Version
+from termloom.sources.delivery import accepted_rows
+from termloom.sources.folder import PLACE, ReleaseFolder, locate, read_release
+from termloom.sources.store import TableStore, Version, stored_release
 
 logger = logging.getLogger(__name__)
 
@@ -34,12 +37,50 @@ def log_invalid_rows(invalid_rows: DataFrame) -> None:
         logger.warning("%s has %d row(s) with an invalid %s", table, count, column)
 
 
-def load_release(spark: SparkSession, input_dir: str, *, validate: bool = True) -> Release:
-    """Read a release folder as five decoded tables; invalid rows are reported and kept."""
-    release = read_release(spark, input_dir)
-    if validate:
-        log_invalid_rows(validation.invalid_rows(release))
-    return validation.decode_release(release)
+def read_and_validate(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    validate: bool = True,
+    strict: bool = False,
+    profile: Profile = USUAL_PROFILE,
+) -> tuple[Release, dict[str, DataFrame]]:
+    """A release folder's five tables, with invalid rows kept, and the reports to store with them.
+
+    The report ``invalid_rows`` names the file and line of each, so that the sender can mend it.
+
+    Raises:
+        InvalidReleaseError: In strict mode, which validates even if ``validate`` is off.
+    """
+    if not (validate or strict):
+        return read_release(spark, input_dir, profile), {}
+    folder = ReleaseFolder(spark, input_dir, profile)
+    files = folder.snapshot_files()
+    parsed = folder.parse(files, with_places=True)
+    placed = validation.invalid_rows(accepted_rows(parsed, *PLACE, profile=profile), *PLACE)
+    invalid_rows = stage(locate(placed, parsed, files))
+    if strict:
+        validation.refuse_any(invalid_rows)
+    log_invalid_rows(invalid_rows)
+    return accepted_rows(parsed, profile=profile), {INVALID_ROWS_REPORT: invalid_rows}
+
+
+def load_release(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    validate: bool = True,
+    strict: bool = False,
+    profile: Profile = USUAL_PROFILE,
+) -> Release:
+    """Store what ``read_and_validate`` gives, decoded, and return the five tables as stored."""
+    release, reports = read_and_validate(
+        spark, input_dir, validate=validate, strict=strict, profile=profile
+    )
+    store = TableStore(spark, output_dir)
+    store.publish({**validation.decode_release(release).by_name(), **reports})
+    return stored_release(store, profile)
 
 
 def write_release(
@@ -51,7 +92,7 @@ def write_release(
 
 def read_published(store: TableStore) -> FlatRelease:
     """The four tables of the release that was published last."""
-    latest = [store.latest()]
+    latest = store.latest()
     return FlatRelease(*(store.read(name, latest) for name in FlatRelease._fields))
 
 
@@ -106,10 +147,11 @@ def process_release(
     limit: int | None = None,
     validate: bool = True,
     strict: bool = False,
+    profile: Profile = USUAL_PROFILE,
 ) -> FlatRelease:
-    """Run ``publish_release`` on a folder that holds both unpacked packages."""
+    """Run ``publish_release`` on a folder with both unpacked packages, as ``profile`` reads it."""
     return publish_release(
-        read_release(spark, input_dir),
+        read_release(spark, input_dir, profile),
         TableStore(spark, output_dir),
         id_filter=id_filter,
         limit=limit,

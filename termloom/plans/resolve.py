@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from termloom.functions.literals import one_of
 from termloom.functions.tables import can_override, from_tables, is_base, is_english
 from termloom.model import DESCRIPTIONS, NORWEGIAN
-from termloom.operators.joins import anti_join, mark, semi_join
+from termloom.operators.joins import anti_join, not_null, semi_join
 from termloom.operators.ranking import number_rows
 
 IdFilter = DataFrame | Collection[str]
@@ -156,8 +156,13 @@ def prune_members(members: DataFrame, text: DataFrame) -> DataFrame:
 def edges_touching(relationships: DataFrame, ids: DataFrame) -> DataFrame:
     """The relationships with at least one end among the concepts, each once.
 
-    The ends are looked up one after the other, as a join on either would be a nested loop.
+    A join on either end would be a nested loop. So the source is looked up first, and only the
+    rows that fail are shuffled again, by the destination with its far hotter keys.
     """
-    marked = mark(relationships, ids, "source_id", "_from", unique=True)
-    marked = mark(marked, ids, "destination_id", "_to", unique=True)
-    return marked.where("_from OR _to").selectExpr(*relationships.columns)
+    first_end = F.coalesce("source_id", "destination_id")
+    rows = not_null(relationships.withColumn("_end", first_end), "_end")
+    others = anti_join(rows, ids, "_end", unique=True)
+    touching = semi_join(rows, ids, "_end", unique=True).unionByName(
+        semi_join(others, ids, "destination_id", unique=True)
+    )
+    return touching.selectExpr(*relationships.columns)

@@ -20,7 +20,7 @@ from termloom.model import (
     TEXT_FAMILIES,
 )
 from termloom.operators.joins import stack_tables
-from termloom.plans import flatten, resolve
+from termloom.plans import flatten, resolve, validation
 from termloom.plans.edition import read_edition, resolve_release
 from termloom.plans.jobs import TRIAL_SIZE
 from termloom.plans.publish import read_published, write_release
@@ -38,6 +38,20 @@ def decoded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_edition(spark, data_dir).decoded.stacked()
 
 
+def strict_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether strict validation accepts the snapshot, and if not, the rows it refuses it for."""
+    snapshot = read_snapshot(spark, data_dir)
+    try:
+        validation.require_valid(snapshot)
+    except validation.InvalidReleaseError as refusal:
+        reasons = refusal.invalid_rows.groupBy("source_table", "failed_column").count()
+        return reasons.selectExpr(
+            "false AS accepted", "source_table", "failed_column", "count AS n_rows"
+        )
+    schema = "accepted boolean, source_table string, failed_column string, n_rows bigint"
+    return spark.createDataFrame([(True, None, None, 0)], schema)
+
+
 def merged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decoded rows that the extension does not override, active or not."""
     return read_edition(spark, data_dir).decoded.map(resolve.drop_overridden).stacked()
@@ -97,10 +111,11 @@ def kept_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publishable_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept text whose type belongs in its table: names, and definitions."""
-    kept = read_edition(spark, data_dir).kept
+    edition = read_edition(spark, data_dir)
     return stack_tables(
-        flatten.keep_types(kept.stacked(families=[family]), types)
+        edition.kept_text(family, language, types).select("source_table", *family.columns)
         for family, types in ((DESCRIPTIONS, NAME_TYPES), (DEFINITIONS, [DEFINITION]))
+        for language in (NORWEGIAN, ENGLISH)
     )
 
 

@@ -15,12 +15,16 @@ from termloom.release import Release
 
 
 class InvalidReleaseError(ValueError):
-    """Strict validation met a row with a value that is not allowed."""
+    """Strict validation met a value that is not allowed. ``invalid_rows`` has all such rows."""
+
+    def __init__(self, message: str, invalid_rows: DataFrame) -> None:
+        super().__init__(message)
+        self.invalid_rows = invalid_rows
 
 
 def decode_release(release: Release) -> Release:
     """The release with its known codes replaced by labels."""
-    return Release(lambda family: decode_codes(release[family], family))
+    return Release(lambda f: decode_codes(release[f], f, release.profile), release.profile)
 
 
 def checked_rows(release: Release) -> Release:
@@ -29,26 +33,33 @@ def checked_rows(release: Release) -> Release:
     return Release(lambda f: decoded[f].withColumn("failed_column", failed_column(f)))
 
 
-def invalid_rows(release: Release) -> DataFrame:
+def invalid_rows(release: Release, *extra_columns: str) -> DataFrame:
     """Each invalid row once, decoded, with the first column it fails on."""
     with_rules = [family for family in FAMILIES if family.allowed]
-    rows = checked_rows(release).stacked("failed_column", families=with_rules)
+    rows = checked_rows(release).stacked("failed_column", *extra_columns, families=with_rules)
     return rows.where("failed_column IS NOT NULL")
 
 
-def require_valid(release: Release) -> Release:
-    """Return the release if all its rows are valid. The scan stops at the first that is not.
+def refuse_any(invalid: DataFrame) -> None:
+    """Raise if a table of invalid rows has any. The scan stops at the first.
 
     Raises:
         InvalidReleaseError: Shows one invalid row.
     """
-    row = invalid_rows(release).first()
+    row = invalid.first()
     if row is not None:
         values = {column: value for column, value in row.asDict().items() if value is not None}
-        raise InvalidReleaseError(
-            f"{row.source_table} has the invalid {row.failed_column} "
-            f"{row[row.failed_column]!r} in {values}"
-        )
+        fault = f"the invalid {row.failed_column} {row[row.failed_column]!r}"
+        raise InvalidReleaseError(f"{row.source_table} has {fault} in {values}", invalid)
+
+
+def require_valid(release: Release) -> Release:
+    """Return the release if all its rows are valid.
+
+    Raises:
+        InvalidReleaseError: Shows one invalid row.
+    """
+    refuse_any(invalid_rows(release))
     return release
 
 

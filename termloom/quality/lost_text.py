@@ -19,7 +19,7 @@ from termloom.model import (
 from termloom.operators.joins import anti_join, join, mark, stack_tables
 from termloom.operators.staging import stage
 from termloom.plans.edition import Edition
-from termloom.plans.flatten import dialect_members, keep_types
+from termloom.plans.flatten import dialect_members
 from termloom.plans.resolve import drop_overridden, id_states
 
 
@@ -34,7 +34,7 @@ def gp_only_terms(edition: Edition) -> DataFrame:
     )
     entries = members.where(from_tables(gp=True)).select(*key, "acceptability_id_gp").distinct()
     alone = anti_join(entries, members.where(from_tables(gp=False)).select(*key), key)
-    names = keep_types(edition.live_in(DESCRIPTIONS, NORWEGIAN), NAME_TYPES)
+    names = edition.live_in(DESCRIPTIONS, NORWEGIAN, NAME_TYPES)
     return (
         join(names.selectExpr("id AS term_id", "concept_id", "term"), alone, "term_id")
         .select("concept_id", "term_id", "term", "lc", "acceptability_id_gp")

@@ -17,20 +17,26 @@ from termloom.plans.edition import Edition
 def named_relations(edition: Edition) -> DataFrame:
     """The published relations with a name for each end and for the type.
 
-    The name is the preferred Bokmål term, or else the English full name.
+    The name is the preferred Bokmål term, or else the English full name. One lookup for each end
+    gives both its name and whether it is published.
     """
-    names = stage(
+    concepts = stage(
         preferred_by_dialect(flatten.terms(edition), [BOKMAL])
         .join(edition.full_names, "concept_id", "full")
-        .select("concept_id", F.coalesce(term_column(BOKMAL), "full_name").alias("name"))
+        .join(edition.ids.withColumn("published", F.lit(True)), "concept_id", "full")
+        .withColumn("name", F.coalesce(term_column(BOKMAL), "full_name"))
+        .select("concept_id", "name", "published")
     )
     # Few concepts serve as types. Staging theirs apart spares a shuffle on that very skewed key.
     types = edition.release[RELATIONSHIPS].select("type_id")
-    type_names = stage(semi_join(names, types, "concept_id"))
+    type_names = stage(semi_join(concepts.drop("published"), types, "concept_id"))
 
-    relations = flatten.relations(edition)
-    for role, known in (("source", names), ("destination", names), ("type", type_names)):
-        relations = join(relations, known.toDF(f"{role}_id", f"{role}_name"), f"{role}_id", "left")
+    relations = edition.live[RELATIONSHIPS]
+    for end in ("source", "destination"):
+        known = concepts.toDF(f"{end}_id", f"{end}_name", f"{end}_published")
+        relations = join(relations, known, f"{end}_id", "left")
+    relations = relations.where("source_published OR destination_published")
+    relations = join(relations, type_names.toDF("type_id", "type_name"), "type_id", "left")
     return relations.select(
         "id",
         "source_id",

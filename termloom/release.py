@@ -10,34 +10,40 @@ from pyspark.sql import DataFrame
 from termloom.functions.tables import from_tables
 from termloom.model import FAMILIES, ROW_COLUMNS, Family
 from termloom.operators.joins import stack_tables
+from termloom.profile import USUAL_PROFILE, Profile
 
 
 class Release:
     """One DataFrame per family, as in ``release[DESCRIPTIONS]``.
 
     A table is looked up or planned when it is first asked for, so a job touches only the tables
-    it needs.
+    it needs. ``profile`` says what the codes in the tables mean.
     """
 
-    def __init__(self, table: Callable[[Family], DataFrame]) -> None:
+    def __init__(
+        self, table: Callable[[Family], DataFrame], profile: Profile = USUAL_PROFILE
+    ) -> None:
         self._table = cache(table)
+        self.profile = profile
 
     @classmethod
-    def unstack(cls, rows: DataFrame, *extra_columns: str) -> Release:
+    def unstack(
+        cls, rows: DataFrame, *extra_columns: str, profile: Profile = USUAL_PROFILE
+    ) -> Release:
         """Split a table that mixes families, giving each family only its own columns."""
 
         def table(family: Family) -> DataFrame:
             own = [column for column in family.stored_columns if column in rows.columns]
             return rows.where(from_tables(family=family)).selectExpr(*own, *extra_columns)
 
-        return cls(table)
+        return cls(table, profile)
 
     def __getitem__(self, family: Family) -> DataFrame:
         return self._table(family)
 
     def map(self, step: Callable[[DataFrame], DataFrame]) -> Release:
         """The release with ``step`` applied to each of its tables."""
-        return Release(lambda family: step(self[family]))
+        return Release(lambda family: step(self[family]), self.profile)
 
     def by_name(self) -> dict[str, DataFrame]:
         """The five tables under the names they are stored by."""

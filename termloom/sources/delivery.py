@@ -1,5 +1,7 @@
 """The files of a delivery: which one feeds which source table, and how their lines are parsed.
 
+A *file list* is a table of ``file_id``, ``file_path`` and ``header_line``, of any length.
+
 Lines are split by hand and not by the CSV reader, which would interpret quotes, skip lines that
 hold only tabs, and end a line at a carriage return inside a term.
 """
@@ -8,207 +10,153 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.literals import mapped
 from termloom.model import FAMILIES, SOURCE_TABLES, SourceTable, column_type
+from termloom.operators.joins import join
+from termloom.profile import USUAL_PROFILE, Profile
 from termloom.release import Release
 
 logger = logging.getLogger(__name__)
 
-_SNAPSHOT_PATH = re.compile(r"[^/]*/Snapshot/[^/]*/.*\.txt", re.DOTALL)
 _INTEGER = r"\A[+-]?[0-9]+\z"
-_LAYOUT = pa.schema(
-    {
-        "file_id": pa.int64(),
-        "file_path": pa.string(),
-        "source_table": pa.string(),
-        "width": pa.int32(),
-        "active_at": pa.int32(),
-        "n_headers": pa.int32(),
-    }
-)
-
-# A delivery has a few dozen files; a longer list than this is not held in memory.
-MAX_FILES = 10_000
-
-
-@dataclass(frozen=True)
-class DeliveredFile:
-    """A file of a delivery, with its path relative to the delivery's folder."""
-
-    file_id: int
-    path: str
-    header_line: str
+_IS_BLANK = r"line_text IN ('', '\r')"
+# The name under which a header lists each column: ``concept_id`` is headed ``conceptId``.
+_HEADINGS = {
+    column: re.sub("_(.)", lambda match: match[1].upper(), column)
+    for family in FAMILIES
+    for column in (*family.columns, *family.optional_columns)
+}
 
-    @property
-    def header(self) -> list[str]:
-        """The column names as the file spells them."""
-        return self.header_line.removesuffix("\r").split("\t")
 
-    @property
-    def tables(self) -> list[SourceTable]:
-        """The source tables that the file matches: none for a stray file, normally one."""
-        if not _SNAPSHOT_PATH.fullmatch(self.path):
-            return []
-        return [table for table in SOURCE_TABLES if table.pattern in self.path]
+def _fields(line: str) -> Column:
+    trimmed = F.expr(rf"if(endswith({line}, '\r'), left({line}, len({line}) - 1), {line})")
+    return F.split(trimmed, "\t")
 
-    def position(self, column: str) -> int | None:
-        """The index of the field that holds a column; ``concept_id`` is headed ``conceptId``."""
-        name = re.sub("_(.)", lambda match: match[1].upper(), column)
-        return self.header.index(name) if name in self.header else None
 
+def _field(position: Column) -> Column:
+    return F.nullif(F.get("fields", position), F.lit(""))
 
-@dataclass(frozen=True)
-class Feed:
-    """A file that is read as a source table. Its header must name all the table's columns."""
-
-    file: DeliveredFile
-    table: SourceTable
 
-    def __post_init__(self) -> None:
-        missing = [c for c in self.table.family.columns if self.file.position(c) is None]
-        if missing:
-            raise ValueError(f"the header of {self.file.path} lacks {', '.join(missing)}")
+def _position(heading: Column) -> Column:
+    return F.array_position(_fields("header_line"), heading).cast("int") - 1
 
 
-def listed_files(file_list: DataFrame) -> list[DeliveredFile]:
-    """The files named by a table of ``file_id``, ``file_path`` and ``header_line``."""
-    rows = file_list.select("file_id", "file_path", "header_line").take(MAX_FILES + 1)
-    if len(rows) > MAX_FILES:
-        raise ValueError(f"the file list has over {MAX_FILES} entries and is not one delivery")
-    return [DeliveredFile(*row) for row in rows]
+def _as_integer(text: Column) -> Column:
+    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
-def unmatched_tables(files: Sequence[DeliveredFile]) -> dict[SourceTable, list[str]]:
-    """The source tables that have no file or several, each with the paths that match it."""
-    paths = {table: [f.path for f in files if table in f.tables] for table in SOURCE_TABLES}
-    return {table: matches for table, matches in paths.items() if len(matches) != 1}
+def _matched_tables(profile: Profile) -> Column:
+    """The source tables that ``file_path`` matches: none for a stray file, normally one."""
+    path = F.col("file_path")
+    names = (F.when(path.contains(profile.pattern_of(t)), t.name) for t in SOURCE_TABLES)
+    is_candidate = path.rlike(rf"(?s)\A(?:{profile.path_pattern})\z")
+    return F.when(is_candidate, F.array_compact(F.array(*names)))
 
 
-def log_unmatched_tables(files: Sequence[DeliveredFile]) -> None:
-    """Log a warning for each source table that would stop a load."""
-    for table, paths in unmatched_tables(files).items():
-        found = f"several files: {', '.join(paths)}" if paths else f"no file like {table.pattern}"
-        logger.warning("%s has %s", table.name, found)
+def log_unmatched_tables(file_list: DataFrame, profile: Profile = USUAL_PROFILE) -> None:
+    """Log a warning for each source table that has no file or several, and so would stop a load."""
+    matches = file_list.select(F.explode(_matched_tables(profile)).alias("name"), "file_path")
+    summary = matches.groupBy("name").agg(F.count("*"), F.min("file_path"), F.max("file_path"))
+    found = {name: rest for name, *rest in summary.collect()}
+    for table in SOURCE_TABLES:
+        if table.name not in found:
+            logger.warning("%s has no file like %s", table.name, profile.pattern_of(table))
+        elif found[table.name][0] > 1:
+            logger.warning("%s has %d files, among them %s and %s", table.name, *found[table.name])
 
 
-def require_complete(files: Sequence[DeliveredFile]) -> None:
-    """Raise unless every source table has exactly one file.
+def field_positions(path: str, header_line: str, table: SourceTable) -> list[int]:
+    """The ``positions`` that ``parse_lines`` needs for one file; -1 where it lacks a column.
 
     Raises:
-        FileNotFoundError: A table has no file.
-        ValueError: A table has several.
+        ValueError: The header lacks a column that the table must have.
     """
-    unmatched = unmatched_tables(files)
-    missing = [f"{table.name} ({table.pattern})" for table, paths in unmatched.items() if not paths]
-    if missing:
-        raise FileNotFoundError(f"no snapshot file for {', '.join(missing)}")
-    if unmatched:
-        clashes = (f"{table.name}: {', '.join(paths)}" for table, paths in unmatched.items())
-        raise ValueError(f"several snapshot files for {'; '.join(clashes)}")
-
-
-def feeds_of(files: Iterable[DeliveredFile]) -> list[Feed]:
-    """Every pairing of a file with a source table that it matches."""
-    return [Feed(file, table) for file in files for table in file.tables]
+    header = header_line.removesuffix("\r").split("\t")
+    if missing := [column for column in table.family.columns if _HEADINGS[column] not in header]:
+        raise ValueError(f"the header of {path} lacks {', '.join(missing)}")
+    return [header.index(name) if name in header else -1 for name in _HEADINGS.values()]
 
 
-def _split_lines(lines: DataFrame) -> DataFrame:
-    text = F.expr(r"if(endswith(line_text, '\r'), left(line_text, len(line_text) - 1), line_text)")
-    return lines.where(r"line_text NOT IN ('', '\r')").withColumn("fields", F.split(text, "\t"))
+def feeds_of(file_list: DataFrame, profile: Profile = USUAL_PROFILE) -> DataFrame:
+    """``file_id``, ``source_table`` and ``positions`` of each file and table that it matches.
 
-
-def _field(position: Column) -> Column:
-    return F.nullif(F.get("fields", position), F.lit(""))
+    Raises:
+        ValueError: A header lacks a column that its table must have.
+    """
+    feeds = file_list.withColumn("source_table", F.explode(_matched_tables(profile)))
+    required = {t.name: [_HEADINGS[column] for column in t.family.columns] for t in SOURCE_TABLES}
+    missing = F.array_except(mapped("source_table", required), _fields("header_line"))
+    if damaged := feeds.withColumn("missing", missing).where("size(missing) > 0").first():
+        raise ValueError(f"the header of {damaged.file_path} lacks {', '.join(damaged.missing)}")
+    positions = F.transform(F.lit(list(_HEADINGS.values())), _position)
+    return feeds.select("file_id", "source_table", positions.alias("positions"))
 
 
-def parse_lines(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Turn lines (``file_id``, ``line_text``) into typed rows of their source tables.
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Turn lines (``source_table``, ``positions``, ``line_text``) into typed rows, one for one.
 
-    Empty lines and lines of other files give no row. Text is taken literally, an empty or missing
-    field is null, and surplus fields are ignored. If ``active`` is neither empty nor an integer,
-    the row's ``rejected_line`` holds the line; otherwise that column is null.
+    Text is taken literally, an empty or missing field is null, and surplus fields are ignored. An
+    empty line gives a row that ``is_blank``. If ``active`` is neither empty nor an integer, the
+    row's ``rejected_line`` holds the line; otherwise that column is null.
     """
-    feeds_of_file: dict[int, list[int]] = {}
-    for number, feed in enumerate(feeds):
-        feeds_of_file.setdefault(feed.file.file_id, []).append(number)
-    numbers = mapped("file_id", feeds_of_file).cast("array<int>")
-    split = _split_lines(lines.withColumn("feed", F.explode(numbers)))
-
-    def text_of(column: str) -> Column:
-        positions = {
-            number: feed.file.position(column)
-            for number, feed in enumerate(feeds)
-            if column in feed.table.family.stored_columns
-        }
-        return _field(mapped("feed", positions))
-
-    columns = dict.fromkeys(c for f in FAMILIES for c in (*f.columns, *f.optional_columns))
-    names = mapped("feed", {number: feed.table.name for number, feed in enumerate(feeds)})
-    texts = split.withColumns(
-        {"source_table": names.cast("string"), **{column: text_of(column) for column in columns}}
-    )
-    integers = {
-        column: F.when(F.col(column).rlike(_INTEGER), F.col(column).try_cast("bigint"))
-        for column in columns
-        if column_type(column) == "bigint"
-    }
+    split = lines.withColumns({"fields": _fields("line_text"), "is_blank": F.expr(_IS_BLANK)})
+    texts = split.withColumns({c: _field(F.col("positions")[n]) for n, c in enumerate(_HEADINGS)})
+    integers = {c: _as_integer(F.col(c)) for c in _HEADINGS if column_type(c) == "bigint"}
     rejected = F.when(F.isnotnull("active") & integers["active"].isNull(), F.col("line_text"))
-    return texts.withColumns({**integers, "rejected_line": rejected}).drop(
-        "line_text", "fields", "feed"
-    )
+    typed = texts.withColumns({**integers, "rejected_line": rejected})
+    return typed.drop("line_text", "fields", "positions")
 
 
-def accepted_rows(parsed: DataFrame) -> Release:
-    """The result of ``parse_lines`` as five tables, without the rejected lines."""
-    return Release.unstack(parsed.where("rejected_line IS NULL"))
+def accepted_rows(
+    parsed: DataFrame, *extra_columns: str, profile: Profile = USUAL_PROFILE
+) -> Release:
+    """The result of ``parse_lines`` as five tables, without the blank and the rejected lines."""
+    accepted = parsed.where("rejected_line IS NULL AND NOT is_blank")
+    return Release.unstack(accepted, *extra_columns, profile=profile)
 
 
 def check_lines(
-    lines: DataFrame, files: Sequence[DeliveredFile], *, with_headers: bool = False
+    lines: DataFrame,
+    file_list: DataFrame,
+    profile: Profile = USUAL_PROFILE,
+    *,
+    with_headers: bool = False,
 ) -> DataFrame:
     """For each file, its source table and the number of lines that would not parse cleanly.
 
     ``n_short`` and ``n_long`` count lines with fewer and more fields than the header, and
-    ``n_bad_active`` those whose ``active`` is neither empty nor an integer. ``with_headers`` says
-    that ``lines`` includes each file's header line, which is then not counted.
+    ``n_bad_active`` those whose ``active`` is neither empty nor a 64-bit integer. ``with_headers``
+    says that ``lines`` includes each file's header line, which is then not counted.
     """
-    records = [
-        {
-            "file_id": file.file_id,
-            "file_path": file.path,
-            "source_table": min((table.name for table in file.tables), default=None),
-            "width": len(file.header),
-            "active_at": file.position("active"),
-            "n_headers": int(with_headers and file.header != [""]),
-        }
-        for file in files
-    ]
-    layouts = lines.sparkSession.createDataFrame(pa.Table.from_pylist(records, _LAYOUT))
-    # There is one layout per file, and so at most MAX_FILES.
+    layouts = file_list.select(
+        "file_id",
+        F.size(_fields("header_line")).alias("width"),
+        _position(F.lit("active")).alias("active_at"),
+    )
+    active = _field(F.col("active_at"))
     counts = (
-        _split_lines(lines)
-        .join(F.broadcast(layouts.select("file_id", "width", "active_at")), "file_id")
+        join(lines.where(f"NOT {_IS_BLANK}"), layouts, "file_id")
+        .withColumn("fields", _fields("line_text"))
         .groupBy("file_id")
         .agg(
             F.count("*").alias("n_lines"),
             F.expr("count_if(size(fields) < width) AS n_short"),
             F.expr("count_if(size(fields) > width) AS n_long"),
-            F.count_if(~_field(F.col("active_at")).rlike(_INTEGER)).alias("n_bad_active"),
+            F.count_if(active.isNotNull() & _as_integer(active).isNull()).alias("n_bad_active"),
         )
     )
-    return layouts.join(counts, "file_id", "left").selectExpr(
+    n_headers = r"int(header_line NOT IN ('', '\r'))" if with_headers else "0"
+    files = file_list.withColumn("source_table", F.array_min(_matched_tables(profile)))
+    return files.join(counts, "file_id", "left").selectExpr(
         "file_id",
         "file_path",
         "source_table",
-        "coalesce(n_lines - n_headers, 0) AS n_lines",
+        f"coalesce(n_lines - {n_headers}, 0) AS n_lines",
         "coalesce(n_short, 0) AS n_short",
         "coalesce(n_long, 0) AS n_long",
-        "greatest(n_bad_active - n_headers, 0) AS n_bad_active",
+        f"greatest(n_bad_active - {n_headers}, 0) AS n_bad_active",
     )

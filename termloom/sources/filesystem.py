@@ -22,13 +22,13 @@ def literal_path(path: str) -> str:
 
 
 class FileSystem:
-    """The Hadoop file system that holds ``location``. It is used for metadata only."""
+    """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._jvm = spark.sparkContext._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._path(location).getFileSystem(configuration)
+        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._path(location).getFileSystem(self._configuration)
 
     def is_folder(self, path: str) -> bool:
         """Whether the path exists and is a folder."""
@@ -36,7 +36,8 @@ class FileSystem:
 
     def uri(self, path: str) -> str:
         """The path with its scheme and authority, so that it means the same on every machine."""
-        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+        path = self._path(path)
+        return path.getFileSystem(self._configuration).makeQualified(path).toUri().toASCIIString()
 
     def entries(self, folder: str) -> list[Entry]:
         """What lies directly in a folder, by name; nothing if the folder does not exist."""
@@ -66,6 +67,14 @@ class FileSystem:
         if not self._files.rename(draft, self._path(f"{folder}/{name}")):
             raise OSError(f"could not create {folder}/{name}")
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy a file or folder to a new path, which may lie on another file system."""
+        target = self._path(target)
+        target_files = target.getFileSystem(self._configuration)
+        getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+            self._files, self._path(source), target_files, target, False, self._configuration
+        )
+
     def make_temporary_folder(self, path: str) -> None:
         """Make a new folder that is removed when the application ends."""
         if self._files.exists(self._path(path)):

@@ -1,102 +1,160 @@
 """Reading a folder that holds the two unpacked release packages.
 
-A snapshot file lies at ``<package>/Snapshot/<folder>/.../<name>.txt``. Spark reads a large file
-in splits. A file that is too large for its storage may instead be a folder of that name with the
-file cut into parts at line ends, the header being the first line of the first part by name.
+A snapshot file usually lies at ``<package>/Snapshot/<folder>/.../<name>.txt``. Spark reads a large
+file in splits. A file that is too large for its storage may instead be a folder ``<name>.txt`` with
+the file cut into parts at line ends, the header being the first line of the first part by name.
 """
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Mapping
+from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.literals import mapped
-from termloom.model import SourceTable
-from termloom.operators.joins import stack_tables
-from termloom.operators.staging import Scratch
+from termloom.model import SOURCE_TABLES, SourceTable
+from termloom.operators.joins import join, stack_tables
+from termloom.operators.staging import Scratch, scratch_path, stage
+from termloom.profile import USUAL_PROFILE, Profile
 from termloom.release import Release
 from termloom.sources import delivery
-from termloom.sources.delivery import DeliveredFile, Feed
 from termloom.sources.filesystem import FileSystem, literal_path
 
+# Where a line was read: the split of its file, and a number that rises by one within a split.
+PLACE = ("split", "row")
+_PLACE = (
+    "struct(_metadata.file_name, _metadata.file_block_start) AS split",
+    "monotonically_increasing_id() AS row",
+)
 # Spark's readers silently skip files whose names start like this.
 _HIDDEN = ("_", ".")
 
 
 class ReleaseFolder:
-    """The text files under a folder, at any depth."""
+    """The files under a folder, at any depth, by their relative paths."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, profile: Profile = USUAL_PROFILE) -> None:
         self._spark = spark
         self._root = root.rstrip("/")
+        self._profile = profile
         self._storage = FileSystem(spark, root)
 
-    def files(self) -> list[DeliveredFile]:
-        """Every ``.txt`` file with its header.
+    def paths(self) -> list[str]:
+        """The ``.txt`` files, and any others that fit the profile's path pattern.
 
         Raises:
             FileNotFoundError: The folder is missing or holds no such file.
         """
         if not self._storage.is_folder(self._root):
             raise FileNotFoundError(f"the release folder {self._root} does not exist")
-        files = [self.file(path, number) for number, path in enumerate(self._paths(""), start=1)]
-        if not files:
-            raise FileNotFoundError(f"the release folder {self._root} holds no .txt file")
-        return files
+        paths = [p for p in self._walk("") if p.endswith(".txt") or self._profile.is_candidate(p)]
+        if not paths:
+            raise FileNotFoundError(f"the release folder {self._root} holds no release file")
+        return paths
 
-    def file(self, path: str, file_id: int = 1) -> DeliveredFile:
-        """The file at a path relative to the folder."""
-        location = f"{self._root}/{path}"
-        parts = [e.name for e in self._storage.entries(location) if not e.name.startswith(_HIDDEN)]
-        first_part = f"{location}/{parts[0]}" if parts else location
-        return DeliveredFile(file_id, path, self._storage.first_line(first_part))
-
-    def lines(self, files: Iterable[DeliveredFile]) -> DataFrame:
-        """All lines of the files, headers included, as ``file_id`` and ``line_text``."""
-        return stack_tables(self._lines(file) for file in dict.fromkeys(files))
+    def snapshot_files(self) -> dict[SourceTable, str]:
+        """The one file of each source table.
 
-    def read(self, feeds: Sequence[Feed]) -> Release:
+        Raises:
+            FileNotFoundError: A table has no file.
+            ValueError: A table has several.
+        """
+        candidates = list(filter(self._profile.is_candidate, self.paths()))
+        patterns = {table: self._profile.pattern_of(table) for table in SOURCE_TABLES}
+        found = {table: [p for p in candidates if patterns[table] in p] for table in SOURCE_TABLES}
+        if missing := [f"{t.name} ({patterns[t]})" for t, paths in found.items() if not paths]:
+            raise FileNotFoundError(f"no snapshot file for {', '.join(missing)}")
+        if clashes := [f"{t.name}: {', '.join(paths)}" for t, paths in found.items() if paths[1:]]:
+            raise ValueError(f"several snapshot files for {'; '.join(clashes)}")
+        return {table: path for table, (path,) in found.items()}
+
+    def parse(self, files: Mapping[SourceTable, str], *, with_places: bool = False) -> DataFrame:
         """Parse files once into a staged table, so that later steps read only columns they need.
 
         Raises:
-            ValueError: A line has an ``active`` that is neither empty nor an integer.
+            ValueError: A header lacks a column, or a line has an ``active`` that is neither empty
+                nor an integer.
         """
-        parsed = delivery.parse_lines(self.lines(feed.file for feed in feeds), feeds)
+        headers = {table.name: self._header(path) for table, path in files.items()}
+
+        def lines(table: SourceTable, path: str) -> DataFrame:
+            positions = delivery.field_positions(path, headers[table.name], table)
+            return self._read_text([self._readable(path)]).selectExpr(
+                f"'{table.name}' AS source_table",
+                f"array({', '.join(map(str, positions))}) AS positions",
+                "value AS line_text",
+                *(_PLACE if with_places else ()),
+            )
+
+        parsed = delivery.parse_lines(stack_tables(lines(*file) for file in files.items()))
         staged, n_rejected = Scratch(self._spark).store_counted(
-            parsed.drop("file_id"), F.isnotnull("rejected_line"), partition_by=["source_table"]
+            parsed, F.isnotnull("rejected_line"), partition_by=["source_table"]
         )
         # A header has the word "active" for a number, so each file has one rejected line anyway.
-        if n_rejected != len(feeds):
-            _refuse_damaged_lines(staged, feeds)
-        return delivery.accepted_rows(staged)
+        if n_rejected != len(files):
+            _refuse_damaged_lines(staged, headers)
+        return staged
+
+    def as_tables(self) -> tuple[DataFrame, DataFrame]:
+        """The file list of all ``paths``, and their lines with the headers among them."""
+        paths = self.paths()
+        locations = [self._readable(path) for path in paths]
+        absolute = [unquote(urlparse(self._storage.uri(location)).path) for location in locations]
+        columns = {"file_id": range(1, len(paths) + 1), "file_path": paths, "location": absolute}
+        files = self._spark.createDataFrame(pa.table(columns))
+
+        file = "url_decode(replace(regexp_replace(uri, '^[^/]*(//[^/]*)?', ''), '+', '%2B'))"
+        file_or_folder = f"explode(array({file}, regexp_replace({file}, '/[^/]*$', '')))"
+        lines = self._read_text(locations).selectExpr(
+            "_metadata.file_path AS uri", "value AS line_text", *_PLACE
+        )
+        parts = stage(
+            lines.where("split.file_block_start = 0")
+            .groupBy("uri")
+            .agg(F.min_by("line_text", "row").alias("first_line"))
+            .withColumn("location", F.expr(file_or_folder))
+            .join(files, "location")
+        )
+        headers = parts.groupBy("file_id").agg(F.min_by("first_line", "uri").alias("header_line"))
+        file_list = files.join(headers, "file_id", "left").fillna({"header_line": ""})
+        return file_list, join(lines.drop(*PLACE), parts.select("uri", "file_id"), "uri")
 
-    def _paths(self, prefix: str) -> Iterator[str]:
+    def _walk(self, prefix: str) -> Iterator[str]:
         for entry in self._storage.entries(f"{self._root}/{prefix}"):
-            if entry.name.startswith("."):
-                continue
-            if entry.name.endswith(".txt"):
+            if entry.is_folder and not entry.name.endswith(".txt"):
+                yield from self._walk(f"{prefix}{entry.name}/")
+            else:
                 yield prefix + entry.name
-            elif entry.is_folder:
-                yield from self._paths(f"{prefix}{entry.name}/")
 
-    def _lines(self, file: DeliveredFile) -> DataFrame:
-        if file.path.rpartition("/")[2].startswith(_HIDDEN):
-            raise ValueError(f"Spark cannot read {file.path}: its name marks it as hidden")
-        text = self._spark.read.text(literal_path(f"{self._root}/{file.path}"), lineSep="\n")
-        return text.selectExpr(f"{file.file_id}L AS file_id", "value AS line_text")
+    def _header(self, path: str) -> str:
+        location = f"{self._root}/{path}"
+        parts = [e.name for e in self._storage.entries(location) if not e.name.startswith(_HIDDEN)]
+        return self._storage.first_line(f"{location}/{parts[0]}" if parts else location)
 
+    def _readable(self, path: str) -> str:
+        """Where Spark can read a file: in place, or as a copy if its name would hide it."""
+        if not posixpath.basename(path).startswith(_HIDDEN):
+            return f"{self._root}/{path}"
+        copy = scratch_path(self._spark)
+        self._storage.copy(f"{self._root}/{path}", copy)
+        return copy
 
-def _refuse_damaged_lines(parsed: DataFrame, feeds: Sequence[Feed]) -> None:
-    header = mapped("source_table", {feed.table.name: feed.file.header_line for feed in feeds})
+    def _read_text(self, locations: list[str]) -> DataFrame:
+        return self._spark.read.text(list(map(literal_path, locations)), lineSep="\n")
+
+
+def _refuse_damaged_lines(parsed: DataFrame, headers: Mapping[str, str]) -> None:
+    is_header = F.col("rejected_line") == mapped("source_table", headers)
     damaged = (
         parsed.where("rejected_line IS NOT NULL")
         .groupBy("source_table")
         .agg(
             (F.count("*") - 1).alias("n_lines"),
-            F.min_by("rejected_line", F.col("rejected_line") == header).alias("example"),
+            F.min_by("rejected_line", is_header).alias("example"),
         )
         .where("n_lines > 0")
         .first()
@@ -108,14 +166,32 @@ def _refuse_damaged_lines(parsed: DataFrame, feeds: Sequence[Feed]) -> None:
         )
 
 
+def locate(rows: DataFrame, parsed: DataFrame, files: Mapping[SourceTable, str]) -> DataFrame:
+    """Turn the ``PLACE`` of some parsed rows into ``file_path`` and ``line_number``, from 1.
+
+    Lines are counted split by split and the counts are added up, so no file is sorted.
+    """
+    in_file = Window.partitionBy("source_table").orderBy("split")
+    splits = (
+        parsed.groupBy("source_table", "split")
+        .agg(F.count("*").alias("n_lines"), F.max("row").alias("last_row"))
+        .withColumn("last_line", F.sum("n_lines").over(in_file))
+    )
+    return join(rows, splits, ["source_table", "split"]).select(
+        mapped("source_table", {t.name: path for t, path in files.items()}).alias("file_path"),
+        F.expr("last_line - (last_row - row) AS line_number"),
+        *rows.drop(*PLACE).columns,
+    )
+
+
 def read_table(spark: SparkSession, path: str, table: SourceTable) -> DataFrame:
     """Read one tab-separated file as a source table, picking its columns by header name."""
     root, name = posixpath.split(path.rstrip("/"))
-    folder = ReleaseFolder(spark, root or ".")
-    return folder.read([Feed(folder.file(name), table)])[table.family]
+    parsed = ReleaseFolder(spark, root or ".").parse({table: name})
+    return delivery.accepted_rows(parsed)[table.family]
 
 
-def read_release(spark: SparkSession, root: str) -> Release:
+def read_release(spark: SparkSession, root: str, profile: Profile = USUAL_PROFILE) -> Release:
     """Read the 16 snapshot files under ``root`` as five typed tables, with codes as delivered.
 
     Raises:
@@ -123,15 +199,12 @@ def read_release(spark: SparkSession, root: str) -> Release:
         ValueError: A source table has several files, a header lacks a column, or a line has an
             ``active`` that is not an integer.
     """
-    folder = ReleaseFolder(spark, root)
-    files = folder.files()
-    delivery.require_complete(files)
-    return folder.read(delivery.feeds_of(files))
+    folder = ReleaseFolder(spark, root, profile)
+    return delivery.accepted_rows(folder.parse(folder.snapshot_files()), profile=profile)
 
 
-def check_folder(spark: SparkSession, root: str) -> DataFrame:
+def check_folder(spark: SparkSession, root: str, profile: Profile = USUAL_PROFILE) -> DataFrame:
     """``delivery.check_lines`` for every text file under ``root``; nothing is loaded."""
-    folder = ReleaseFolder(spark, root)
-    files = folder.files()
-    delivery.log_unmatched_tables(files)
-    return delivery.check_lines(folder.lines(files), files, with_headers=True)
+    file_list, lines = ReleaseFolder(spark, root, profile).as_tables()
+    delivery.log_unmatched_tables(file_list, profile)
+    return delivery.check_lines(lines, file_list, profile, with_headers=True)

@@ -10,6 +10,6 @@ from termloom.sources.tables import read_file_list, read_lines
 
 def check_release_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which file feeds which source table, and how many of its lines would not parse cleanly."""
-    files = delivery.listed_files(read_file_list(spark, data_dir))
-    delivery.log_unmatched_tables(files)
-    return delivery.check_lines(read_lines(spark, data_dir), files)
+    file_list = read_file_list(spark, data_dir)
+    delivery.log_unmatched_tables(file_list)
+    return delivery.check_lines(read_lines(spark, data_dir), file_list)

@@ -7,34 +7,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.joins import anti_join, semi_join, stack_tables
-from termloom.sources.store import TableStore, Version
+from termloom.operators.joins import stack_tables
+from termloom.sources.store import COMPACTED, TableStore
 
 
 class KeyedTable:
     """A table in which each batch replaces all rows of some keys.
 
     A batch is stored as a patch, so it costs as much as it changes. Reading lays the patches over
-    the latest full copy, in the subfolder ``full``, and after ``max_patches`` a new full copy is
-    made. Keys in patches must not be null.
+    the latest full copy, and after ``max_patches`` a new full copy is made. Keys in patches must
+    not be null.
     """
 
     def __init__(
         self, store: TableStore, name: str, keys: Sequence[str], max_patches: int = 20
     ) -> None:
-        self._patches = store
-        self._copies = store.within("full")
+        self._store = store
+        self._copies = store.within(COMPACTED)
         self._name = name
         self._keys = list(keys)
         self._max_patches = max_patches
 
     def exists(self) -> bool:
-        """Whether anything has been stored."""
-        return bool(self._copies.versions() or self._patches.versions())
+        """Whether the table can be read."""
+        return bool(self._store.versions())
 
     def create(self, rows: DataFrame) -> None:
         """Store the rows that the table has before its first batch."""
         self._copies.publish({self._name: rows}, number=0)
+        self.upsert(rows.limit(0), number=0)
 
     def upsert(self, rows: DataFrame, number: int, replaced: DataFrame | None = None) -> None:
         """Put the rows in place of those with their keys; repeating a batch number does nothing.
@@ -46,27 +47,11 @@ class KeyedTable:
             removals = replaced.toDF(*self._keys).withColumn("_removed", F.lit(True))
             patch = stack_tables([patch, removals])
         patch = patch.withColumn("_batch", F.lit(number).cast("bigint"))
-        self._patches.publish({self._name: patch}, number=number)
-        if len(self._current_versions()[1]) >= self._max_patches:
-            self._copies.publish({self._name: self.read()}, number=number)
+        version = self._store.publish({self._name: patch}, number=number, patches=self._keys)
+        copied = max((copy.number for copy in self._copies.versions()), default=0)
+        if number - copied >= self._max_patches:
+            self._copies.publish({self._name: self._store.read(self._name, version)}, number=number)
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        copy, patches = self._current_versions()
-        if not patches:
-            return self._copies.read(self._name, copy)
-        patched = self._patches.read(self._name, patches)
-        newest = patched.groupBy(*self._keys).agg(F.max("_batch"))
-        if len(patches) > 1:
-            patched = semi_join(patched, newest, [*self._keys, "_batch"]).select(*patched.columns)
-        rows = patched.where("NOT _removed").drop("_removed", "_batch")
-        if not copy:
-            return rows
-        before = self._copies.read(self._name, copy)
-        return rows.unionByName(anti_join(before, newest.select(*self._keys), self._keys))
-
-    def _current_versions(self) -> tuple[list[Version], list[Version]]:
-        """The latest full copy, if there is one, and the patches that came after it."""
-        copy = self._copies.versions()[-1:]
-        copied = copy[0].number if copy else -1
-        return copy, [patch for patch in self._patches.versions() if patch.number > copied]
+        return self._store.read(self._name)

@@ -10,7 +10,9 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.sources.store import TableStore
+from termloom.functions.literals import one_of
+from termloom.operators.joins import semi_join
+from termloom.sources.store import TableStore, Version
 
 _FEWEST_BUCKETS = 8
 # The session's shuffle partitions are sized for its data, so they also tell how many folders keep
@@ -22,6 +24,11 @@ def _bucket(key: Iterable[Column | str], n_buckets: int) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(n_buckets)).cast("int")
 
 
+def _buckets_for_session(store: TableStore) -> int:
+    n_partitions = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(_FEWEST_BUCKETS, n_partitions // _PARTITIONS_PER_BUCKET)
+
+
 @dataclass(frozen=True)
 class LookupTable:
     """A table spread over folders by the hash of its key, and sorted by the key.
@@ -35,23 +42,28 @@ class LookupTable:
 
     def publish(self, store: TableStore, rows: DataFrame) -> DataFrame:
         """Store the rows as the table's next version and read them all back."""
-        n_partitions = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
-        n_buckets = max(_FEWEST_BUCKETS, n_partitions // _PARTITIONS_PER_BUCKET)
-        # Rebalancing cuts the bucket of a hot key into as many tasks as its size calls for.
-        arranged = (
-            rows.withColumn("bucket", _bucket(self.keys, n_buckets))
-            .withMetadata("bucket", {"n_buckets": n_buckets})
-            .hint("rebalance", "bucket")
-            .sortWithinPartitions("bucket", *self.keys)
-        )
+        arranged = self._arranged(rows, _buckets_for_session(store))
         version = store.publish({self.name: arranged}, partition_by=["bucket"])
-        return store.read(self.name, [version]).drop("bucket")
+        return store.read(self.name, version).drop("bucket")
+
+    def append(self, store: TableStore, rows: DataFrame, number: int) -> None:
+        """Add a numbered batch of rows; repeating a number adds nothing."""
+        n_buckets = self._n_buckets(store) if store.versions() else _buckets_for_session(store)
+        store.append({self.name: self._arranged(rows, n_buckets)}, number, partition_by=["bucket"])
+
+    def find_all(self, store: TableStore, keys: DataFrame) -> DataFrame:
+        """The stored rows of any number of distinct keys, from only the folders that hold them."""
+        version = store.latest()
+        buckets = keys.select(_bucket(keys.columns, self._n_buckets(store, version))).distinct()
+        touched = one_of("bucket", [bucket for (bucket,) in buckets.collect()])
+        rows = store.read(self.name, version).where(touched).drop("bucket")
+        return semi_join(rows, keys, self.keys, unique=True)
 
     def find(self, store: TableStore, keys: Iterable[Sequence[object]]) -> DataFrame:
         """The stored rows of a handful of keys, each given as the values of the key columns."""
         version = store.latest()
-        rows, schema = store.read(self.name, [version]), store.schema(self.name, version)
-        n_buckets = schema["bucket"].metadata["n_buckets"]
+        rows, n_buckets = store.read(self.name, version), self._n_buckets(store, version)
+        schema = rows.schema
 
         def has_key(key: Sequence[object]) -> Column:
             values = {c: F.lit(v).cast(schema[c].dataType) for c, v in zip(self.keys, key)}
@@ -59,3 +71,15 @@ class LookupTable:
             return reduce(and_, (F.col(c) == value for c, value in values.items()), in_bucket)
 
         return rows.where(reduce(or_, map(has_key, keys), F.lit(False))).drop("bucket")
+
+    def _n_buckets(self, store: TableStore, version: Version | None = None) -> int:
+        return store.schema(self.name, version or store.latest())["bucket"].metadata["n_buckets"]
+
+    def _arranged(self, rows: DataFrame, n_buckets: int) -> DataFrame:
+        # Rebalancing cuts the bucket of a hot key into as many tasks as its size calls for.
+        return (
+            rows.withColumn("bucket", _bucket(self.keys, n_buckets))
+            .withMetadata("bucket", {"n_buckets": n_buckets})
+            .hint("rebalance", "bucket")
+            .sortWithinPartitions("bucket", *self.keys)
+        )

@@ -24,17 +24,22 @@ SELECT file_id, source_table FROM release_files JOIN table_patterns ON contains(
 WHERE len(string_split(file_path, '/')) >= 4 AND string_split(file_path, '/')[2] = 'Snapshot'
   AND ends_with(file_path, '.txt');
 
+CREATE VIEW numbered_lines AS
+SELECT *, 1 + row_number() OVER (PARTITION BY file_id ORDER BY line_id) AS line_number
+FROM release_lines;
+
 CREATE VIEW split_lines AS
-SELECT file_id,
+SELECT file_id, file_path, line_number,
        string_split(regexp_replace(header_line, '\r$', ''), chr(9)) AS header,
        string_split(regexp_replace(line_text, '\r$', ''), chr(9)) AS fields,
        nullif(fields[list_position(header, 'active')], '') AS active_text,
-       coalesce(NOT regexp_full_match(active_text, '[+-]?[0-9]+'), false) AS bad_active
-FROM release_lines JOIN release_files USING (file_id)
+       active_text IS NOT NULL AND (NOT regexp_full_match(active_text, '[+-]?[0-9]+')
+                                    OR TRY_CAST(active_text AS BIGINT) IS NULL) AS bad_active
+FROM numbered_lines JOIN release_files USING (file_id)
 WHERE regexp_replace(line_text, '\r$', '') <> '';
 
 CREATE VIEW parsed_lines AS
-SELECT source_table, bad_active, NULL::BIGINT AS effective_time,
+SELECT source_table, file_path, line_number, bad_active, NULL::BIGINT AS effective_time,
        if(bad_active, NULL, TRY_CAST(active_text AS BIGINT)) AS active,
        nullif(fields[list_position(header, 'id')], '') AS id,
        nullif(fields[list_position(header, 'conceptId')], '') AS concept_id,

@@ -9,6 +9,9 @@ Each run writes its tables into a new folder and then adds one small file under
 Readers see only folders that have such a file, and normally take the highest number. Nothing is
 overwritten or removed, so a reader is never disturbed by a run; how long old versions are kept is
 left to the storage's own retention rules. A store has one writer at a time.
+
+That file also says whether the version *replaces* its tables, *appends* to them or *patches* the
+rows of some keys, as the batches of a stream do. ``read`` gives the whole table in each case.
 """
 
 from __future__ import annotations
@@ -21,15 +24,22 @@ from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from termloom.operators.joins import anti_join, semi_join, stack_tables
 from termloom.operators.parallel import in_parallel
 from termloom.operators.staging import scratch_path
+from termloom.profile import USUAL_PROFILE, Profile
 from termloom.release import Release
 from termloom.sources.filesystem import FileSystem, literal_path
 
 logger = logging.getLogger(__name__)
 
+# The subfolder in which runs of appended batches, or a patched table, are stored in one piece.
+COMPACTED = "full"
+_BATCHES_PER_MERGE = 8
+
 
 class Version(NamedTuple):
     """A published set of tables, each of which lies in ``<store>/<folder>/<table>``."""
@@ -78,12 +88,13 @@ class TableStore:
         number: int | None = None,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        **notes: object,
     ) -> Version:
         """Write the tables side by side and make them visible in one step.
 
         The version follows the latest unless ``number`` is given. A number that is already
         published is left as it is, which makes a replayed streaming batch harmless. Each table is
-        partitioned by those of the ``partition_by`` columns that it has.
+        partitioned by those of the ``partition_by`` columns that it has. ``notes`` are recorded.
         """
         published = {version.number: version for version in self.versions()}
         if number is None:
@@ -99,42 +110,102 @@ class TableStore:
 
         in_parallel(self.spark, write, tables)
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
-        manifest = json.dumps({"format": file_format, "schemas": schemas})
+        manifest = json.dumps({**notes, "format": file_format, "schemas": schemas})
         self._storage.write_line(self._index, version.folder, manifest)
         logger.info("published %s in %s/%s", ", ".join(tables), self.root, version.folder)
         return version
 
-    def path(self, name: str, version: Version) -> str:
-        """The folder that holds a table's files in a version."""
-        return f"{self.root}/{version.folder}/{name}"
-
-    def schema(self, name: str, version: Version) -> StructType:
-        """The schema that a table was published with."""
-        return self._describe(name, version)[1]
-
-    def read(self, name: str, versions: Sequence[Version] = ()) -> DataFrame:
-        """A table as of the latest version, or its rows in all the given versions together."""
-        versions = versions or [self.latest()]
-        paths = [literal_path(self.path(name, version)) for version in versions]
-        return self.spark.read.load(paths, *self._describe(name, versions[-1]))
+    def append(
+        self, tables: Mapping[str, DataFrame], number: int, partition_by: Sequence[str] = ()
+    ) -> Version:
+        """Publish a batch of further rows; repeating a number adds nothing.
 
-    def read_appended(self, name: str) -> DataFrame:
-        """A table to which every version has added rows."""
-        return self.read(name, self.versions())
+        Every 8th batch also merges the last 8 into one folder, every 64th the last 64, and so on.
+        So the folders that a reader opens, and the times a row is rewritten, grow only with the
+        logarithm of a stream's age.
+        """
+        version = self.publish(tables, number=number, partition_by=partition_by, appends=True)
+        span = 1
+        while number and number % (span * _BATCHES_PER_MERGE) == 0:
+            span *= _BATCHES_PER_MERGE
+        if span > 1:
+            after = number - span
+            merged = {
+                name: self._read_appended(name, version, after).hint("rebalance", *partition_by)
+                for name in tables
+            }
+            compacted = self.within(COMPACTED)
+            compacted.publish(merged, number=number, partition_by=partition_by, after=after)
+        return version
 
     def replace(self, name: str, rows: DataFrame, *, file_format: str = "parquet") -> DataFrame:
         """Publish a single table as the next version and read it back."""
-        return self.read(name, [self.publish({name: rows}, file_format=file_format)])
+        return self.read(name, self.publish({name: rows}, file_format=file_format))
 
-    def _describe(self, name: str, version: Version) -> tuple[str, StructType]:
-        manifest = json.loads(self._storage.first_line(f"{self._index}/{version.folder}"))
-        if name not in manifest["schemas"]:
-            tables = ", ".join(manifest["schemas"])
-            raise FileNotFoundError(f"{self.root} has no table {name}, only {tables}")
-        return manifest["format"], StructType.fromJson(manifest["schemas"][name])
+    def path(self, name: str, version: Version) -> str:
+        """The folder that holds a table's files in a version."""
+        return f"{self.root}/{version.folder}/{name}"
 
+    def notes(self, version: Version) -> dict:
+        """What was recorded about a version when it was published."""
+        return json.loads(self._storage.first_line(f"{self._index}/{version.folder}"))
 
-def stored_release(store: TableStore) -> Release:
-    """The five tables of a store's latest version."""
-    latest = [store.latest()]
-    return Release(lambda family: store.read(family.name, latest))
+    def schema(self, name: str, version: Version) -> StructType:
+        """The schema that a table was published with."""
+        schemas = self.notes(version)["schemas"]
+        if name not in schemas:
+            raise FileNotFoundError(f"{self.root} has no table {name}, only {', '.join(schemas)}")
+        return StructType.fromJson(schemas[name])
+
+    def read(self, name: str, version: Version | None = None) -> DataFrame:
+        """The whole table as it stood after a version, by default the latest."""
+        version = version or self.latest()
+        notes = self.notes(version)
+        if notes.get("patches"):
+            return self._read_patched(name, version, notes["patches"])
+        if notes.get("appends"):
+            return self._read_appended(name, version)
+        return self.read_written(name, [version])
+
+    def read_written(self, name: str, versions: Sequence[Version]) -> DataFrame:
+        """Only the rows that the given versions wrote."""
+        paths = [literal_path(self.path(name, version)) for version in versions]
+        file_format = self.notes(versions[-1])["format"]
+        return self.spark.read.load(paths, file_format, self.schema(name, versions[-1]))
+
+    def _read_appended(self, name: str, version: Version, after: int = -1) -> DataFrame:
+        compacted = self.within(COMPACTED)
+        merges = {merge.number: merge for merge in compacted.versions()}
+        parts, unread = [], version.number
+        for batch in reversed(self.versions()):
+            if not after < batch.number <= unread:
+                continue
+            if merge := merges.get(batch.number):
+                parts.append(compacted.read_written(name, [merge]))
+                unread = compacted.notes(merge)["after"]
+            else:
+                parts.append(self.read_written(name, [batch]))
+        return stack_tables(parts)
+
+    def _read_patched(self, name: str, version: Version, keys: list[str]) -> DataFrame:
+        compacted = self.within(COMPACTED)
+        copy = compacted.versions(before=version.number + 1)[-1:]
+        copied = copy[0].number if copy else -1
+        patches = [patch for patch in self.versions() if copied < patch.number <= version.number]
+        if not patches:
+            return compacted.read_written(name, copy)
+        patched = self.read_written(name, patches)
+        newest = patched.groupBy(*keys).agg(F.max("_batch"))
+        if len(patches) > 1:
+            patched = semi_join(patched, newest, [*keys, "_batch"]).select(*patched.columns)
+        rows = patched.where("NOT _removed").drop("_removed", "_batch")
+        if not copy:
+            return rows
+        untouched = anti_join(compacted.read_written(name, copy), newest.select(*keys), keys)
+        return rows.unionByName(untouched)
+
+
+def stored_release(store: TableStore, profile: Profile = USUAL_PROFILE) -> Release:
+    """The five tables of a store as they stand."""
+    latest = store.latest()
+    return Release(lambda family: store.read(family.name, latest), profile)

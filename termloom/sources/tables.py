@@ -6,6 +6,7 @@ Table                Content
 the five families    the snapshot, with codes as delivered
 ``delta_rows``       changes made after the snapshot, each the whole new row
 ``extract_requests`` id lists and limits of runs that ask for a piece of the release
+``search_log``       what users of a term portal searched for, and what they chose
 ``release_files``    paths and header lines of a delivery that is not yet parsed
 ``release_lines``    the data lines of those files
 ==================== ===============================================================
@@ -15,7 +16,7 @@ Schemas are fixed, so no job is spent on inferring them.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,7 @@ from termloom.sources.filesystem import literal_path
 
 CHANGE_COLUMNS = (*ROW_COLUMNS, "delta_id", "changed_at")
 REQUEST_COLUMNS = ("request_id", "id_filter", "concept_limit")
+SEARCH_COLUMNS = ("search_id", "lc", "search_text", "chosen_concept_id")
 FILE_COLUMNS = ("file_id", "file_path", "header_line")
 LINE_COLUMNS = ("line_id", "file_id", "line_text")
 
@@ -48,18 +50,22 @@ def read_snapshot(spark: SparkSession, data_dir: str) -> Release:
     return Release(lambda family: _read(spark, data_dir, family.name, family.stored_columns))
 
 
-def write_snapshot(release: Release, data_dir: str) -> None:
-    """Store a release as the snapshot of a new data folder; existing tables are an error.
+def write_snapshot(
+    release: Release, data_dir: str, reports: Mapping[str, DataFrame] | None = None
+) -> None:
+    """Store a release, and any reports on it, in a new data folder; existing tables are an error.
 
     The tables are partitioned by source table, so a job reads only the packages and languages
     that it asks for.
     """
     tables = release.by_name()
+    writers = {name: rows.write.partitionBy("source_table") for name, rows in tables.items()}
+    writers |= {name: rows.write for name, rows in (reports or {}).items()}
 
     def write(name: str) -> None:
-        tables[name].write.partitionBy("source_table").parquet(f"{data_dir}/{name}.parquet")
+        writers[name].parquet(f"{data_dir}/{name}.parquet")
 
-    in_parallel(tables["concepts"].sparkSession, write, tables)
+    in_parallel(tables["concepts"].sparkSession, write, writers)
 
 
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +83,11 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "extract_requests", REQUEST_COLUMNS)
 
 
+def read_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search log."""
+    return _read(spark, data_dir, "search_log", SEARCH_COLUMNS)
+
+
 def read_file_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paths and header lines of the unparsed delivery."""
     return _read(spark, data_dir, "release_files", FILE_COLUMNS)

@@ -31,9 +31,10 @@ def _views() -> dict[str, str]:
     current = views_in("termloom.plans", "merged_release_views")
     updated_tables = views_in("termloom.changes", "updated_release_views")
     delivery = views_in("termloom.sources", "parsed_delivery_views")
+    search = views_in("termloom.lexicon", "search_views")
     renamed = re.compile(rf"(?<!')\b({'|'.join([*current, *(f.name for f in FAMILIES)])})\b")
     upcoming = {f"next_{name}": renamed.sub(r"next_\1", text) for name, text in current.items()}
-    return {**current, **updated_tables, **upcoming, **delivery}
+    return {**current, **updated_tables, **upcoming, **delivery, **search}
 
 
 def with_views(statement: str) -> str:
@@ -48,5 +49,6 @@ def with_views(statement: str) -> str:
 
 def statement_of(job: Callable[..., object]) -> str | None:
     """The self-contained statement of a job, or ``None`` if SQL cannot state its result."""
-    statement = _read(job.__module__.rpartition(".")[0], job.__name__)
+    package = job.__module__.rpartition(".")[0]
+    statement = _read(package, job.__name__) if package else None
     return statement and with_views(statement)

@@ -25,7 +25,7 @@ def keep_latest_versions(changes: DataFrame, runner: StreamRunner) -> DataFrame:
     The stream's state knows each row's latest change, so an older one that arrives late loses.
     """
     table = KeyedTable(runner.store, "versions", ROW_KEY)
-    runner.run(latest_changes(changes), table.upsert, "update")
+    runner.run(latest_changes(changes), table.upsert)
     return table.read()
 
 
@@ -38,10 +38,10 @@ def validate_changes(changes: DataFrame, runner: StreamRunner) -> DataFrame:
     def append(batch: DataFrame, number: int) -> None:
         checked = decode_mixed_codes(batch).withColumn("failed_column", mixed_failed_column())
         invalid = checked.where("failed_column IS NOT NULL")
-        runner.store.publish({"changes": checked, "invalid_changes": invalid}, number=number)
+        runner.store.append({"changes": checked, "invalid_changes": invalid}, number)
 
     runner.run(without_repeats(changes), append)
-    return runner.store.read_appended("changes")
+    return runner.store.read("changes")
 
 
 def count_daily_changes(changes: DataFrame, runner: StreamRunner) -> DataFrame:
@@ -57,7 +57,7 @@ def count_daily_changes(changes: DataFrame, runner: StreamRunner) -> DataFrame:
             "change_day", "source_table", "1L AS n_changes", "bigint(active <=> 0) AS n_inactive"
         )
         if earlier := store.versions(before=number):
-            counts = counts.union(store.read("daily_counts", earlier[-1:]))
+            counts = counts.union(store.read("daily_counts", earlier[-1]))
         totals = counts.groupBy("change_day", "source_table").agg(
             F.sum("n_changes").alias("n_changes"), F.sum("n_inactive").alias("n_inactive")
         )
@@ -89,7 +89,7 @@ def alert_shadowed_changes(
         alerts = join(aimed, overrides, ["extension", "id"]).selectExpr(
             *columns, "extension_active", "(active <=> 1) <> extension_active AS disagrees"
         )
-        runner.store.publish({"alerts": alerts}, number=number)
+        runner.store.append({"alerts": alerts}, number)
 
     runner.run(without_repeats(changes.where(is_base()).select(*columns)), append)
-    return runner.store.read_appended("alerts")
+    return runner.store.read("alerts")

@@ -2,43 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.joins import stack_tables
+from termloom.operators.joins import join, stack_tables
+from termloom.operators.staging import stage
 from termloom.plans.validation import checked_rows
-from termloom.release import Release
 from termloom.sources import delivery
-from termloom.sources.delivery import DeliveredFile
-from termloom.sources.store import TableStore
+from termloom.sources.store import TableStore, stored_release
 from termloom.streaming.runner import StreamRunner
 
 REJECTED_LINES = "rejected_lines"
 
 
-def ingest_lines(lines: DataFrame, files: Sequence[DeliveredFile], runner: StreamRunner) -> None:
+def ingest_lines(lines: DataFrame, file_list: DataFrame, runner: StreamRunner) -> None:
     """Append a stream of lines to the five tables, typed, decoded and with ``failed_column``.
 
     A line whose ``active`` is not an integer stops nothing; it goes to ``rejected_lines``.
     """
+    feeds = stage(delivery.feeds_of(file_list))
 
-    def append(parsed: DataFrame, number: int) -> None:
+    def append(batch: DataFrame, number: int) -> None:
+        parsed = stage(delivery.parse_lines(join(batch, feeds, "file_id")))
         tables = checked_rows(delivery.accepted_rows(parsed)).by_name()
         rejected = parsed.where("rejected_line IS NOT NULL").selectExpr(
             "source_table", "file_id", "line_id", "rejected_line AS line_text"
         )
-        runner.store.publish({**tables, REJECTED_LINES: rejected}, number=number)
+        runner.store.append({**tables, REJECTED_LINES: rejected}, number)
 
-    runner.run(delivery.parse_lines(lines, delivery.feeds_of(files)), append)
+    runner.run(lines, append)
 
 
 def ingest_summary(store: TableStore) -> DataFrame:
     """For each source table, its stored, active and invalid rows and rejected lines so far."""
-    rows = Release(lambda family: store.read_appended(family.name)).stacked("failed_column")
+    rows = stored_release(store).stacked("failed_column")
     return (
-        stack_tables([rows, store.read_appended(REJECTED_LINES)])
+        stack_tables([rows, store.read(REJECTED_LINES)])
         .groupBy("source_table")
         .agg(
             F.expr("count_if(line_text IS NULL) AS n_rows"),

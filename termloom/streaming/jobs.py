@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.sources.delivery import listed_files
 from termloom.sources.store import TableStore
 from termloom.sources.tables import read_file_list, read_snapshot, stream_changes, stream_lines
 from termloom.streaming import feed, ingest, pairing, refresh
@@ -72,7 +71,7 @@ def stream_release_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Load a release into five tables while its lines arrive, and count what has been loaded."""
-    files = listed_files(read_file_list(spark, data_dir))
+    files = read_file_list(spark, data_dir)
     runner = StreamRunner(TableStore(spark, output_dir), pace)
     ingest.ingest_lines(stream_lines(spark, data_dir, pace.files_per_batch), files, runner)
     return ingest.ingest_summary(runner.store)

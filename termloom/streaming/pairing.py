@@ -1,7 +1,7 @@
 """Matching arriving text with the dialect members that were edited around the same time.
 
 A stream-to-stream outer join needs a watermark, and would lose rows that come later than that.
-Edits are instead kept in a stored table, and each batch is joined to the days around its own.
+Edits are instead stored by day, and each batch reads only the days around its own.
 """
 
 from __future__ import annotations
@@ -14,39 +14,50 @@ from termloom.functions.dates import SECONDS_PER_DAY
 from termloom.functions.literals import one_of
 from termloom.functions.tables import from_tables, is_english, is_text
 from termloom.model import MEMBERS
-from termloom.operators.joins import join, left_join_many
+from termloom.operators.joins import anti_join, semi_join, stack_tables
+from termloom.operators.pairs import join_pairs
+from termloom.operators.staging import stage
 from termloom.plans.resolve import keep_active
+from termloom.sources.keyed import KeyedTable
+from termloom.sources.store import TableStore
 from termloom.streaming.runner import StreamRunner, without_repeats
 
 _DAY = SECONDS_PER_DAY * 1_000_000
+# With the day in the key, a text that is edited all year meets only its neighbours in time.
+_KEY = ["english", "text_id", "day"]
 _NEARBY_DAYS = "explode(array(day - 1, day, day + 1)) AS day"
 
 
 def pair_text_with_members(changes: DataFrame, runner: StreamRunner) -> DataFrame:
     """Each active text change with the active member changes that refer to it within 24 hours.
 
-    A text change without any has one row, with null for the member, until one arrives.
+    They are kept in the table ``pairs``. A text change without any has one row there, with null for
+    the member, until one arrives.
     """
-    store = runner.store
-
-    def append(batch: DataFrame, number: int) -> None:
-        if earlier := store.versions(before=number):
-            # One row per calendar day, however large the batch.
-            days = [row.day for row in batch.selectExpr(_NEARBY_DAYS).distinct().collect()]
-            known = store.read("edits", earlier).where(one_of("day", days))
-            pairs = _pairs(batch, batch.unionByName(known)).union(_pairs(known, batch))
-        else:
-            pairs = _pairs(batch, batch)
-        store.publish({"edits": batch, "pairs": pairs}, number=number)
-
-    runner.run(without_repeats(_edits(changes)), append)
-
-    texts = store.read_appended("edits").where(is_text())
-    return left_join_many(
-        texts.selectExpr("delta_id AS text_delta_id", "text_id", "concept_id"),
-        store.read_appended("pairs"),
-        "text_delta_id",
-    )
+    table = KeyedTable(runner.store, "pairs", ["text_delta_id"])
+    log = runner.store.within("log")
+
+    def update(batch: DataFrame, number: int) -> None:
+        earlier = stage(_earlier_edits_near(log, batch, number))
+        new_members = batch.where(~is_text()).selectExpr("english", "text_id", _NEARBY_DAYS)
+        revisited = semi_join(earlier, new_members, _KEY)
+        texts = stage(batch.unionByName(revisited).where(is_text()))
+        members = batch.unionByName(earlier).where(~is_text())
+        log.append({"edits": batch.hint("rebalance", "day")}, number, partition_by=["day"])
+        table.upsert(_with_members(texts, members), number)
+
+    runner.run(without_repeats(_edits(changes)), update)
+    return table.read()
+
+
+def _earlier_edits_near(log: TableStore, batch: DataFrame, number: int) -> DataFrame:
+    """The stored edits that are near the batch in time, or near a text that is."""
+    earlier = log.versions(before=number)
+    if not earlier:
+        return batch.limit(0)
+    # One row per calendar day, however large the batch.
+    days = batch.selectExpr("explode(sequence(day - 2, day + 2))").distinct().collect()
+    return log.read("edits", earlier[-1]).where(one_of("day", [day for (day,) in days]))
 
 
 def _edits(changes: DataFrame) -> DataFrame:
@@ -64,18 +75,16 @@ def _edits(changes: DataFrame) -> DataFrame:
     )
 
 
-def _pairs(text_edits: DataFrame, member_edits: DataFrame) -> DataFrame:
-    # With the day in the key, a text that is edited all year meets only its neighbours in time.
-    texts = text_edits.where(is_text()).selectExpr(
-        "english", "text_id", _NEARBY_DAYS, "delta_id AS text_delta_id", "time AS text_time"
-    )
-    return (
-        join(texts, member_edits.where(~is_text()), ["english", "text_id", "day"])
+def _with_members(texts: DataFrame, members: DataFrame) -> DataFrame:
+    own = ["text_delta_id", "text_id", "concept_id"]
+    texts = texts.withColumnRenamed("delta_id", "text_delta_id")
+    seekers = texts.selectExpr(*own, "english", _NEARBY_DAYS, "time AS text_time")
+    pairs = stage(
+        join_pairs(seekers, members.drop("concept_id"), _KEY)
         .where(f"abs(time - text_time) <= {_DAY}")
         .selectExpr(
-            "text_delta_id",
-            "delta_id AS member_delta_id",
-            "source_table AS member_table",
-            "acceptability_id",
+            *own, "delta_id AS member_delta_id", "source_table AS member_table", "acceptability_id"
         )
     )
+    unpaired = anti_join(texts.select(*own), pairs.select("text_delta_id"), "text_delta_id")
+    return stack_tables([pairs, unpaired])

@@ -1,91 +1,48 @@
 """Keeping the published terms table current, recomputing only the terms that a batch can affect.
 
-The snapshot stays as it is and changes are appended to a log, so together they hold every version
-of every row. For each batch, a few small tables of ids pick out of them a miniature release, on
-which the ordinary merge runs. As long as Spark finds those ids few enough to broadcast, the large
-tables are scanned but never shuffled or rewritten.
+The snapshot and all changes are kept in a lookup table, each row under its own id and under the id
+that it refers to. A batch reads only the folders of the ids that it leads to.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from termloom.changes.upsert import latest_changes, updated_rows
-from termloom.functions.tables import from_tables, is_english, is_text
-from termloom.model import CONCEPTS, DESCRIPTIONS, MEMBERS, RELATIONSHIPS, TEXT_FAMILIES
-from termloom.operators.joins import not_null, semi_join, stack_tables
-from termloom.operators.staging import stage
+from termloom.changes.affected import TERM_FAMILIES, AffectedTerms, as_versions
+from termloom.changes.upsert import latest_changes
+from termloom.functions.tables import from_tables
+from termloom.model import RELATIONSHIPS
+from termloom.operators.joins import not_null
 from termloom.plans import flatten
 from termloom.plans.edition import Edition
 from termloom.release import Release
 from termloom.sources.keyed import KeyedTable
+from termloom.sources.lookup import LookupTable
 from termloom.streaming.runner import StreamRunner
 
+_VERSIONS = LookupTable("versions", keys=("key",))
+
 
 def refresh_terms(changes: DataFrame, snapshot: Release, runner: StreamRunner) -> DataFrame:
-    """Store the snapshot's terms, and after each batch make them those of the updated release."""
+    """Store the snapshot's ``terms``, and after each batch make them the updated release's."""
     terms = KeyedTable(runner.store, "terms", ["term_id"])
-    log = runner.store.within("log")
-    if not terms.exists():
-        terms.create(flatten.terms(Edition(snapshot)))
+    index = runner.store.within("index")
 
-    def refresh(batch: DataFrame, number: int) -> None:
-        log.publish({"changes": latest_changes(batch)}, number=number)
-        logged = Release.unstack(log.read_appended("changes"), "changed_at", "delta_id")
-        versions = Release(lambda family: stack_tables([snapshot[family], logged[family]]))
+    def remember(rows: DataFrame, number: int) -> None:
+        entries = "stack(2, 'id', id, 'target', target) AS (key_column, key)"
+        _VERSIONS.append(index, not_null(as_versions(rows).selectExpr("*", entries), "key"), number)
+
+    def find(column: str, ids: DataFrame) -> DataFrame:
+        found = _VERSIONS.find_all(index, ids)
+        return found.where(f"key_column = '{column}'").drop("key_column", "key")
 
-        text_ids = _affected_text_ids(versions, batch)
-        recomputed = flatten.terms(Edition(_current_rows_around(versions, text_ids)))
-        affected = semi_join(recomputed, text_ids, "term_id", unique=True)
-        terms.upsert(affected.select(*flatten.TERM_COLUMNS), number, replaced=text_ids)
+    def refresh(batch: DataFrame, number: int) -> None:
+        remember(latest_changes(batch), number)
+        affected = AffectedTerms(find, batch)
+        terms.upsert(affected.updated(), number, replaced=affected.text_ids)
 
+    if not terms.exists():
+        remember(snapshot.stacked(families=TERM_FAMILIES), number=0)
+        terms.create(flatten.terms(Edition(snapshot)))
     runner.run(changes.where(~from_tables(family=RELATIONSHIPS)), refresh)
     return terms.read()
-
-
-def _id_set(*id_columns: DataFrame) -> DataFrame:
-    ids = stack_tables(column.toDF("id") for column in id_columns)
-    return stage(not_null(ids, "id").distinct())
-
-
-def _having(rows: DataFrame, column: str, id_set: DataFrame) -> DataFrame:
-    return semi_join(rows, id_set, column, unique=True)
-
-
-def _affected_text_ids(versions: Release, batch: DataFrame) -> DataFrame:
-    """The ids of all texts whose rows in the terms table the batch may change.
-
-    A change can move a row to another concept or text, so its other versions count as well.
-    """
-    changed = Release.unstack(batch).map(lambda rows: rows.select("id"))
-    norwegian = versions[DESCRIPTIONS].where(~is_english())
-    # These may have become eligible or ceased to be, which brings in or removes English text.
-    concepts = _id_set(
-        changed[CONCEPTS], semi_join(norwegian, changed[DESCRIPTIONS], "id").select("concept_id")
-    )
-    english = versions.stacked(families=TEXT_FAMILIES).where(is_english())
-    return _id_set(
-        batch.where(is_text()).select("id"),
-        semi_join(versions[MEMBERS], changed[MEMBERS], "id").select("referenced_component_id"),
-        _having(english, "concept_id", concepts).select("id"),
-    )
-
-
-def _current_rows_around(versions: Release, text_ids: DataFrame) -> Release:
-    """The part of the updated release that decides the terms of the given texts.
-
-    That is the texts, their members, their concepts, and those concepts' Norwegian descriptions.
-    Rows are fetched by id, which brings along every version and whatever overrides them.
-    """
-    texts = _having(versions.stacked(families=TEXT_FAMILIES), "id", text_ids)
-    concepts = _id_set(texts.select("concept_id"))
-    norwegian = _having(versions[DESCRIPTIONS].where(~is_english()), "concept_id", concepts)
-    members = _having(versions[MEMBERS], "referenced_component_id", text_ids)
-    needed = _id_set(text_ids, concepts, norwegian.select("id"), members.select("id"))
-
-    rows = versions.stacked("changed_at", "delta_id", families=[CONCEPTS, *TEXT_FAMILIES, MEMBERS])
-    # An extension row without an id cannot change, but it is in force like any other.
-    without_id = stack_tables([norwegian, members]).where("id IS NULL")
-    rows = stage(stack_tables([_having(rows, "id", needed), without_id]))
-    current = updated_rows(rows.where("delta_id IS NULL"), not_null(rows, "delta_id"))
-    return Release.unstack(stage(current))

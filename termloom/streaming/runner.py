@@ -6,9 +6,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termloom.operators.staging import Scratch, scratch_scope
 from termloom.sources.store import TableStore
@@ -48,8 +47,8 @@ class StreamRunner:
     store: TableStore
     pace: Pace = CATCH_UP
 
-    def run(self, rows: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
-        """Call ``handle(batch, number)`` for each batch, numbered from 1.
+    def run(self, rows: DataFrame, handle: BatchHandler) -> None:
+        """Call ``handle(batch, number)`` for each batch of new or updated rows, numbered from 1.
 
         After a stop the last batch may come again with the same rows and number, so the handler
         should publish under that number. A stream that has never had a batch gets an empty one
@@ -65,7 +64,7 @@ class StreamRunner:
 
         writer = (
             rows.writeStream.foreachBatch(on_batch)
-            .outputMode(output_mode)
+            .outputMode("update")
             .option("checkpointLocation", f"{self.store.root}/_checkpoint")
             .trigger(**self.pace.trigger)
         )
@@ -99,12 +98,8 @@ def without_repeats(changes: DataFrame) -> DataFrame:
     """Pass on each ``delta_id`` of a stream once, however often and however late it comes again.
 
     Streaming deduplication has no step before its shuffle, so a flood of copies would all land on
-    one task. Copies are therefore first dropped within each Arrow batch.
+    one task. An aggregate merges them first. All rows of a batch see the same current time, so a
+    change is new if the first and the last time it was seen are equal.
     """
-
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["delta_id"].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return changes.mapInArrow(first_copies, changes.schema).dropDuplicates(["delta_id"])
+    sightings = changes.withColumn("_seen", F.current_timestamp()).groupBy(*changes.columns)
+    return sightings.agg(F.expr("min(_seen) = max(_seen) AS _new")).where("_new").drop("_new")

@@ -30,16 +30,22 @@ def spark():
     return session
 
 
+def _sample(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest sample release."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def training_dir():
     """A sample release that is large enough to learn from."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")

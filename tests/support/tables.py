@@ -15,13 +15,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from termloom.model import FAMILIES, column_type
-from termloom.sources.tables import CHANGE_COLUMNS, FILE_COLUMNS, LINE_COLUMNS, REQUEST_COLUMNS
+from termloom.sources.tables import (
+    CHANGE_COLUMNS,
+    FILE_COLUMNS,
+    LINE_COLUMNS,
+    REQUEST_COLUMNS,
+    SEARCH_COLUMNS,
+)
 from termloom.sql import statement_of, with_views
 
 TABLE_COLUMNS = {
     **{family.name: family.stored_columns for family in FAMILIES},
     "delta_rows": CHANGE_COLUMNS,
     "extract_requests": REQUEST_COLUMNS,
+    "search_log": SEARCH_COLUMNS,
     "release_files": FILE_COLUMNS,
     "release_lines": LINE_COLUMNS,
 }
@@ -44,6 +51,14 @@ def write_data_folder(data_dir, tables):
     return str(data_dir)
 
 
+def damage(files):
+    """Corrupt a test's own files on purpose, so that any job which reads one of them fails."""
+    files = list(files)
+    assert files
+    for file in files:
+        file.write_bytes(b"damaged for the test")
+
+
 def frame(spark, schema, rows):
     """A DataFrame of tuples that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)

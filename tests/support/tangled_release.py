@@ -132,6 +132,18 @@ def _delivery(draw):
     return {"release_files": files, "release_lines": lines}
 
 
+def _searches(draw):
+    return [
+        {
+            "search_id": number,
+            "lc": draw.choice(["nb", "nb", "nn", "en-GB", "en-US", "777", "sv", None]),
+            "search_text": draw.choice([_term(draw, 4)] * 3 + [f"ny {_term(draw, 1)}", None]),
+            "chosen_concept_id": draw.choice([*_CONCEPT_IDS, *[None] * 9]),
+        }
+        for number in range(300)
+    ]
+
+
 def tables(seed):
     """All tables of a data folder; the same seed gives the same rows."""
     draw = random.Random(seed)
@@ -140,4 +152,4 @@ def tables(seed):
         for family in FAMILIES
     }
     feed = {"delta_rows": _changes(draw), "extract_requests": _requests(draw)}
-    return {**snapshot, **feed, **_delivery(draw)}
+    return {**snapshot, **feed, **_delivery(draw), "search_log": _searches(draw)}

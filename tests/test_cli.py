@@ -36,10 +36,12 @@ def test_a_refused_release_ends_with_an_error(input_dir, store, caplog):
     assert store.versions() == []
 
 
-def test_a_delivery_is_checked_loaded_and_reported_on(input_dir, store, tmp_path, capsys):
+def test_a_delivery_is_checked_loaded_and_reported_on(spark, input_dir, store, tmp_path, capsys):
     assert main(["check", input_dir]) == 0
     assert "language_nn_gp_no" in capsys.readouterr().out
     assert main(["load", input_dir, str(tmp_path / "data")]) == 0
+    invalid = spark.read.parquet(str(tmp_path / "data/invalid_rows.parquet"))
+    assert dict(invalid.select("id", "line_number").collect()) == {"n6": 7, "y1": 2}
     assert main(["run", "gp_only_terms", str(tmp_path / "data"), store.root]) == 0
     assert column(store.read("gp_only_terms"), "term_id") == ["n2"]
 

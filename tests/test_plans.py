@@ -1,14 +1,22 @@
 """The physical plans have the shape that a large release needs."""
 
 import re
+from collections import Counter
+from fractions import Fraction
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
 from termloom.catalog import all_jobs
+from termloom.lexicon.translation import bilingual_glossary
+from termloom.operators import pairs
 from termloom.operators.joins import anti_join, left_join_many, mark, semi_join, with_group_totals
 from termloom.operators.ranking import top_per_group
-from tests.support.tables import settings
+from termloom.operators.similarity import best_matches
+from tests.support import small_release
+from tests.support.small_release import PREF, US
+from tests.support.tables import add_part, column, settings, write_data_folder
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Small thresholds, so that a few thousand rows count as a skewed partition.
@@ -16,6 +24,7 @@ SMALL_CLUSTER = {
     **NO_BROADCAST,
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.shuffle.partitions": "40",
 }
 
@@ -51,6 +60,59 @@ def test_scans_read_only_the_needed_columns_and_rows(spark, sample_dir, capsys):
     assert not any("term" in schema for schema in re.findall("ReadSchema: (.*)", plan))
 
 
+@pytest.mark.parametrize("name", ["flat_terms", "flat_definitions", "relation_counts"])
+def test_type_filters_reach_the_scan(spark, sample_dir, capsys, name):
+    plan = plan_of(all_jobs()[name](spark, sample_dir), capsys, "formatted")
+    assert any("In(type_id" in filters for filters in re.findall("PushedFilters: (.*)", plan))
+
+
+@pytest.fixture(scope="module")
+def lopsided_dir(tmp_path_factory):
+    """The small release with a text that has most members and a concept that has most links."""
+    folder = write_data_folder(tmp_path_factory.mktemp("lopsided"), small_release.tables())
+    member = {"source_table": "language_en_int", "active": 1, "referenced_component_id": "e1"}
+    member |= {"refset_id": US, "acceptability_id": PREF}
+    link = {"source_table": "relationship_int", "active": 1, "destination_id": "10"}
+    for _ in range(4):
+        keys = [uuid4().hex for _ in range(2000)]
+        add_part(folder, "language_members", [{**member, "id": key} for key in keys])
+        add_part(folder, "relationships", [{**link, "id": key, "source_id": key} for key in keys])
+    return folder
+
+
+@pytest.mark.parametrize(("name", "most"), [("flat_terms", 19), ("named_relations", 9)])
+def test_the_main_plans_are_lean_and_split_their_hot_keys(spark, lopsided_dir, capsys, name, most):
+    result = all_jobs()[name](spark, lopsided_dir)
+    with settings(spark, SMALL_CLUSTER):
+        assert len(result.collect()) > 8000
+    final_plan = plan_of(result, capsys).partition("== Initial Plan ==")[0]
+    assert len(re.findall("- Exchange", final_plan)) <= most
+    assert "skew=true" in final_plan
+
+
+def test_the_pairs_of_one_large_concept_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "TILE_SIDE", 20)
+    terms = spark.range(404).selectExpr(
+        "string(id div 400) AS concept_id",
+        "string(id) AS term",
+        "if(id % 2 = 0, 'nb', 'en-GB') AS lc",
+        "'synonym' AS type_id",
+        "'akseptabel' AS acceptability_id",
+    )
+    glossary = bilingual_glossary(terms).withColumn("task", F.spark_partition_id()).collect()
+    assert len(glossary) == len({(row.term_no, row.term_en) for row in glossary}) == 200 * 200 + 4
+    assert max(Counter(row.task for row in glossary).values()) < len(glossary) / 3
+
+
+def test_many_nearly_equal_long_names_all_find_their_match(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "TILE_SIDE", 20)
+    names = spark.range(200).selectExpr(
+        "id", "sort_array(split('a b c d e f g h i j k x' || id % 100, ' ')) AS words"
+    )
+    matches = best_matches(names.where("id >= 100"), names.where("id < 100"), Fraction(3, 5))
+    assert column(matches.selectExpr("id - match_id AS apart"), "apart") == [100] * 100
+
+
 def test_validation_needs_no_shuffle(spark, sample_dir, capsys):
     assert "Exchange" not in plan_of(all_jobs()["invalid_rows"](spark, sample_dir), capsys)
 

@@ -2,10 +2,21 @@
 
 import pytest
 
-from termloom import load_release, read_release, read_snapshot, write_snapshot
+from termloom import (
+    InvalidReleaseError,
+    Profile,
+    TableStore,
+    load_release,
+    process_release,
+    read_release,
+    read_snapshot,
+    write_snapshot,
+)
 from termloom.model import CONCEPTS, MEMBERS, source_tables
+from termloom.sources.delivery import check_lines
 from termloom.sources.folder import check_folder, read_table
 from tests.support import small_release
+from tests.support.small_release import GB, SYN
 from tests.support.tables import bag, column, settings
 
 (CONCEPT_TABLE,) = source_tables(name="concept_int")
@@ -129,22 +140,82 @@ def test_a_table_without_a_file_is_named(spark, tmp_path, paths):
         read_release(spark, str(tmp_path))
 
 
-def test_two_versions_of_a_file_are_refused(spark, tmp_path, paths):
-    write(tmp_path / "older/Snapshot/Terminology" / paths["concept_int"].name, "id\tactive\n")
+@pytest.mark.parametrize("package", ["older", ".old", "_old"])
+def test_two_versions_of_a_file_are_refused(spark, tmp_path, paths, package):
+    write(tmp_path / package / "Snapshot/Terminology" / paths["concept_int"].name, "id\tactive\n")
     with pytest.raises(ValueError, match="several snapshot files for concept_int"):
         read_release(spark, str(tmp_path))
 
 
-def test_a_file_that_spark_would_skip_is_refused(spark, tmp_path):
-    with pytest.raises(ValueError, match="hidden"):
-        read_table(spark, write(tmp_path / "_t.txt", "id\tactive\n1\t1\n"), CONCEPT_TABLE)
+@pytest.mark.parametrize("path", ["_t.txt", ".t.txt", ".old/t.txt"])
+def test_a_file_that_spark_would_skip_is_read(spark, tmp_path, path):
+    rows = read_table(spark, write(tmp_path / path, "id\tactive\n1\t1\n"), CONCEPT_TABLE)
+    assert column(rows, "id") == ["1"]
+
+
+def test_invalid_rows_are_stored_with_their_file_and_line(spark, tmp_path):
+    path = small_release.write_files(tmp_path / "in")["concept_int"]
+    lines = ["id\tactive", "a\t2", "", "\r", *["b\t1"] * 900, "a\t2", "c", "d\t0"]
+    write(path, "\n".join(lines))
+    store = TableStore(spark, str(tmp_path / "out"))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        load_release(spark, str(tmp_path / "in"), store.root)
+    report = store.read("invalid_rows").where("source_table = 'concept_int'")
+    name = str(path.relative_to(tmp_path / "in"))
+    expected = [(name, 2, "a"), (name, 905, "a"), (name, 906, "c")]
+    assert bag(report.select("file_path", "line_number", "id")) == bag(expected)
+    assert store.read("concepts").where("id = 'a'").count() == 2
+
+
+def test_a_strict_load_shows_a_line_and_stores_nothing(spark, tmp_path, paths):
+    with pytest.raises(InvalidReleaseError, match="line_number"):
+        load_release(spark, str(tmp_path), str(tmp_path / "out"), validate=False, strict=True)
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_profile_gives_another_layout_and_other_labels(spark, tmp_path):
+    for name, path in small_release.write_files(tmp_path / "usual").items():
+        text = path.read_text(encoding="utf-8")
+        write(tmp_path / "flat" / f"{name}.tsv", text.replace(SYN, "77"))
+    profile = Profile(
+        path_pattern=r"\w+\.tsv",
+        file_patterns={name: f"{name}." for name in small_release.ROWS},
+        labels={
+            "descriptions": {"type_id": {"77": "synonym"}},
+            "language_members": {"refset_id": {"777": "en-NO", GB: GB}},
+        },
+    )
+    flat = process_release(spark, str(tmp_path / "flat"), id_filter=["10", "100"], profile=profile)
+    assert bag(flat.terms.where("term_id IN ('e2', 'e7')").select("term", "lc", "type_id")) == bag(
+        [("New wording", GB, "synonym"), ("Local bolt", "en-NO", "synonym")]
+    )
+    with pytest.raises(ValueError, match="cannot set concepts.type_id"):
+        Profile(labels={"concepts": {"type_id": {}}})
+
+
+def test_a_file_list_of_any_length_is_checked(spark):
+    files = spark.range(12_000).selectExpr(
+        "id AS file_id", "'p/' || id || '.txt' AS file_path", "'active' AS header_line"
+    )
+    values = f"array('{2**63 - 1}', '{2**63}', '-{2**63}', '+{'0' * 30}1', '1 ')"
+    report = check_lines(files.selectExpr("file_id", f"explode({values}) AS line_text"), files)
+    assert bag(report.select("n_lines", "n_bad_active")) == {(5, 2): 12_000}
 
 
 def test_a_folder_can_be_checked_without_loading_it(spark, tmp_path, caplog):
-    path = "p/Snapshot/T/x_Concept_Snapshot_INT.txt"
+    path = "p å+1%/Snapshot/T/x_Concept_Snapshot_INT.txt"
     write(tmp_path / path, "id\tactive\r\n1\t1\r\n\r\n2\n3\tx\tmore\n")
-    write(tmp_path / "readme.txt", "About\n")
+    strays = {"readme.txt": "About\n", "empty.txt": "", "_notes.txt": "a\nb\n"}
+    strays |= {"cut.txt/part-0": "z\ty\n1\t2\n", "cut.txt/part-1": "3\n"}
+    for stray, text in strays.items():
+        write(tmp_path / stray, text)
     assert bag(check_folder(spark, str(tmp_path)).drop("file_id")) == bag(
-        [(path, "concept_int", 3, 1, 1, 1), ("readme.txt", None, 0, 0, 0, 0)]
+        [
+            (path, "concept_int", 3, 1, 1, 1),
+            ("readme.txt", None, 0, 0, 0, 0),
+            ("empty.txt", None, 0, 0, 0, 0),
+            ("_notes.txt", None, 1, 0, 0, 0),
+            ("cut.txt", None, 2, 1, 0, 0),
+        ]
     )
     assert "concept_no has no file" in caplog.text

@@ -12,7 +12,7 @@ from termloom.operators.parallel import stage_all
 from termloom.operators.staging import Scratch, scratch_path, scratch_scope, stage
 from termloom.sources.keyed import KeyedTable
 from termloom.sources.lookup import LookupTable
-from tests.support.tables import bag, frame, settings
+from tests.support.tables import bag, damage, frame, settings
 
 
 @pytest.fixture
@@ -45,8 +45,17 @@ def test_publishing_removes_nothing(spark, store, tmp_path):
 
 def test_a_replayed_number_is_appended_once(spark, store):
     for number in (1, 2, 2):
-        store.publish({"a": spark.range(number)}, number=number)
-    assert store.read_appended("a").count() == 3
+        store.append({"a": spark.range(number)}, number)
+    assert store.read("a").count() == 3
+
+
+def test_appended_batches_are_merged_and_still_read_whole(spark, store):
+    for number in [*range(9), 8, 9]:
+        batch = spark.range(number, number + 1, numPartitions=1).selectExpr("id", "id % 2 AS day")
+        store.append({"a": batch}, number, partition_by=["day"])
+    assert bag(store.read("a")) == bag([(number, number % 2) for number in range(10)])
+    assert len({file.parents[1] for file in files_of(store.read("a"))}) == 3
+    assert store.read("a", store.versions()[4]).count() == 5
 
 
 def test_a_table_that_was_not_published_cannot_be_read(spark, store):
@@ -69,6 +78,15 @@ def test_a_lookup_reads_only_the_folder_of_its_key(spark, store, capsys):
     assert "PartitionFilters: [isnotnull(bucket" in capsys.readouterr().out
 
 
+def test_a_few_keys_of_a_growing_lookup_table_open_only_their_folders(spark, store, tmp_path):
+    table = LookupTable("t", keys=("key",))
+    for number in (0, 1):
+        table.append(store, spark.range(50).selectExpr("id AS key", f"{number} AS batch"), number)
+    own = f"bucket={store.read('t').where('key = 7').first().bucket}"
+    damage(file for file in tmp_path.rglob("*.parquet") if file.parent.name != own)
+    assert bag(table.find_all(store, spark.range(7, 8))) == bag([(7, 0), (7, 1)])
+
+
 def test_a_keyed_table_follows_its_patches_through_full_copies(spark, store):
     def rows(*pairs):
         return frame(spark, "key string, value int", pairs)
@@ -83,6 +101,7 @@ def test_a_keyed_table_follows_its_patches_through_full_copies(spark, store):
     table.upsert(rows(("b", 3)), 3)
     table.upsert(rows(("d", 4)), 4)
     assert bag(table.read()) == bag([("a", 2), ("b", 3), ("c", 0), ("d", 4), (None, 0)])
+    assert bag(store.read("t")) == bag(table.read())
     assert [version.number for version in store.within("full").versions()] == [0, 3]
 
 

@@ -14,7 +14,15 @@ from termloom.streaming import jobs
 from termloom.streaming.runner import Pace
 from tests.support import small_release, tangled_release
 from tests.support.small_release import DEF, GB, PREF, SYN
-from tests.support.tables import TABLE_COLUMNS, add_part, assert_matches_sql, column, settings
+from tests.support.tables import (
+    TABLE_COLUMNS,
+    add_part,
+    assert_matches_sql,
+    bag,
+    column,
+    damage,
+    settings,
+)
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -44,19 +52,19 @@ def stop_at_next_commit(patch, *, completed):
 
 
 @pytest.mark.parametrize(
-    ("job", "feed", "commit_completed"),
+    ("job", "feed", "table", "commit_completed"),
     [
-        (jobs.stream_latest_versions, "delta_rows", False),
-        (jobs.stream_validate_changes, "delta_rows", True),
-        (jobs.stream_daily_change_counts, "delta_rows", True),
-        (jobs.stream_shadowed_changes, "delta_rows", False),
-        (jobs.stream_pair_text_with_members, "delta_rows", True),
-        (jobs.stream_refresh_terms, "delta_rows", True),
-        (jobs.stream_release_lines, "release_lines", False),
+        (jobs.stream_latest_versions, "delta_rows", "versions", False),
+        (jobs.stream_validate_changes, "delta_rows", "changes", True),
+        (jobs.stream_daily_change_counts, "delta_rows", "daily_counts", True),
+        (jobs.stream_shadowed_changes, "delta_rows", "alerts", False),
+        (jobs.stream_pair_text_with_members, "delta_rows", "pairs", True),
+        (jobs.stream_refresh_terms, "delta_rows", "terms", True),
+        (jobs.stream_release_lines, "release_lines", "concepts", False),
     ],
 )
 def test_a_shuffled_feed_with_a_stop_in_the_middle(
-    spark, tmp_path, monkeypatch, job, feed, commit_completed
+    spark, tmp_path, monkeypatch, job, feed, table, commit_completed
 ):
     tables = tangled_release.tables(seed=2)
     data_dir, output_dir = write_all_but(tmp_path / "data", tables, feed), str(tmp_path / "out")
@@ -71,7 +79,15 @@ def test_a_shuffled_feed_with_a_stop_in_the_middle(
         job(spark, data_dir, output_dir, FILE_BY_FILE)
 
     add_part(data_dir, feed, rows[2::3])
-    assert_matches_sql(job(spark, data_dir, output_dir, FILE_BY_FILE), job, data_dir)
+    result = job(spark, data_dir, output_dir, FILE_BY_FILE)
+    assert_matches_sql(result, job, data_dir)
+
+    stored = TableStore(spark, output_dir).read(table)
+    assert not any(name.startswith("_") for name in stored.columns)
+    if feed == "delta_rows":
+        assert_matches_sql(stored.select(*result.columns), job, data_dir)
+    else:
+        assert stored.count() == sum(column(result.where("source_table LIKE 'concept%'"), "n_rows"))
 
 
 def change(delta_id, source_table, key, active=1, **values):
@@ -110,7 +126,23 @@ def test_a_refresh_rewrites_only_the_terms_that_a_batch_can_affect(spark, tmp_pa
         add_part(data_dir, "delta_rows", changes)
         terms = jobs.stream_refresh_terms(spark, data_dir, store.root)
         assert_matches_sql(terms, jobs.stream_refresh_terms, data_dir)
-        assert set(column(store.read("terms"), "term_id")) == affected
+        assert set(column(store.read_written("terms", [store.latest()]), "term_id")) == affected
+
+
+def test_a_late_member_reads_only_nearby_days_and_replaces_the_unpaired_row(spark, tmp_path):
+    data_dir, store = str(tmp_path / "data"), TableStore(spark, str(tmp_path / "out"))
+    september = {"changed_at": datetime(2025, 9, 1, tzinfo=timezone.utc)}
+    texts = [change(1, "description_no_no", "n1"), change(2, "description_no_no", "n1") | september]
+    add_part(data_dir, "delta_rows", texts)
+    unpaired = jobs.stream_pair_text_with_members(spark, data_dir, store.root)
+    assert column(unpaired, "member_table") == [None, None]
+
+    damage(max((tmp_path / "out").rglob("day=*")).glob("*.parquet"))
+    member = change(3, "language_nb_no", "b1", referenced_component_id="n1")
+    add_part(data_dir, "delta_rows", [member])
+    jobs.stream_pair_text_with_members(spark, data_dir, store.root)
+    pairs = store.read("pairs").select("text_delta_id", "member_delta_id")
+    assert bag(pairs) == bag([(1, 3), (2, None)])
 
 
 def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, tmp_path):

@@ -1,5 +1,9 @@
 """Stored tables end up the same however often, and in whatever pieces, they are updated."""
 
+from datetime import datetime
+
+import pytest
+
 from termloom import TableStore, read_snapshot
 from termloom.changes import jobs, upsert
 from termloom.sources.tables import read_changes
@@ -12,6 +16,22 @@ def test_merging_the_extension_again_changes_nothing(spark, tangled_dir, tmp_pat
     assert_matches_sql(merged, jobs.merge_extension_into_base, tangled_dir)
 
 
+@pytest.mark.parametrize("job", [jobs.merge_extension_into_base, jobs.apply_changes])
+def test_another_release_replaces_the_stored_one(spark, small_dir, tangled_dir, tmp_path, job):
+    job(spark, small_dir, str(tmp_path))
+    assert_matches_sql(job(spark, tangled_dir, str(tmp_path)), job, tangled_dir)
+
+
+def test_a_release_is_rebuilt_for_any_moment(spark, tangled_dir, tmp_path):
+    def as_of(*moment):
+        return jobs.release_as_of(spark, tangled_dir, str(tmp_path), datetime(*moment))
+
+    assert_matches_sql(as_of(2030, 1, 1), jobs.apply_changes, tangled_dir)
+    before_all = as_of(2025, 7, 28, 23, 59, 59).drop("delta_id")
+    assert bag(before_all) == bag(read_snapshot(spark, tangled_dir).stacked())
+    assert not as_of(2025, 7, 29).where("delta_id IS NOT NULL").isEmpty()
+
+
 def test_changes_may_be_applied_out_of_order_and_twice(spark, tangled_dir, tmp_path):
     store = TableStore(spark, str(tmp_path))
     snapshot, changes = read_snapshot(spark, tangled_dir), read_changes(spark, tangled_dir)
