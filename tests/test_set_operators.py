@@ -46,13 +46,15 @@ def test_fingerprints_are_equal_only_for_equal_sets(spark):
     assert len(set(prints.values())) == len(prints)
 
 
-def test_every_contained_set_is_found(spark):
+def test_every_contained_set_is_found_once_as_elements_arrive(spark):
     draw = random.Random(2)
     small = {n: {0, *draw.sample(range(12), draw.randint(0, 3))} for n in range(40)}
     large = {n: {0, *draw.sample(range(10), draw.randint(0, 7))} for n in range(40)}
     subsets = frame(spark, "subset int, element int", [(n, e) for n in small for e in small[n]])
     supersets = frame(spark, "superset int, element int", [(n, e) for n in large for e in large[n]])
-    contained = ContainmentIndex(subsets, supersets.where("superset < 3")).contained_in(supersets)
+    index = ContainmentIndex(subsets)
+    arrivals = ("superset < 3", "element % 3 = 0", "element % 3 < 2", "true")
+    contained = [row for part in arrivals for row in index.add(supersets.where(part)).collect()]
     assert bag(contained) == bag([(a, b) for a in small for b in large if small[a] <= large[b]])
 
 
