@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from termloom.catalog import all_jobs
 from termloom.lexicon.search import search
 from termloom.plans.publish import process_release, read_and_validate
+from termloom.plans.validation import decode_release
 from termloom.profile import USUAL_PROFILE, Profile
 from termloom.session import build_session
 from termloom.sources.folder import check_folder
@@ -49,10 +50,10 @@ def _check(args: argparse.Namespace) -> None:
 
 def _load(args: argparse.Namespace) -> None:
     """Store a folder with both packages, and its invalid rows, as a new data folder."""
-    release, reports = read_and_validate(
-        build_session(), args.input_dir, validate=args.validate, strict=args.strict
-    )
-    write_snapshot(release, args.data_dir, reports)
+    options = {"validate": args.validate, "strict": args.strict, "profile": _profile(args)}
+    release, reports = read_and_validate(build_session(), args.input_dir, **options)
+    # Later jobs know only the usual codes, so a profile's labels are applied now.
+    write_snapshot(decode_release(release) if args.profile else release, args.data_dir, reports)
 
 
 def _jobs(_args: argparse.Namespace) -> None:
@@ -137,7 +138,7 @@ def _parser() -> argparse.ArgumentParser:
         switch = argparse.BooleanOptionalAction
         loading.add_argument("--validate", action=switch, default=True, help="check every row")
         loading.add_argument("--strict", action="store_true", help="stop if any row is invalid")
-    for reading in (flatten, check):
+    for reading in (flatten, check, load):
         reading.add_argument("--profile", help="a JSON file of path_pattern, file_patterns, labels")
     run.add_argument("--moment", type=datetime.fromisoformat, help="a time, in UTC unless it says")
     run.add_argument("--sufficient-status", help="the status code of sufficiently defined concepts")

@@ -30,6 +30,14 @@ def test_flatten_takes_a_list_and_a_limit(input_dir, store, capsys):
     assert "Local bolt" in capsys.readouterr().out
 
 
+def test_a_profile_is_read_from_a_file(spark, input_dir, tmp_path):
+    profile = tmp_path / "profile.json"
+    profile.write_text('{"labels": {"language_members": {"refset_id": {"777": "en-NO"}}}}')
+    assert main(["load", input_dir, str(tmp_path / "data"), f"--profile={profile}"]) == 0
+    members = spark.read.parquet(str(tmp_path / "data/language_members.parquet"))
+    assert column(members.where("refset_id = 'en-NO'"), "id") == ["x2"]
+
+
 def test_a_refused_release_ends_with_an_error(input_dir, store, caplog):
     assert main(["flatten", input_dir, store.root, "--strict"]) == 1
     assert "invalid" in caplog.text
