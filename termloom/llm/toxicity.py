@@ -102,7 +102,7 @@ def toxicity_of(text: Column, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("score double, margin double, word string")
     def judge(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([model.judge(texts[rows]) for rows in text_slices(texts, 8 << 20)])
+        return pa.concat_arrays([model.judge(texts[rows]) for rows in text_slices(texts)])
 
     return judge(text)
 
@@ -134,17 +134,19 @@ def label_sentences(docs: DataFrame, per_document: int = 6) -> DataFrame:
     All sentences of a clean document are clean. Most of a toxic one's are too, so only the few
     with its most telling words are labelled toxic, and the others are left out.
     """
-    sentences = docs.withColumn("text", F.explode(F.split("text", _SENTENCE_BREAK)))
+    sentence = F.posexplode(F.split("text", _SENTENCE_BREAK)).alias("number", "text")
+    sentences, key = docs.select("doc_id", "label", sentence), ["doc_id", "number"]
+    suspects = sentences.where("label = 1")
     evidence = _evidence(docs.select("label", _words_of("text").alias("words")))
-    words = sentences.where("label = 1").withColumn("word", F.explode(_words_of("text")))
-    rated = join(words, evidence, "word").groupBy("doc_id", "text", "label")
-    rated = rated.agg(F.max("evidence").alias("evidence"))
-    toxic = (
-        top_per_group(rated, ["doc_id"], [F.desc("evidence"), "text"], per_document)
+    words = suspects.select(*key, F.explode(_words_of("text")).alias("word"))
+    rated = join(words, evidence, "word").groupBy(*key).agg(F.max("evidence").alias("evidence"))
+    telling = (
+        top_per_group(rated, ["doc_id"], [F.desc("evidence"), "number"], per_document)
         .withColumn("top", F.expr("max(evidence) OVER (PARTITION BY doc_id)"))
         .where(f"position = 1 OR evidence >= {_TELLING_SHARE} * top AND top > 0")
     )
-    return sentences.where("label = 0").select("text", "label").union(toxic.select("text", "label"))
+    toxic = suspects.join(telling, key, "left_semi")
+    return sentences.where("label = 0").unionByName(toxic).select("text", "label")
 
 
 def train_on_sentences(sentences: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -257,4 +259,6 @@ def _words_of(text: str) -> Column:
     def words(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([listed(texts[rows]) for rows in text_slices(texts)])
 
-    return F.filter(F.array_distinct(words(text)), lambda word: F.length(word) <= _PIECE_LENGTH)
+    # Marked so, the function is not copied into filters, each of which would start more workers.
+    found = words.asNondeterministic()(text)
+    return F.filter(F.array_distinct(found), lambda word: F.length(word) <= _PIECE_LENGTH)
