@@ -14,6 +14,9 @@ import tiktoken
 
 # How the byte-level vocabulary below splits text before merging.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Merging is quadratic in the length of a word, so texts are counted in chunks. A chunk ends before
+# a space, where that changes no token, unless it has none.
+_CHUNK = re.compile(r".{1,2048}(?:(?<=\S)(?= )|\Z)|.{1,2048}", re.DOTALL)
 _DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
@@ -85,4 +88,4 @@ class Vocabulary:
         encoding = tiktoken.Encoding(
             "chat", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={}
         )
-        return lambda text: len(encoding.encode_ordinary(text))
+        return lambda text: sum(map(len, map(encoding.encode_ordinary, _CHUNK.findall(text))))

@@ -44,6 +44,11 @@ def test_escaping_hides_control_strings_and_can_be_undone(text):
     assert list(TEMPLATE.parse(TEMPLATE.head(text) + escaped + TEMPLATE.end)) == [(text, text)]
 
 
+def test_every_part_of_a_huge_word_or_gap_is_counted():
+    text = "x" * 1_000_000 + " " * 1_000_000 + sentences(1, 2000)
+    assert BYTES.counter()(text) == len(text)
+
+
 def test_windows_keep_the_system_turn_and_mask_repeated_targets(spark):
     said = [("system", "s"), ("user", "u1."), ("assistant", "a1")]
     said += [("user", "u2."), ("assistant", "a2")]
