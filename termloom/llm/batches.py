@@ -11,8 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 Item = TypeVar("Item")
+Batches = Iterable[pa.RecordBatch]
 
 _ROWS_AT_A_TIME = 1024
+_PART_BYTES = 4 << 20
 
 
 def offsets_of(lengths: Iterable[int]) -> np.ndarray:
@@ -39,7 +41,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def rows_of(batches: Batches) -> Iterator[tuple]:
     """The rows of the batches as tuples of Python values."""
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_A_TIME):
@@ -60,13 +62,18 @@ def packed(items: Iterable[Item], size: Callable[[Item], int], limit: int) -> It
         yield pack
 
 
-def text_slices(texts: pa.Array, n_bytes: int = 4 << 20) -> Iterator[slice]:
+def text_slices(texts: pa.Array, n_bytes: int = _PART_BYTES) -> Iterator[slice]:
     """Consecutive slices that cover the texts, each of at most ``n_bytes`` and one more text."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     firsts = np.flatnonzero(np.diff(starts // n_bytes, prepend=-1)).tolist()
     return (slice(start, end) for start, end in pairwise([*firsts, len(texts)]))
 
 
+def parts_of(batches: Batches, column: str, n_bytes: int = _PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut by ``text_slices`` of one of their columns."""
+    return (batch[rows] for batch in batches for rows in text_slices(batch[column], n_bytes))
+
+
 class Words(NamedTuple):
     """The words of several texts: text ``i`` has ``ids[offsets[i]:offsets[i + 1]]``."""
 

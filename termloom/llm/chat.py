@@ -23,14 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from termloom.llm.batches import packed, rows_of
+from termloom.llm.batches import Batches, packed, rows_of
 from termloom.llm.chat_template import Template, Vocabulary
 from termloom.llm.staging import settle_counted
 from termloom.operators.joins import anti_join, join
 from termloom.operators.ranking import sequence_groups
 
-Batches = Iterable[pa.RecordBatch]
-
 _MARKERS_PER_TURN = 3
 _BATCH_CHARACTERS = 2 << 20
 _ORDER = ["is_unnumbered", "turn", "role", "text"]

@@ -15,7 +15,7 @@ between two documents of a bucket is lost:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -26,14 +26,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm.batches import offsets_of, ranges, rows_of, text_slices
+from termloom.llm.batches import Batches, offsets_of, parts_of, ranges, rows_of
 from termloom.llm.minhash import CirculantMinHash, shingle_sets
 from termloom.llm.staging import settle, settle_counted
 from termloom.operators.components import connected_components
 from termloom.operators.joins import anti_join, join, with_group_totals
 
-Batches = Iterable[pa.RecordBatch]
-
 _SIGNED = "doc_id bigint, n_shingles bigint, set_hash binary, buckets array<bigint>"
 _LINK = "source bigint, target bigint"
 
@@ -197,48 +195,45 @@ def _tiles(pools: DataFrame, block_bytes: int) -> DataFrame:
 
 def _sign(batches: Batches, similarity: Similarity) -> Iterator[pa.RecordBatch]:
     minhash = CirculantMinHash(similarity.n_bands, similarity.band_size, similarity.seed)
-    for batch in batches:
-        for part in (batch[rows] for rows in text_slices(batch["text"])):
-            sets = shingle_sets(part["text"], similarity.shingle_words)
-            hashes = [
-                xxhash.xxh3_128_digest(shingles.tobytes()) if has_id and len(shingles) else None
-                for shingles, has_id in zip(sets, part["doc_id"].is_valid().to_pylist())
-            ]
-            yield pa.record_batch(
-                {
-                    "doc_id": part["doc_id"],
-                    "n_shingles": pa.array(map(len, sets), pa.int64()),
-                    "set_hash": pa.array(hashes, pa.binary()),
-                    "buckets": pa.array(map(minhash.buckets, sets), pa.list_(pa.int64())),
-                }
-            )
+    for part in parts_of(batches, "text"):
+        sets = shingle_sets(part["text"], similarity.shingle_words)
+        hashes = [
+            xxhash.xxh3_128_digest(shingles.tobytes()) if has_id and len(shingles) else None
+            for shingles, has_id in zip(sets, part["doc_id"].is_valid().to_pylist())
+        ]
+        yield pa.record_batch(
+            {
+                "doc_id": part["doc_id"],
+                "n_shingles": pa.array(map(len, sets), pa.int64()),
+                "set_hash": pa.array(hashes, pa.binary()),
+                "buckets": pa.array(map(minhash.buckets, sets), pa.list_(pa.int64())),
+            }
+        )
 
 
 def _verify_pairs(batches: Batches, similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in (batch[rows] for rows in text_slices(batch["text"])):
-            sides = [shingle_sets(part[c], similarity.shingle_words) for c in ("text", "hub_text")]
-            counts = [
-                (len(np.intersect1d(one, other, assume_unique=True)), len(one) + len(other))
-                for one, other in zip(*sides)
-            ]
-            pairs = pa.record_batch({"source": part["node"], "target": part["hub"]})
-            yield pairs.filter(similarity.links(*np.array(counts).T))
+    for part in parts_of(batches, "text"):
+        sides = [shingle_sets(part[c], similarity.shingle_words) for c in ("text", "hub_text")]
+        counts = [
+            (len(np.intersect1d(one, other, assume_unique=True)), len(one) + len(other))
+            for one, other in zip(*sides)
+        ]
+        pairs = pa.record_batch({"source": part["node"], "target": part["hub"]})
+        yield pairs.filter(similarity.links(*np.array(counts).T))
 
 
 def _list_shingles(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in (batch[rows] for rows in text_slices(batch["text"], 1 << 20)):
-            sets = shingle_sets(part["text"], size)
-            sizes = np.array([len(shingles) for shingles in sets])
-            yield pa.record_batch(
-                {
-                    "owner": np.repeat(part["owner"].to_numpy(), sizes),
-                    "node": np.repeat(part["node"].to_numpy(), sizes),
-                    "n_shingles": np.repeat(sizes, sizes),
-                    "shingle": np.concatenate(sets).view(np.int64),
-                }
-            )
+    for part in parts_of(batches, "text", 1 << 20):
+        sets = shingle_sets(part["text"], size)
+        sizes = np.array([len(shingles) for shingles in sets])
+        yield pa.record_batch(
+            {
+                "owner": np.repeat(part["owner"].to_numpy(), sizes),
+                "node": np.repeat(part["node"].to_numpy(), sizes),
+                "n_shingles": np.repeat(sizes, sizes),
+                "shingle": np.concatenate(sets).view(np.int64),
+            }
+        )
 
 
 def _link_tiles(batches: Batches, similarity: Similarity) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ weights and is fitted on a bounded sample. Scoring reads every word and needs no
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.attention import GatedAttention, fit_network
-from termloom.llm.batches import text_slices
+from termloom.llm.batches import Batches, parts_of, text_slices
 from termloom.llm.passages import PassageFeatures
 from termloom.llm.sampling import labelled_sample
 
@@ -113,11 +113,8 @@ def _common_words(sample: DataFrame) -> tuple[str, ...]:
     return tuple(row.word for row in counts.orderBy(F.desc("count"), "word").take(_N_COMMON_WORDS))
 
 
-def _describe(
-    batches: Iterable[pa.RecordBatch], features: PassageFeatures
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in (batch[rows] for rows in text_slices(batch["text"])):
-            rows, offsets = features.describe(part["text"])
-            passages = [bag.tobytes() for bag in np.split(rows, offsets[1:-1])]
-            yield part.select(["doc_id", "label"]).append_column("passages", pa.array(passages))
+def _describe(batches: Batches, features: PassageFeatures) -> Iterator[pa.RecordBatch]:
+    for part in parts_of(batches, "text"):
+        rows, offsets = features.describe(part["text"])
+        passages = [bag.tobytes() for bag in np.split(rows, offsets[1:-1])]
+        yield part.select(["doc_id", "label"]).append_column("passages", pa.array(passages))

@@ -14,7 +14,7 @@ Hashes only choose where bytes meet. Every match is decided on the bytes themsel
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, groupby
 from typing import NamedTuple
@@ -24,12 +24,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.llm.batches import packed, rows_of, runs, text_slices
+from termloom.llm.batches import Batches, packed, parts_of, rows_of, runs
 from termloom.llm.staging import settle, settle_counted
 from termloom.llm.suffix_array import MAX_SHARD_BYTES, Shard, anchors
 from termloom.operators.joins import anti_join, semi_join, stack_tables
 
-Batches = Iterable[pa.RecordBatch]
+# The start and the number of windows of each of a text's stretches, in turn.
+Stretches = list[int] | None
 
 # A text is known by its id and its hash, so that rows with a null or shared id stay apart.
 _KEY = ["text_id", "text_hash"]
@@ -211,24 +212,23 @@ def _index_shards(batches: Batches, window: int, shard_bytes: int) -> Iterator[p
 
 def _cut(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
     """The excerpt of each suspect stretch."""
-    for batch in batches:
-        for part in (batch[rows] for rows in text_slices(batch["bytes"])):
-            ranges = part["suspects"].flatten().to_numpy().reshape(-1, 2)
-            owners = np.repeat(np.arange(len(part)), part["anchors"].value_lengths())
-            texts = part["bytes"].to_pylist()
-            excerpts = [
-                texts[owner][start : start + n_windows + window - 1]
-                for owner, (start, n_windows) in zip(owners.tolist(), ranges.tolist())
-            ]
-            yield pa.record_batch(
-                {
-                    "anchor": part["anchors"].flatten(),
-                    "excerpt": pa.array(excerpts, pa.binary()),
-                    "lead": part["leads"].flatten(),
-                    **{name: part[name].take(owners) for name in _KEY},
-                    "start": ranges[:, 0].copy(),
-                }
-            )
+    for part in parts_of(batches, "bytes"):
+        ranges = part["suspects"].flatten().to_numpy().reshape(-1, 2)
+        owners = np.repeat(np.arange(len(part)), part["anchors"].value_lengths())
+        texts = part["bytes"].to_pylist()
+        excerpts = [
+            texts[owner][start : start + n_windows + window - 1]
+            for owner, (start, n_windows) in zip(owners.tolist(), ranges.tolist())
+        ]
+        yield pa.record_batch(
+            {
+                "anchor": part["anchors"].flatten(),
+                "excerpt": pa.array(excerpts, pa.binary()),
+                "lead": part["leads"].flatten(),
+                **{name: part[name].take(owners) for name in _KEY},
+                "start": ranges[:, 0].copy(),
+            }
+        )
 
 
 def _merge_shards(batches: Batches, window: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -255,16 +255,16 @@ def _merge_shards(batches: Batches, window: int, shard_bytes: int) -> Iterator[p
 
 
 def _removed_ranges(
-    n_bytes: int, window: int, *verdicts: list[int] | None
+    n_bytes: int, window: int, suspects: Stretches, cleared: Stretches, repeated: Stretches
 ) -> list[tuple[int, int]]:
     """The bytes under the windows that are suspect and not cleared, or repeated in their shard."""
-    if not any(verdicts):
+    if not (suspects or repeated):
         return []
     is_repeated = np.zeros(n_bytes, bool)
-    for stretches, verdict in zip(verdicts, (True, False, True)):
+    for stretches, value in ((suspects, True), (cleared, False), (repeated, True)):
         numbers = iter(stretches or ())
         for start, n_windows in zip(numbers, numbers):
-            is_repeated[start : start + n_windows] = verdict
+            is_repeated[start : start + n_windows] = value
     ranges: list[tuple[int, int]] = []
     for start, end in zip(*(bounds.tolist() for bounds in runs(is_repeated))):
         joins_last = ranges and start <= ranges[-1][1]
@@ -274,20 +274,19 @@ def _removed_ranges(
 
 def _remove(batches: Batches, window: int) -> Iterator[pa.RecordBatch]:
     range_type = pa.struct({"start": pa.int32(), "end": pa.int32()})
-    for batch in batches:
-        for part in (batch[rows] for rows in text_slices(batch["bytes"])):
-            sizes, removed, kept = [], [], []
-            for _, text, *verdicts in rows_of([part]):
-                ranges = _removed_ranges(len(text), window, *verdicts)
-                bounds = iter([0, *(bound for pair in ranges for bound in pair), len(text)])
-                sizes.append(len(text))
-                removed.append(ranges)
-                kept.append(b"".join(text[start:end] for start, end in zip(bounds, bounds)))
-            yield pa.record_batch(
-                {
-                    "doc_id": part["doc_id"],
-                    "n_bytes": pa.array(sizes, pa.int64()),
-                    "removed": pa.array(removed, pa.list_(range_type)),
-                    "kept": pa.array(kept, pa.binary()),
-                }
-            )
+    for part in parts_of(batches, "bytes"):
+        sizes, removed, kept = [], [], []
+        for _, text, *stretches in rows_of([part]):
+            ranges = _removed_ranges(len(text), window, *stretches)
+            bounds = iter([0, *(bound for pair in ranges for bound in pair), len(text)])
+            sizes.append(len(text))
+            removed.append(ranges)
+            kept.append(b"".join(text[start:end] for start, end in zip(bounds, bounds)))
+        yield pa.record_batch(
+            {
+                "doc_id": part["doc_id"],
+                "n_bytes": pa.array(sizes, pa.int64()),
+                "removed": pa.array(removed, pa.list_(range_type)),
+                "kept": pa.array(kept, pa.binary()),
+            }
+        )

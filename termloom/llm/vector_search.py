@@ -13,7 +13,7 @@ With the negated score as the distance, the best score is the usual lower bound.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from termloom.llm.batches import rows_of
+from termloom.llm.batches import Batches, rows_of
 from termloom.llm.staging import settle, settle_counted
 from termloom.operators.joins import join
 from termloom.operators.ranking import top_per_group
@@ -160,9 +160,7 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return matrix
 
 
-def _approximate(
-    batches: Iterable[pa.RecordBatch], bits: int, file_rows: int
-) -> Iterator[pa.RecordBatch]:
+def _approximate(batches: Batches, bits: int, file_rows: int) -> Iterator[pa.RecordBatch]:
     """Files whose cells hold equal shares of the file's own vectors in each dimension."""
     for batch in batches:
         for start in range(0, len(batch), file_rows):

@@ -26,13 +26,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from termloom.llm.batches import packed, rows_of
+from termloom.llm.batches import Batches, packed, rows_of
 from termloom.llm.staging import settle
 from termloom.operators.joins import join
 from termloom.sources.filesystem import FileSystem, literal_path
 
-Batches = Iterable[pa.RecordBatch]
-
 _RECORD_FIELDS = {
     "page_id": pa.int64(),
     "url": pa.string(),
