@@ -49,12 +49,13 @@ def test_a_replayed_number_is_appended_once(spark, store):
     assert store.read("a").count() == 3
 
 
-def test_appended_batches_are_merged_and_still_read_whole(spark, store):
+@pytest.mark.parametrize("folders", [["day"], []])
+def test_appended_batches_are_merged_and_still_read_whole(spark, store, folders):
     for number in [*range(9), 8, 9]:
         batch = spark.range(number, number + 1, numPartitions=1).selectExpr("id", "id % 2 AS day")
-        store.append({"a": batch}, number, partition_by=["day"])
+        store.append({"a": batch}, number, partition_by=folders)
     assert bag(store.read("a")) == bag([(number, number % 2) for number in range(10)])
-    assert len({file.parents[1] for file in files_of(store.read("a"))}) == 3
+    assert len({file.parents[len(folders)] for file in files_of(store.read("a"))}) == 3
     assert store.read("a", store.versions()[4]).count() == 5
 
 
