@@ -40,6 +40,15 @@ _FIRST_DAY, _LAST_DAY, _DAY_RADICES = date(1900, 1, 1), date(2099, 12, 31), [17,
 # The smallest number, and how many there are, among the octets of one, two and three digits.
 _OCTET_FLOORS, _OCTET_RADICES = [0, 10, 100], [10, 90, 156]
 _UNISSUED_AREA = 666
+# The countries whose IBANs end in a full group of four, by their length. Only that length tells
+# such an IBAN from a short word or number that follows it.
+_FULL_GROUP_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
 
 
 class _Kind(NamedTuple):
@@ -131,9 +140,14 @@ def _iban() -> _Kind:
             lambda new: F.format_string("%s%02d%s", country, check_digits(value, new), new),
         )
 
+    known_lengths = [
+        rf"(?:{countries})\d\d(?: [A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+        for length, countries in _FULL_GROUP_IBANS.items()
+    ]
+    any_length = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)"
     return _Kind(
         "iban",
-        r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)",
+        "|".join([*known_lengths, any_length]),
         lambda value: _number(value, 3, 2) == check_digits(value, account(value)),
         lambda value: _read_symbols(account(value)),
         write,
@@ -191,24 +205,25 @@ def _ssn() -> _Kind:
     return _Kind("ssn", pattern, F.isnotnull, read, write)
 
 
-def _card() -> _Kind:
-    def luhn(digits: Column) -> Column:
-        def weighted(digit: Column, at: Column) -> Column:
-            return F.when(at % 2 == 0, digit).otherwise(2 * digit - 9 * (digit > 4).cast("int"))
+def _luhn(digits: Column) -> Column:
+    def weighted(digit: Column, at: Column) -> Column:
+        return F.when(at % 2 == 0, digit).otherwise(2 * digit - 9 * (digit > 4).cast("int"))
+
+    terms = F.transform(F.reverse(digits), weighted)
+    return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10
 
-        terms = F.transform(F.reverse(digits), weighted)
-        return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10
 
+def _card() -> _Kind:
     def read(value: Column) -> tuple[Column, Column]:
         return _decimal(_let(_digits(value), lambda ds: F.slice(ds, 2, F.size(ds) - 2)))
 
     def write(value: Column, digits: Column) -> Column:
         body = F.concat(F.array(_number(value, 1, 1)), digits)
-        check_digit = (10 - luhn(F.concat(body, F.lit([0])))) % 10
+        check_digit = (10 - _luhn(F.concat(body, F.lit([0])))) % 10
         return _with_digits(value, F.concat(body, F.array(check_digit)))
 
     pattern = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
-    return _Kind("card", pattern, lambda value: luhn(_digits(value)) == 0, read, write)
+    return _Kind("card", pattern, lambda value: _luhn(_digits(value)) == 0, read, write)
 
 
 def _phone() -> _Kind:
@@ -232,7 +247,12 @@ def _phone() -> _Kind:
 
 _DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy")
 _KINDS = (_email(), _iban(), _ipv4(), *map(_date, _DATE_LAYOUTS), _ssn(), _card(), _phone())
-_ANY_VALUE = rf"(?<![\p{{L}}0-9])(?:{'|'.join(kind.pattern for kind in _KINDS)})(?![\p{{L}}0-9])"
+
+_START, _END = r"(?<![\p{L}0-9])", r"(?![\p{L}0-9])"
+_NO_CARD = "|".join(kind.pattern for kind in _KINDS if kind.name != "card")
+# A card beside other groups of four digits, such as a year, is told from them by its check digit.
+_GROUP_RUN = rf"\d{{4}}(?:[ -](?!(?:{_NO_CARD}){_END})\d{{4}}{_END}){{4,}}+"
+_ANY_VALUE = f"{_START}(?:{_GROUP_RUN}|{'|'.join(kind.pattern for kind in _KINDS)}){_END}"
 
 
 def feistel(digits: Column, radices: Column, tweak: Column, key: str) -> Column:
@@ -287,18 +307,51 @@ def _pseudonym(value: Column, key: str) -> Column:
     return _let(_kind_number(value), replace)
 
 
+def _cut_at_cards(run: Column) -> Column:
+    """A run of groups of four digits in pieces, of which each card is one; earlier cards win."""
+    stride, card_length = len("0000 "), len("0000 0000 0000 0000")
+
+    def cuts(group_sums: Column) -> Column:
+        def extend(found: Column, group: Column) -> Column:
+            is_card = sum(F.get(group_sums, group + n) for n in range(4)) % 10 == 0
+            start = group * stride
+            with_card = F.concat(found, F.array(start, start + card_length))
+            return F.when(is_card & (start >= F.element_at(found, -1)), with_card).otherwise(found)
+
+        return F.aggregate(F.sequence(F.lit(0), F.size(group_sums) - 4), F.lit([0]), extend)
+
+    def pieces(starts: Column) -> Column:
+        ends = F.array_append(F.slice(starts, 2, F.size(starts)), F.length(run))
+        return F.zip_with(starts, ends, lambda start, end: F.substring(run, start + 1, end - start))
+
+    group_sums = F.transform(F.split(run, "[ -]"), lambda group: _luhn(_digits(group)))
+    return _let(_let(group_sums, cuts), pieces)
+
+
 def _candidates(text: Column) -> Column:
-    """Every pattern needs a digit or an ``@``, which most texts are quickly seen to lack."""
-    return F.when(text.rlike("[0-9@]"), _all(text, _ANY_VALUE)).otherwise(F.array())
+    """The matches in a text, each as an array of the pieces that are validated one by one.
+
+    Every pattern needs a digit or an ``@``, which most texts are quickly seen to lack.
+    """
+
+    def pieces(match: Column) -> Column:
+        is_run = match.rlike(r"^\d{4}(?:[ -]\d{4}){4,}+$")
+        return F.when(is_run, _cut_at_cards(match)).otherwise(F.array(match))
+
+    matches = F.when(text.rlike("[0-9@]"), _all(text, _ANY_VALUE)).otherwise(F.array())
+    return F.transform(matches, pieces)
 
 
 def pseudonymized(text: Column, key: str) -> Column:
     """A struct of the ``text`` with pseudonyms in it, and ``n_replaced``, how many there are."""
 
-    def rewrite(values: Column) -> Column:
-        pseudonyms = F.transform(values, lambda value: _pseudonym(value, key))
-        new_text = F.when(F.size(values) > 0, _splice(text, _ANY_VALUE, pseudonyms)).otherwise(text)
-        valid = F.filter(values, lambda value: _kind_number(value).isNotNull())
+    def replacement(pieces: Column) -> Column:
+        return F.array_join(F.transform(pieces, lambda piece: _pseudonym(piece, key)), "")
+
+    def rewrite(matches: Column) -> Column:
+        spliced = _splice(text, _ANY_VALUE, F.transform(matches, replacement))
+        new_text = F.when(F.size(matches) > 0, spliced).otherwise(text)
+        valid = F.filter(F.flatten(matches), lambda piece: _kind_number(piece).isNotNull())
         return F.struct(new_text.alias("text"), F.size(valid).alias("n_replaced"))
 
     if not key:

@@ -30,6 +30,7 @@ LOOKALIKES = [
     "GB83WEST12345698765432",
     "version 4.0, page 12345, a4111111111111111",
     "name@host",
+    "1111 1111 1111 1111 1111 1111",
     "",
     None,
 ]
@@ -85,6 +86,23 @@ def test_values_are_replaced_side_by_side_in_long_texts(spark, pseudonyms):
     assert rewrite(spark, VALUES["card"][:1], "another key") != pseudonyms["card"][:1]
 
 
+def test_neighbouring_words_and_numbers_do_not_hide_a_value(spark):
+    values = ["4111 1111 1111 1111", "BE68 5390 0754 7034", "2024-02-29"]
+    settings = [
+        "in 2021 {0} was used",
+        "{0} 0427 and 1999 2021 {0}-0427",
+        "{0} {0} {0}",
+        "2021 {0} {2}",
+        "2021 {0} 12345",
+        "{1} EUR 20, {1} BANK, {1} {0}",
+        "1111 " * 20_000 + "2021 {0}",
+    ]
+    alone = rewrite(spark, values)
+    assert not set(alone) & set(values)
+    texts = [setting.format(*values) for setting in settings]
+    assert rewrite(spark, texts) == [setting.format(*alone) for setting in settings]
+
+
 def test_other_text_and_other_columns_stay(spark):
     docs = documents(spark, [(None, text) for text in LOOKALIKES], ["digits", "value", "x"])
     assert bag(pseudonymize(docs, KEY)) == bag(docs)
