@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from termloom.llm.batches import Batches, packed, rows_of
 from termloom.llm.chat_template import Template, Vocabulary
-from termloom.llm.staging import settle_counted
+from termloom.llm.staging import settle, settle_counted
 from termloom.operators.joins import anti_join, join
 from termloom.operators.ranking import sequence_groups
 
@@ -36,6 +37,7 @@ _WINDOWS = pa.schema(
     {
         "conv_id": pa.int64(),
         "first_turn": pa.int64(),
+        "next_turn": pa.int64(),
         "n_repeated": pa.int32(),
         "n_tokens": pa.int64(),
         "text": pa.string(),
@@ -53,6 +55,7 @@ _DIGESTS = pa.schema(
         "n_windows": pa.int64(),
     }
 )
+_DIGEST_OR_WINDOW = pa.schema({"digest": pa.struct(_DIGESTS), "window": pa.struct(_WINDOWS)})
 
 
 @dataclass(frozen=True)
@@ -68,12 +71,23 @@ class Budget:
 class _Turn(NamedTuple):
     conv_id: int | None
     section: int
+    last_section: int
     is_opening: bool | None
     is_context: bool
     role: str
     text: str
 
 
+class _Window(NamedTuple):
+    conv_id: int | None
+    first_turn: int
+    next_turn: int | None
+    n_repeated: int
+    n_tokens: int
+    text: str
+    loss_spans: list[dict]
+
+
 def format_chats(
     turns: DataFrame,
     vocabulary: Vocabulary,
@@ -83,8 +97,9 @@ def format_chats(
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into windows.
 
     A window has ``conv_id``, ``first_turn`` (the position from 0 of its first new turn),
-    ``n_repeated`` (the turns before that one), ``n_tokens``, ``text`` and ``loss_spans`` (ranges of
-    code points of ``text``). The system turn is a first turn with the role ``system``.
+    ``next_turn`` (the same of the window after it, or null), ``n_repeated`` (the turns before its
+    first new one), ``n_tokens``, ``text`` and ``loss_spans`` (ranges of code points of ``text``).
+    The system turn is a first turn with the role ``system``.
 
     Every row is a turn, also a repeated one. Turns go by ``turn`` with null last, then by role and
     text. A null role or text is empty, and rows without ``conv_id`` form one conversation. Nothing
@@ -115,13 +130,24 @@ def digest_windows(windows: DataFrame, template: Template = Template()) -> DataF
     """Read each conversation back from its windows, to prove that formatting lost nothing.
 
     ``turns_sha256`` digests role and text of each turn, each closed by a line feed. ``loss_chars``
-    and ``loss_sha256`` describe all text under the loss mask, unescaped. A conversation is streamed
-    through its digests window by window.
+    and ``loss_sha256`` describe all text under the loss mask, unescaped.
+
+    The windows may come in any order. A conversation that lies whole and in order in one partition,
+    as ``format_chats`` leaves all but the longest, is read there. Only the others are shuffled, and
+    then streamed through their digests window by window.
     """
-    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return ordered.select("conv_id", "n_repeated", "text", "loss_spans").mapInArrow(
-        partial(_digest, template=template), from_arrow_schema(_DIGESTS)
+    in_place = partial(_digest_in_place, template=template)
+    read = settle(
+        windows.select(*_Window._fields).mapInArrow(in_place, from_arrow_schema(_DIGEST_OR_WINDOW))
+    )
+    gathered = (
+        read.where(read["window"].isNotNull())
+        .select("window.*")
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "first_turn")
+        .mapInArrow(partial(_digest_sorted, template=template), from_arrow_schema(_DIGESTS))
     )
+    return read.where(read["digest"].isNotNull()).select("digest.*").union(gathered)
 
 
 def choose_spans(
@@ -143,24 +169,27 @@ def choose_spans(
 
 
 def _in_sections(turns: DataFrame, budget: Budget) -> DataFrame:
-    """Add ``section``, and copies of the turns that a later section needs as its context.
+    """Add ``section`` and ``last_section``, and copy the turns that a later section needs.
 
     ``is_opening`` says whether a turn is the first of a conversation of several sections.
     """
     size = budget.section_turns
     counts = turns.groupBy("conversation").agg(F.count("*").alias("n_turns"))
     long, n_long = settle_counted(counts.where(F.col("n_turns") > size))
-    uncut = turns.selectExpr("*", "0L AS section", "false AS is_opening", "false AS is_context")
+    uncut = turns.selectExpr(
+        "*", "0L AS section", "0L AS last_section", "false AS is_opening", "false AS is_context"
+    )
     if not n_long:
         return uncut
 
-    last_section = f"""CASE
-        WHEN position = 1 AND role = 'system' THEN (n_turns - 1) div {size}
+    needed_until = f"""CASE
+        WHEN position = 1 AND role = 'system' THEN last_section
         ELSE (least(position + {budget.history_turns}, n_turns) - 1) div {size} END"""
     sections = (
         sequence_groups(join(turns, long, "conversation"), ["conversation"], _ORDER)
         .withColumn("home", F.expr(f"(position - 1) div {size}"))
-        .withColumn("section", F.explode(F.expr(f"sequence(home, {last_section})")))
+        .withColumn("last_section", F.expr(f"(n_turns - 1) div {size}"))
+        .withColumn("section", F.explode(F.expr(f"sequence(home, {needed_until})")))
         .withColumns({"is_opening": F.expr("position = 1"), "is_context": F.expr("section > home")})
     )
     short = anti_join(uncut, long.select("conversation"), "conversation", unique=True)
@@ -181,7 +210,7 @@ def _section_windows(
     room = budget.max_tokens - sum(costs[:n_system])
     spans = list(choose_spans(costs[n_system:], max(0, n_context - n_system), room, budget))
 
-    n_seen = n_context
+    n_seen, offset = n_context, first.section * budget.section_turns - n_context
     for history, _, end in spans or [(0, 0, 0)]:
         shown = [*range(n_system), *range(n_system + history, n_system + end)]
         text, loss_spans = "", []
@@ -190,9 +219,11 @@ def _section_windows(
             if at >= n_seen and turns[at].role == "assistant":
                 loss_spans.append((len(text), len(text) + len(texts[at])))
             text += texts[at] + template.end
+        is_last = first.section == first.last_section and n_system + end == len(turns)
         yield {
             "conv_id": first.conv_id,
-            "first_turn": first.section * budget.section_turns + n_seen - n_context,
+            "first_turn": offset + n_seen,
+            "next_turn": None if is_last else offset + n_system + end,
             "n_repeated": sum(at < n_seen for at in shown),
             "n_tokens": sum(costs[at] for at in shown),
             "text": text,
@@ -214,24 +245,46 @@ def _format(
         yield pa.RecordBatch.from_pylist(rows, _WINDOWS)
 
 
-def _digest(batches: Batches, template: Template) -> Iterator[pa.RecordBatch]:
-    def read_back(conv_id: int | None, windows: Iterable[tuple]) -> dict:
-        counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows"), 0)
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        for _, n_repeated, formatted, loss_spans in windows:
-            for role, text in list(template.parse(formatted))[n_repeated:]:
-                turns.update(f"{role}\n{text}\n".encode())
-                counts["n_turns"] += 1
-            for span in loss_spans:
-                target = template.unescape(formatted[span["start"] : span["end"]])
-                loss.update(target.encode())
-                counts["loss_chars"] += len(target)
-            counts["formatted_chars"] += len(formatted)
-            counts["n_windows"] += 1
-        digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
-        return {"conv_id": conv_id, **counts, **digests}
-
-    conversations = groupby(rows_of(batches), key=lambda window: window[0])
-    results = (read_back(*conversation) for conversation in conversations)
-    for rows in packed(results, lambda row: row["formatted_chars"], _BATCH_CHARACTERS):
+def _conversations(batches: Batches) -> Iterator[Iterator[_Window]]:
+    """The runs of windows that belong to one conversation."""
+    windows = map(_Window._make, rows_of(batches))
+    return (run for _, run in groupby(windows, key=lambda window: window.conv_id))
+
+
+def _read_back(windows: Iterable[_Window], template: Template) -> dict:
+    row = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows"), 0)
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    for window in windows:
+        for role, text in list(template.parse(window.text))[window.n_repeated :]:
+            turns.update(f"{role}\n{text}\n".encode())
+            row["n_turns"] += 1
+        for span in window.loss_spans:
+            target = template.unescape(window.text[span["start"] : span["end"]])
+            loss.update(target.encode())
+            row["loss_chars"] += len(target)
+        row["conv_id"] = window.conv_id
+        row["formatted_chars"] += len(window.text)
+        row["n_windows"] += 1
+    return row | {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+
+
+def _digest_in_place(batches: Batches, template: Template) -> Iterator[pa.RecordBatch]:
+    """A ``digest`` of each conversation that is here whole and in order; each other ``window``."""
+
+    def outcomes() -> Iterator[tuple[int, dict]]:
+        for conversation in _conversations(batches):
+            for run in packed(conversation, lambda window: len(window.text), _BATCH_CHARACTERS):
+                if [*(w.first_turn for w in run), None] == [0, *(w.next_turn for w in run)]:
+                    digest = _read_back(run, template)
+                    yield digest["formatted_chars"], {"digest": digest}
+                else:
+                    yield from ((len(w.text), {"window": w._asdict()}) for w in run)
+
+    for pack in packed(outcomes(), itemgetter(0), _BATCH_CHARACTERS):
+        yield pa.RecordBatch.from_pylist([row for _, row in pack], _DIGEST_OR_WINDOW)
+
+
+def _digest_sorted(batches: Batches, template: Template) -> Iterator[pa.RecordBatch]:
+    digests = (_read_back(conversation, template) for conversation in _conversations(batches))
+    for rows in packed(digests, itemgetter("formatted_chars"), _BATCH_CHARACTERS):
         yield pa.RecordBatch.from_pylist(rows, _DIGESTS)

@@ -69,6 +69,7 @@ def test_windows_keep_the_system_turn_and_mask_repeated_targets(spark):
         ([0, 5], [], (5, 1, 77)),
         ([0, 6], ["a3"], (6, 1, 24)),
     ]
+    assert [window.next_turn for window in windows] == [4, 5, 6, None]
 
 
 @pytest.mark.parametrize("section_turns", [1024, 3])
@@ -85,8 +86,10 @@ def test_every_conversation_reads_back(spark, section_turns):
     rows += [(32, n, "assistant" if n else "system", f"turn {n}") for n in range(20)]
     budget = Budget(max_tokens=150, history_tokens=60, section_turns=section_turns)
     windows = format_chats(turns_of(spark, rows), BYTES, budget)
-    digests = digest_windows(windows).drop("formatted_chars", "n_windows")
-    assert bag(digests) == bag(list(expected_digests(rows)))
+    scattered = windows.repartition(3, "first_turn").sortWithinPartitions("conv_id", "first_turn")
+    for arranged in (windows, scattered):
+        digests = digest_windows(arranged).drop("formatted_chars", "n_windows")
+        assert bag(digests) == bag(list(expected_digests(rows)))
 
     for window in windows.where("conv_id <> 31").collect():
         assert window.n_tokens <= budget.max_tokens
