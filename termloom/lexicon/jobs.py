@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.lexicon import names, records, search, search_log, statistics, translation, wordings
+from termloom.lexicon.spelling import correct_words, corrected_searches
+from termloom.operators.staging import stage
 from termloom.plans.edition import read_edition
 from termloom.plans.flatten import definitions, terms
 from termloom.sources.store import TableStore
@@ -62,6 +64,20 @@ def search_terms(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFra
     return search_log.answer_searches(read_searches(spark, data_dir), index, limit)
 
 
+def search_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelt and broken-off words of the log, each with the indexed word it stands for."""
+    index = search.word_index(terms(read_edition(spark, data_dir)))
+    return correct_words(read_searches(spark, data_dir), index)
+
+
+def tolerant_search_terms(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+    """The best concepts for each search of the log, once its unknown words are corrected."""
+    searches = read_searches(spark, data_dir)
+    index = stage(search.word_index(terms(read_edition(spark, data_dir))))
+    corrected = stage(corrected_searches(searches, correct_words(searches, index)))
+    return search_log.answer_searches(corrected, index, limit)
+
+
 def search_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dialect, how often the search finds nothing and how high it ranks what users chose."""
     return search_log.search_quality(read_searches(spark, data_dir), search_terms(spark, data_dir))

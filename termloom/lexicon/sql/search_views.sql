@@ -18,3 +18,20 @@ FROM (SELECT search_id, concept_id, count(*)::INT AS n_words, sum(weight) AS sco
       FROM (SELECT DISTINCT search_id, lc, unnest(words) AS word FROM worded_searches)
       JOIN word_postings USING (lc, word) GROUP BY ALL)
 QUALIFY position <= 10;
+
+CREATE VIEW word_corrections AS
+SELECT lc, word, correction, if(is_slip, 'slip', 'completion') AS kind, n_searches
+FROM (SELECT *, list_bool_or([left(word, n - 1) = left(correction, n - 1) AND (
+                    word[n + 1:] IN (correction[n + 1:], correction[n:])
+                    OR word[n:] = correction[n + 1:]
+                    OR word[n:] = correction[n + 1] || correction[n] || correction[n + 2:])
+                  FOR n IN range(1, length(word) + 2)]) AS is_slip
+      FROM (SELECT lc, word, count(DISTINCT search_id) AS n_searches
+            FROM (SELECT search_id, lc, unnest(words) AS word FROM worded_searches)
+            ANTI JOIN word_postings USING (lc, word)
+            WHERE regexp_full_match(word, '\p{L}{4,64}') GROUP BY ALL)
+      JOIN (SELECT DISTINCT lc, word AS correction, n_concepts FROM word_postings
+            WHERE regexp_full_match(word, '\p{L}{4,64}')) USING (lc))
+WHERE is_slip OR starts_with(correction, word)
+QUALIFY row_number() OVER (PARTITION BY lc, word
+                           ORDER BY is_slip DESC, n_concepts DESC, correction) = 1;
