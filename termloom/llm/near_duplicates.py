@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from termloom.llm.batches import Batches, offsets_of, parts_of, ranges, rows_of
 from termloom.llm.minhash import CirculantMinHash, shingle_sets
-from termloom.llm.staging import settle, settle_counted
+from termloom.llm.staging import settle, settle_counted, shuffle_width
 from termloom.operators.components import connected_components
 from termloom.operators.joins import anti_join, join, with_group_totals
 
@@ -165,8 +166,11 @@ def _loners(pools: DataFrame, similarity: Similarity) -> DataFrame:
 def _tiles(pools: DataFrame, block_bytes: int) -> DataFrame:
     """Deal each pool into blocks, and bring together every two blocks that could hold a new link.
 
-    The owner's own documents are linked already, so their blocks do not meet each other.
+    The owner's own documents are linked already, so their blocks do not meet each other. Blocks are
+    made smaller than ``block_bytes`` where a pool of all the texts would not give each task a tile.
     """
+    n_bytes = pools.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block_bytes = min(block_bytes, n_bytes // isqrt(shuffle_width(pools)) + 1)
 
     def n_blocks(condition: str) -> str:
         return f"ceil(sum(if({condition}, octet_length(text), 0)) / {block_bytes})"

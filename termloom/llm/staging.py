@@ -28,3 +28,8 @@ def settle_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 def settle(rows: DataFrame) -> DataFrame:
     """``settle_counted`` without the count."""
     return settle_counted(rows)[0]
+
+
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of tasks that a shuffle of the rows deals them to."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

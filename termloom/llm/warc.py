@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from termloom.llm.batches import Batches, packed, rows_of
-from termloom.llm.staging import settle
+from termloom.llm.staging import settle, shuffle_width
 from termloom.operators.joins import join
 from termloom.sources.filesystem import FileSystem, literal_path
 
@@ -121,10 +121,9 @@ def read_warc(
         max_read=max_read,
     )
     # Index rows are far smaller than their records, so Spark must not merge partitions by size.
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (
         selection.select("file", "offset", "length")
-        .repartition(n_tasks, "file", F.expr(f"offset div {max_read}"))
+        .repartition(shuffle_width(selection), "file", F.expr(f"offset div {max_read}"))
         .sortWithinPartitions("file", "offset")
         .mapInArrow(read, from_arrow_schema(_RECORDS))
     )
