@@ -2,14 +2,17 @@
 
 Writing gives an index with the file, offset, length, URL and digest of every record. Each record
 is a gzip member of its own, so a reader filters the index with ordinary DataFrame operations and
-fetches only the byte ranges of the records that are left.
+fetches only the byte ranges of the records that are left. Archives from elsewhere are indexed in
+one pass, and are then read in the same way.
 
 Archives may lie on any storage that ``pyarrow.fs`` opens from a URI.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
@@ -45,7 +48,7 @@ _RECORDS = pa.schema({**_RECORD_FIELDS, "payload": pa.binary()})
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNKNOWN_URL = "urn:x-unknown:url"
 _GZIP = 16 + zlib.MAX_WBITS
-_BUFFER_BYTES = 4 << 20
+_BUFFER_BYTES, _CHUNK_BYTES = 4 << 20, 16 << 10
 
 
 class _Page(NamedTuple):
@@ -96,8 +99,25 @@ def write_warc(
     return read_index(spark, folder)
 
 
+def index_warc(spark: SparkSession, archives: str, folder: str) -> DataFrame:
+    """Index the ``.warc.gz`` files anywhere under ``archives`` in a new folder; returns the index.
+
+    The files stay where they are, and the index names them by URI. Each is streamed by one task,
+    which holds one record at a time. Records of every type are listed, with null for what they
+    lack. A file that is cut off, or whose records are not gzipped one by one, is an error.
+    """
+    (
+        spark.read.format("binaryFile")
+        .load(literal_path(archives), recursiveFileLookup=True, pathGlobFilter="*.warc.gz")
+        .select("_metadata.file_path")
+        .mapInArrow(_index_files, from_arrow_schema(_INDEX))
+        .write.parquet(f"{folder}/index")
+    )
+    return read_index(spark, folder)
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """One row for each record of the archives in a folder that ``write_warc`` wrote."""
+    """One row for each record that ``write_warc`` or ``index_warc`` has listed in a folder."""
     return spark.read.schema(from_arrow_schema(_INDEX)).parquet(literal_path(f"{folder}/index"))
 
 
@@ -107,8 +127,8 @@ def read_warc(
     """The records that the given rows of a folder's index point to, one for each row.
 
     Returns ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_digest`` and
-    ``payload``, all parsed from the archive. A revisit has no payload; see ``resolve_revisits``. A
-    payload that does not match its digest is an error.
+    ``payload``, all parsed from the archive. Only a response has a payload, its body as it was
+    sent; see ``resolve_revisits``. A payload that does not match its digest is an error.
 
     Records at most ``max_gap`` bytes apart are fetched in one read of up to ``max_read`` bytes.
     Work is dealt out by regions of that size, so one large file is read by many tasks.
@@ -191,29 +211,75 @@ def _format_record(page: _Page, folder: str, date: str) -> bytes:
     return f"WARC/1.1\r\n{head}\r\n".encode() + block + b"\r\n\r\n"
 
 
+def _parse_digest(labelled: str) -> tuple[str, str]:
+    """The algorithm, and the value in hex, of a digest that is written in hex or in base 32."""
+    label, _, value = labelled.partition(":")
+    algorithm = label.lower().replace("-", "")
+    value = value.rstrip("=")
+    if len(value) != 2 * hashlib.new(algorithm).digest_size:
+        value = base64.b32decode(value + "=" * (-len(value) % 8), casefold=True).hex()
+    return algorithm, value.lower()
+
+
 def _parse_record(record: bytes) -> dict:
     head, _, rest = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
-    payload = None
-    if fields["WARC-Type"] == "response":
-        payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
-        if hashlib.sha256(payload).hexdigest() != digest:
-            raise ValueError(f"record {fields['WARC-Record-ID']} does not match its digest")
+    lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")[1:]
+    fields = {name.lower(): value.strip() for name, value in (line.split(":", 1) for line in lines)}
+    length = int(fields["content-length"])
+    if len(rest) < length or rest[length:].strip():
+        raise ValueError(f"record {fields['warc-record-id']} is not a gzip member of its own")
+
+    algorithm, digest, payload = "sha256", None, None
+    if "warc-payload-digest" in fields:
+        algorithm, digest = _parse_digest(fields["warc-payload-digest"])
+    if fields["warc-type"] == "response":
+        payload = rest[:length]
+        if fields.get("content-type", "").startswith("application/http"):
+            payload = payload.partition(b"\r\n\r\n")[2]
+        stated, digest = digest, hashlib.new(algorithm, payload).hexdigest()
+        if stated not in (None, digest):
+            raise ValueError(f"record {fields['warc-record-id']} does not match its digest")
 
     def number(name: str) -> int | None:
         return int(fields[name]) if name in fields else None
 
+    url = fields.get("warc-target-uri")
     return {
-        "page_id": number("Page-ID"),
-        "url": None if fields["WARC-Target-URI"] == _UNKNOWN_URL else fields["WARC-Target-URI"],
-        "record_type": fields["WARC-Type"],
-        "refers_to": number("Refers-To-Page-ID"),
+        "page_id": number("page-id"),
+        "url": None if url == _UNKNOWN_URL else url,
+        "record_type": fields["warc-type"],
+        "refers_to": number("refers-to-page-id"),
         "payload_digest": digest,
         "payload": payload,
     }
 
 
+def _gzip_members(stream: pa.NativeFile) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, the length and the unpacked content of each member of a gzip stream."""
+    end, chunk = 0, b""
+    while chunk := chunk or stream.read(_CHUNK_BYTES):
+        start, gzip, pieces = end, zlib.decompressobj(_GZIP), []
+        while not gzip.eof:
+            if not (chunk := chunk or stream.read(_CHUNK_BYTES)):
+                raise ValueError(f"the archive is cut off in the record at byte {start}")
+            pieces.append(gzip.decompress(chunk))
+            end, chunk = end + len(chunk) - len(gzip.unused_data), gzip.unused_data
+        yield start, end - start, b"".join(pieces)
+
+
+def _index_files(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def entries() -> Iterator[dict]:
+        for (uri,) in rows_of(batches):
+            files, path = fs.FileSystem.from_uri(uri)
+            with files.open_input_stream(path, None, _BUFFER_BYTES) as archive:
+                for offset, length, record in _gzip_members(archive):
+                    place = {"file": uri, "offset": offset, "length": length}
+                    yield _parse_record(record) | place | {"payload": None}
+
+    for rows in packed(entries(), lambda entry: entry["length"], _BUFFER_BYTES):
+        yield pa.RecordBatch.from_pylist(rows, _INDEX)
+
+
 def _write_files(
     batches: Batches, folder: str, date: str, file_bytes: int, level: int
 ) -> Iterator[pa.RecordBatch]:
@@ -262,12 +328,11 @@ def coalesce_ranges(
 def _read_ranges(
     batches: Batches, folder: str, max_gap: int, max_read: int
 ) -> Iterator[pa.RecordBatch]:
-    files, path = fs.FileSystem.from_uri(folder)
-
     def records() -> Iterator[bytes]:
         for name, entries in groupby(rows_of(batches), key=lambda entry: entry[0]):
             ranges = ((offset, offset + length) for _, offset, length in entries)
-            with files.open_input_file(f"{path}/{name}") as archive:
+            files, path = fs.FileSystem.from_uri(name if ":/" in name else f"{folder}/{name}")
+            with files.open_input_file(path) as archive:
                 for read in coalesce_ranges(ranges, max_gap, max_read):
                     base = read[0][0]
                     data = archive.read_at(read[-1][1] - base, base)

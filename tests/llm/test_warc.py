@@ -1,13 +1,15 @@
 """WARC archives: an exact round trip, the record format and selective reads."""
 
+import base64
 import gzip
 import hashlib
+import random
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from termloom.llm.warc import coalesce_ranges, read_warc, resolve_revisits, write_warc
+from termloom.llm.warc import coalesce_ranges, index_warc, read_warc, resolve_revisits, write_warc
 from tests.llm.corpus import sentences
 from tests.support.tables import bag, frame
 
@@ -24,6 +26,13 @@ PAGES = [
 ]
 
 
+def record(kind, block, *fields):
+    """A made-up record in the style of another crawler."""
+    head = ["WARC/1.0", f"warc-type:{kind}", "WARC-Record-ID: <urn:x:1>", *fields]
+    head = "\r\n".join([*head, f"Content-Length: {len(block)}"]).encode()
+    return b"\r\n\r\n".join([head, block, b""])
+
+
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("warc") / "crawl 1"
@@ -79,6 +88,54 @@ def test_a_range_that_is_no_record_is_an_error(archive):
         read_warc(index.limit(1).withColumn("offset", F.col("offset") + 1), str(folder)).collect()
 
 
+def test_indexing_the_written_files_finds_the_same_records(spark, archive, tmp_path):
+    index, folder = archive
+    rebuilt = index_warc(spark, str(folder), str(tmp_path))
+    assert bag(rebuilt.drop("file", "url")) == bag(index.drop("file", "url"))
+    assert bag(read_warc(rebuilt, str(tmp_path))) == bag(read_warc(index, str(folder)))
+
+
+def test_archives_from_elsewhere_are_indexed_and_read(spark, tmp_path):
+    body, url = random.Random(1).randbytes(100_000), "http://a.example/"
+    sha1 = hashlib.sha1(body)
+    fields = [
+        f"WARC-Target-URI: {url}",
+        f"WARC-Payload-Digest: sha1:{base64.b32encode(sha1.digest()).decode()}",
+        "Content-Type: application/http;\r\n msgtype=response",
+    ]
+    records = [
+        record("warcinfo", b"software: test"),
+        record("response", b"HTTP/1.1 200 OK\r\n\r\n" + body, *fields),
+        record("revisit", b"", *fields),
+        record("response", b"192.0.2.1", "Content-Type: text/dns"),
+    ]
+    (tmp_path / "crawl 2").mkdir()
+    (tmp_path / "crawl 2" / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    index = index_warc(spark, str(tmp_path / "crawl 2"), str(tmp_path))
+    assert index.count() == len(records)
+    read = resolve_revisits(read_warc(index, str(tmp_path)), size=F.length("payload"))
+    assert bag(read.select("record_type", "url", "payload_digest", "size")) == bag(
+        [
+            ("response", url, sha1.hexdigest(), len(body)),
+            ("revisit", url, sha1.hexdigest(), len(body)),
+            ("response", None, hashlib.sha256(b"192.0.2.1").hexdigest(), 9),
+        ]
+    )
+
+
+@pytest.mark.parametrize("complaint", ["cut off", "member of its own", "match its digest"])
+def test_a_damaged_archive_is_not_indexed(spark, tmp_path, complaint):
+    wrong_digest = f"WARC-Payload-Digest: sha256:{'0' * 64}"
+    damaged = {
+        "cut off": gzip.compress(record("warcinfo", b""))[:-5],
+        "member of its own": gzip.compress(record("warcinfo", b"") * 2),
+        "match its digest": gzip.compress(record("response", b"x", wrong_digest)),
+    }
+    (tmp_path / "a.warc.gz").write_bytes(damaged[complaint])
+    with pytest.raises(Exception, match=f"ValueError: .*{complaint}"):
+        index_warc(spark, str(tmp_path), str(tmp_path))
+
+
 def test_near_ranges_share_a_read_of_bounded_size():
     ranges = [(0, 10), (12, 20), (40, 50), (50, 90), (90, 130), (130, 400)]
     reads = list(coalesce_ranges(ranges, max_gap=5, max_read=60))
