@@ -12,7 +12,7 @@ Kind        Validation                                       What stays
 ``email``   a local part, ``@`` and a domain with a dot      domain, case, signs, non-ASCII
 ``iban``    mod-97 check digits                              country
 ``ipv4``    four numbers up to 255                           the width of each number
-``date``    a real day from 1900 to 2099                     order of the fields, separators
+``date``    a real day from 1900 to 2100                     layout; whether the day exceeds 12
 ``ssn``     an area, group and serial that can be issued     hyphens
 ``card``    13 to 19 digits with a Luhn check digit          first digit, grouping
 ``phone``   ``+`` and 8 to 15 digits, or a grouped 3-3-4     leading digits of the country code
@@ -27,7 +27,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -35,8 +35,13 @@ from pyspark.sql import functions as F
 
 _N_PASSES = 10
 
-# 17 times 4,297 is the number of days in these two centuries.
-_FIRST_DAY, _LAST_DAY, _DAY_RADICES = date(1900, 1, 1), date(2099, 12, 31), [17, 4297]
+_FIRST_YEAR, _N_YEARS, _FIRST_LEAP_YEAR = 1900, 201, 1904
+_COMMON_YEAR = [date(_FIRST_YEAR, 1, 1) + timedelta(days) for days in range(365)]
+# An early day of the month could be read as a month, and a late one could not.
+_EARLY_DAYS = "".join(f"{day:%m-%d} " for day in _COMMON_YEAR if day.day <= 12)
+_LATE_DAYS = "".join(f"{day:%m-%d} " for day in _COMMON_YEAR if day.day > 12)
+# Their products are the numbers of such days in all the years; the 49 leap days are late ones.
+_EARLY_RADICES, _LATE_RADICES = [201, 144], [10, 4447]
 # The smallest number, and how many there are, among the octets of one, two and three digits.
 _OCTET_FLOORS, _OCTET_RADICES = [0, 10, 100], [10, 90, 156]
 _UNISSUED_AREA = 666
@@ -80,6 +85,10 @@ def _number(text: Column, start: int, length: int) -> Column:
     return F.substring(text, start, length).try_cast("int")
 
 
+def _quotient(number: Column, divisor: Column | int) -> Column:
+    return F.floor(number / divisor).cast("int")
+
+
 def _digits(text: Column) -> Column:
     return _all(text, "[0-9]").cast("array<int>")
 
@@ -172,23 +181,52 @@ def _ipv4() -> _Kind:
 
 
 def _date(layout: str) -> _Kind:
-    """Dates in a layout such as ``dd.MM.yyyy``. All layouts share one permutation of the days."""
+    """Dates in a layout such as ``dd.MM.yyyy``. All layouts share one permutation of the days.
+
+    Early days stay early and late days late. A date that can only be read day first thus keeps
+    that reading, and its pseudonym is never spelled like that of a date which has the month first.
+    Days are numbered year by year, with the leap days after all others.
+    """
+    stride = len("01-01 ")
+
+    def field(value: Column, name: str) -> Column:
+        return F.substring(value, layout.index(name) + 1, len(name))
+
+    def by_day(value: Column, early: object, late: object) -> Column:
+        return F.when(field(value, "dd") <= "12", F.lit(early)).otherwise(F.lit(late))
 
-    def day_of(value: Column) -> Column:
-        fields = [F.substring(value, layout.index(f) + 1, len(f)) for f in ("yyyy", "MM", "dd")]
-        return F.concat_ws("-", *fields).try_cast("date")
+    def calendar(value: Column) -> tuple[Column, Column, Column]:
+        days = by_day(value, _EARLY_DAYS, _LATE_DAYS)
+        return days, _quotient(F.length(days), stride), by_day(value, _EARLY_RADICES, _LATE_RADICES)
+
+    def is_valid(value: Column) -> Column:
+        day = F.concat_ws("-", *(field(value, f) for f in ("yyyy", "MM", "dd"))).try_cast("date")
+        return F.year(day).between(_FIRST_YEAR, _FIRST_YEAR + _N_YEARS - 1)
 
     def read(value: Column) -> tuple[Column, Column]:
-        days, radix = F.datediff(day_of(value), F.lit(_FIRST_DAY)), _DAY_RADICES[1]
-        return F.array(F.floor(days / radix).cast("int"), days % radix), F.lit(_DAY_RADICES)
+        days, per_year, radices = calendar(value)
+        year = field(value, "yyyy").try_cast("int")
+        at = F.instr(days, F.concat_ws("-", field(value, "MM"), field(value, "dd")))
+        common = (year - _FIRST_YEAR) * per_year + _quotient(at, stride)
+        leap = _N_YEARS * per_year + _quotient(year - _FIRST_LEAP_YEAR, 4)
+        number = F.when(at > 0, common).otherwise(leap)
+        return _let(number, lambda n: F.array(_quotient(n, radices[1]), n % radices[1])), radices
+
+    def write(value: Column, digits: Column) -> Column:
+        days, per_year, radices = calendar(value)
+
+        def day(number: Column) -> Column:
+            month_and_day = F.substring(days, number % per_year * stride + 1, stride - 1)
+            common = F.concat_ws("-", _FIRST_YEAR + _quotient(number, per_year), month_and_day)
+            leap_number = number - _N_YEARS * per_year
+            leap = F.format_string("%d-02-29", _FIRST_LEAP_YEAR + 4 * leap_number)
+            return F.when(leap_number < 0, common).otherwise(leap)
 
-    def write(_: Column, digits: Column) -> Column:
-        day = F.date_add(F.lit(_FIRST_DAY), digits[0] * _DAY_RADICES[1] + digits[1])
         order = layout.replace("yyyy", "$1").replace("MM", "$2").replace("dd", "$3")
-        return F.regexp_replace(day.cast("string"), r"(\d+)-(\d+)-(\d+)", order)
+        year_first = _let(digits[0] * radices[1] + digits[1], day)
+        return F.regexp_replace(year_first, r"(\d+)-(\d+)-(\d+)", order)
 
-    pattern = re.sub("[yMd]", r"\\d", re.escape(layout))
-    return _Kind("date", pattern, lambda v: day_of(v).between(_FIRST_DAY, _LAST_DAY), read, write)
+    return _Kind("date", re.sub("[yMd]", r"\\d", re.escape(layout)), is_valid, read, write)
 
 
 def _ssn() -> _Kind:

@@ -2,7 +2,7 @@
 
 import ipaddress
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +77,17 @@ def test_equal_values_stay_linked_however_they_are_written(pseudonyms):
     assert len(set(map(datetime.strptime, pseudonyms["date"], layouts))) == 1
 
 
+def test_dates_are_permuted_and_their_two_readings_never_collide(spark):
+    first, last = datetime(1900, 1, 1), datetime(2100, 12, 31)
+    days = [first + timedelta(n) for n in range((last - first).days + 1)]
+    spellings = sorted({f"{day:{layout}}" for day in days for layout in ("%m/%d/%Y", "%d/%m/%Y")})
+    texts = [", ".join(spellings[at : at + 1000]) for at in range(0, len(spellings), 1000)]
+    docs = documents(spark, list(enumerate(texts))).repartition(8)
+    replaced = ", ".join(row.text for row in sorted(pseudonymize(docs, KEY).collect())).split(", ")
+    assert sorted(replaced) == spellings
+    assert sum(new == old for new, old in zip(replaced, spellings)) < 20
+
+
 def test_values_are_replaced_side_by_side_in_long_texts(spark, pseudonyms):
     def text(table):
         values = " ".join(table[kind][0] for kind in ("ipv4", "phone", "card", "email", "date"))
