@@ -6,12 +6,14 @@ diluted by the text around it. Training is that of a multiple-instance machine (
 toxic sentence on the other. Rounds alternate between Spark, which scores all words of the sample to
 find the witnesses and the clean words that look most like them, and a solver that sees only those.
 
-Disguises are met in two ways. Signs inside a word are dropped and spaced-out letters are joined,
-and the kernel tolerates the inserted letters and digits that remain.
+Disguises are met in three ways. Signs inside a word are dropped and spaced-out letters are joined.
+A word padded with digits or drawn-out letters is also judged without them. The kernel tolerates
+the insertions and gaps that remain.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +32,8 @@ from termloom.operators.ranking import top_per_group
 
 _SENTENCE_BREAK = r"(?<=\S\S[.!?])\s+|\n+"
 _MIN_SPACED_LETTERS = 3
+# Digits between letters, and the repeats of a character that comes three times or more in a row.
+_PADDING = re.compile(r"(?<=(\D))(?:\d+(?=\D)|\1\1+)")
 # A longer word is judged in overlapping pieces of this length.
 _PIECE_LENGTH = 64
 # Inflected forms pool their evidence under the beginnings of these lengths.
@@ -231,7 +235,16 @@ def _calibrated(model: ToxicityModel, margins: np.ndarray, labels: np.ndarray) -
 
 
 def _margins(machine: WordMachine, words: pa.Array) -> np.ndarray:
+    """Each word's margin as it is written or without its padding, whichever is larger."""
     words = words.to_numpy(zero_copy_only=False).tolist()
+    margins = _margins_as_written(machine, words)
+    padded = [at for at, padding in enumerate(map(_PADDING.search, words)) if padding]
+    bare = _margins_as_written(machine, [_PADDING.sub("", words[at]) for at in padded])
+    margins[padded] = np.maximum(margins[padded], bare)
+    return margins
+
+
+def _margins_as_written(machine: WordMachine, words: list[str]) -> np.ndarray:
     margins = machine.margins([word[:_PIECE_LENGTH] for word in words])
     for at, word in enumerate(words):
         if len(word) > _PIECE_LENGTH:

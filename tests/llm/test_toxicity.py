@@ -85,6 +85,12 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     assert min(found) >= 0.3
 
 
+def test_padding_does_not_lower_the_score_of_an_insult(spark, model):
+    plain, *padded = scores(spark, model, ["dimwit", "d1i2m3w4i5t", "diiiiimwiiit", "dim24witttt"])
+    assert min(padded) >= plain >= 0.3
+    assert max(scores(spark, model, ["b1a2d3e", "baaaade", "2000", "x86y"])) < 0.3
+
+
 def test_odd_texts_are_clean_and_an_empty_table_stays_empty(spark, model):
     odd = [None, "", "?!", "ba" * 50_000, sentences(1, 5000), None]
     assert max(scores(spark, model, odd)) < 0.3
