@@ -29,6 +29,8 @@ def word_index(terms: DataFrame) -> DataFrame:
     )
     # Staged so that the planner sees its size, and does not shuffle the postings by dialect.
     dialects = stage(postings.groupBy("lc").agg(F.count_distinct("concept_id").alias("n_all")))
+    # Read without their concepts, millions of postings would look small enough to broadcast.
+    postings = postings.hint("merge")
     counted = with_group_totals(postings, ["lc", "word"], F.count("*").alias("n_concepts"))
     return join(counted, dialects, "lc").selectExpr(
         "lc",

@@ -3,6 +3,9 @@
 No two words are ever compared. Each indexed word is filed under *patterns*: itself, itself with
 ``?`` for one letter, and its beginnings followed by ``*``. Only the commonest word of a pattern is
 kept, so each pattern of a typed word finds one row at most, however many words resemble it.
+
+Spark takes the patterns to be as small as the compressed file of their words, though they need
+hundreds of times its size in memory. So these joins ask for a merge, and nothing is broadcast.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ def correct_words(searches: DataFrame, index: DataFrame) -> DataFrame:
     known = stage(index.select(*_WORD, "n_concepts").where(is_spelled).distinct())
     typed = _searched_words(searches).where(is_spelled)
     typed = typed.groupBy(*_WORD).agg(F.count("*").alias("n_searches"))
-    unknown = anti_join(typed, known.select(*_WORD), _WORD, unique=True)
+    unknown = anti_join(typed, known.select(*_WORD).hint("merge"), _WORD, unique=True)
 
     any_letter = _at_each_letter("left(word, n - 1) || '?' || substr(word, n + 1)")
     beginnings = _at_each_letter("left(word, n) || '*'")
@@ -49,7 +52,7 @@ def correct_words(searches: DataFrame, index: DataFrame) -> DataFrame:
         "array(word || '?', word || '*')",
     )
     return (
-        join(probes, commonest, ["lc", "pattern"])
+        join(probes, commonest.hint("merge"), ["lc", "pattern"])
         .groupBy(*_WORD, "n_searches")
         .agg(F.expr("min(struct(endswith(pattern, '*') AS completes, commonest)) AS best"))
         .selectExpr(

@@ -4,6 +4,7 @@ import pytest
 
 from termloom.lexicon.spelling import correct_words, corrected_searches
 from tests.support.tables import bag, frame
+from tests.support.work import executed_plan
 
 INDEX = [
     ("nb", "blære", 3),
@@ -64,3 +65,7 @@ def test_known_words_short_words_and_numbers_stay(searches, corrections):
             (7, "blere"),
         ]
     )
+
+
+def test_neither_words_nor_patterns_are_broadcast(corrections, capsys):
+    assert "Broadcast" not in executed_plan(corrections, capsys)
