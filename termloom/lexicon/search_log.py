@@ -58,7 +58,9 @@ def answer_searches(searches: DataFrame, index: DataFrame, limit: int = 10) -> D
     )
     order = [F.desc("n_words"), F.round("score", 6).desc(), "concept_id"]
     answers = top_per_group(scored, ["question"], order, limit)
-    return join(join(searches, questions, ["lc", "words"]), answers, "question").select(
+    # A log compresses so well that Spark would broadcast one that is far too large for that.
+    numbered = join(searches, questions.hint("merge"), ["lc", "words"])
+    return join(numbered, answers.hint("merge"), "question").select(
         "search_id", "position", "concept_id", "n_words", "score"
     )
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from termloom.lexicon.jobs import tolerant_search_terms
 from termloom.lexicon.spelling import correct_words, corrected_searches
 from tests.support.tables import bag, frame
 from tests.support.work import executed_plan
@@ -69,3 +70,10 @@ def test_known_words_short_words_and_numbers_stay(searches, corrections):
 
 def test_neither_words_nor_patterns_are_broadcast(corrections, capsys):
     assert "Broadcast" not in executed_plan(corrections, capsys)
+
+
+def test_the_corrected_log_is_not_broadcast(spark, sample_dir, capsys):
+    plan = executed_plan(tolerant_search_terms(spark, sample_dir), capsys)
+    joins_of_the_log = [line for line in plan.splitlines() if "Join" in line and "words#" in line]
+    assert joins_of_the_log
+    assert not any("Broadcast" in line for line in joins_of_the_log)
