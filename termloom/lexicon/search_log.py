@@ -5,16 +5,15 @@ A search has ``search_id``, ``lc``, ``search_text`` and ``chosen_concept_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.text import word_set, wording
 from termloom.lexicon.statistics import NONE
 from termloom.model import ENGLISH_DIALECTS, NORWEGIAN_DIALECTS
-from termloom.operators.joins import anti_join, join, semi_join, stack_tables, with_group_totals
-from termloom.operators.pairs import join_pairs
-from termloom.operators.parallel import stage_all
-from termloom.operators.ranking import top_per_group
+from termloom.operators.joins import anti_join, join, semi_join, with_group_totals
+from termloom.operators.overlaps import best_overlaps
+from termloom.operators.ranking import number_rows
 from termloom.operators.staging import stage
 
 _WORD = ["lc", "word"]
@@ -24,40 +23,20 @@ _POSTING = [*_WORD, "concept_id"]
 def answer_searches(searches: DataFrame, index: DataFrame, limit: int = 10) -> DataFrame:
     """Each search's best concepts by ``position``: most words matched, then highest ``score``.
 
-    Searches with the same words are answered once. A search's commonest word does not bring in all
-    its concepts: one that has no other of the words can place only if it is among that word's own
-    best. The word is then looked up for the candidates, so the result is still exact.
+    Searches with the same words are answered once. A common word does not bring all its concepts to
+    each search that has it, yet the result is exact; see ``best_overlaps``.
     """
     searches = searches.select("search_id", "lc", word_set("search_text").alias("words"))
-    questions, index = stage_all(
-        searches.groupBy("lc", "words").agg(F.min("search_id").alias("question")),
-        index.select(*_POSTING, "n_concepts", "weight"),
-    )
-    leaders = stage(top_per_group(index, _WORD, [F.round("weight", 6).desc(), "concept_id"], limit))
-    asked = join(
-        questions.select("question", "lc", F.explode("words").alias("word")),
-        leaders.where("position = 1").select(*_WORD, "n_concepts"),
-        _WORD,
-    )
-    # This window is no larger than one search text.
-    commonest = F.max(F.struct("n_concepts", "word")).over(Window.partitionBy("question"))["word"]
-    asked = stage(asked.select("question", *_WORD, commonest.alias("commonest")))
-
-    by_rare_words = join_pairs(asked.where("word <> commonest"), index, _WORD)
-    by_commonest = join(asked.where("word = commonest"), leaders.select(*_POSTING), _WORD)
-    candidates = (
-        stack_tables([by_rare_words, by_commonest])
-        .groupBy("question", "lc", F.col("commonest").alias("word"), "concept_id")
-        .agg(F.count("weight").alias("n_rare"), F.sum("weight").alias("rare_weight"))
-    )
-    scored = join(candidates, index, _POSTING, "left").selectExpr(
-        "question",
-        "concept_id",
-        "int(n_rare) + int(weight IS NOT NULL) AS n_words",
-        "zeroifnull(rare_weight) + zeroifnull(weight) AS score",
-    )
-    order = [F.desc("n_words"), F.round("score", 6).desc(), "concept_id"]
-    answers = top_per_group(scored, ["question"], order, limit)
+    questions = stage(searches.groupBy("lc", "words").agg(F.min("search_id").alias("question")))
+    asked = questions.select("question", "lc", F.explode("words").alias("word"))
+    vocabulary, _ = number_rows(asked.groupBy(*_WORD).count(), ["count", *_WORD])
+    tokens = vocabulary.selectExpr(*_WORD, "position AS token").hint("merge")
+    answers = best_overlaps(
+        join(asked, tokens, _WORD).select("question", "token"),
+        join(index, tokens, _WORD).selectExpr("concept_id AS holder", "lc", "token", "weight"),
+        limit,
+        apart=["lc"],
+    ).toDF("question", "position", "concept_id", "n_words", "score")
     # A log compresses so well that Spark would broadcast one that is far too large for that.
     numbered = join(searches, questions.hint("merge"), ["lc", "words"])
     return join(numbered, answers.hint("merge"), "question").select(
