@@ -56,3 +56,12 @@ def test_common_words_do_not_bring_all_their_concepts_to_each_search(spark, comm
     with measured(spark) as work:
         assert len(search_log.answer_searches(*common_words).collect()) == 11_400
     assert 0 < work.shuffled < 1140 * 342
+
+
+def test_quality_is_measured_without_pairing_searches_and_concepts(spark, common_words):
+    searches, index = common_words
+    with measured(spark) as work:
+        quality = search_log.search_quality(searches, search_log.answer_searches(searches, index))
+        # The chosen concept comes first in the 18 searches that have both its words.
+        assert_same_rows(quality, [("nb", 1140, 0, 1140, 18, 18, 18 / 1140)])
+    assert 0 < work.shuffled < 1140 * 342
