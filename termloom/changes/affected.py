@@ -15,6 +15,7 @@ from termloom.changes.upsert import CHANGE_ORDER, updated_rows
 from termloom.functions.tables import from_tables, is_english, is_text
 from termloom.model import CONCEPTS, DESCRIPTIONS, MEMBERS, NORWEGIAN, TEXT_FAMILIES
 from termloom.operators.joins import not_null, semi_join, stack_tables
+from termloom.operators.sieve import sieve
 from termloom.operators.staging import stage
 from termloom.plans import flatten
 from termloom.plans.edition import Edition
@@ -36,8 +37,8 @@ def as_versions(rows: DataFrame) -> DataFrame:
 
 
 def scanning(versions: DataFrame) -> Finder:
-    """A finder that scans all versions, and shuffles none while Spark can broadcast the ids."""
-    return lambda column, ids: semi_join(versions, ids, column, unique=True)
+    """A finder that scans all versions, and shuffles few besides those that it finds."""
+    return lambda column, ids: semi_join(sieve(versions, ids, column), ids, column, unique=True)
 
 
 class AffectedTerms:
