@@ -1,14 +1,15 @@
 """Keeping the published terms table current, recomputing only the terms that a batch can affect.
 
-The snapshot and all changes are kept in a lookup table, each row under its own id and under the id
-that it refers to. A batch reads only the folders of the ids that it leads to.
+The changes are kept in a lookup table, each under its own id and under the id that it refers to,
+and a batch reads only the folders of the ids that it leads to. The far larger snapshot is stored
+once as it comes and then scanned, since all but the smallest batches would lead to every folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from termloom.changes.affected import TERM_FAMILIES, AffectedTerms, as_versions
+from termloom.changes.affected import TERM_FAMILIES, AffectedTerms, as_versions, scanning
 from termloom.changes.upsert import latest_changes
 from termloom.functions.tables import from_tables
 from termloom.model import RELATIONSHIPS
@@ -18,6 +19,7 @@ from termloom.plans.edition import Edition
 from termloom.release import Release
 from termloom.sources.keyed import KeyedTable
 from termloom.sources.lookup import LookupTable
+from termloom.sources.store import stored_release
 from termloom.streaming.runner import StreamRunner
 
 _VERSIONS = LookupTable("versions", keys=("key",))
@@ -27,14 +29,18 @@ def refresh_terms(changes: DataFrame, snapshot: Release, runner: StreamRunner) -
     """Store the snapshot's ``terms``, and after each batch make them the updated release's."""
     terms = KeyedTable(runner.store, "terms", ["term_id"])
     index = runner.store.within("index")
+    origin = runner.store.within("snapshot")
+    origin.publish({family.name: snapshot[family] for family in TERM_FAMILIES}, number=0)
+    find_original = scanning(as_versions(stored_release(origin).stacked(families=TERM_FAMILIES)))
 
     def remember(rows: DataFrame, number: int) -> None:
         entries = "stack(2, 'id', id, 'target', target) AS (key_column, key)"
         _VERSIONS.append(index, not_null(as_versions(rows).selectExpr("*", entries), "key"), number)
 
     def find(column: str, ids: DataFrame) -> DataFrame:
-        found = _VERSIONS.find_all(index, ids)
-        return found.where(f"key_column = '{column}'").drop("key_column", "key")
+        found = not_null(_VERSIONS.find_all(index, ids), "delta_id")
+        changed = found.where(f"key_column = '{column}'").drop("key_column", "key")
+        return find_original(column, ids).unionByName(changed)
 
     def refresh(batch: DataFrame, number: int) -> None:
         remember(latest_changes(batch), number)
@@ -42,7 +48,6 @@ def refresh_terms(changes: DataFrame, snapshot: Release, runner: StreamRunner) -
         terms.upsert(affected.updated(), number, replaced=affected.text_ids)
 
     if not terms.exists():
-        remember(snapshot.stacked(families=TERM_FAMILIES), number=0)
         terms.create(flatten.terms(Edition(snapshot)))
     runner.run(changes.where(~from_tables(family=RELATIONSHIPS)), refresh)
     return terms.read()
