@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termloom.lexicon import names, records, search, search_log, statistics, translation, wordings
 from termloom.lexicon.spelling import correct_words, corrected_searches
 from termloom.operators.staging import stage
-from termloom.plans.edition import read_edition
+from termloom.plans.edition import for_definitions, read_edition
 from termloom.plans.flatten import definitions, terms
 from termloom.sources.store import TableStore
 from termloom.sources.tables import read_searches
@@ -44,7 +44,8 @@ def ambiguous_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def definition_term_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links from definitions to the other concepts whose names they mention."""
     edition = read_edition(spark, data_dir)
-    return wordings.definition_term_mentions(terms(edition), definitions(edition))
+    texts = definitions(for_definitions(edition.release))
+    return wordings.definition_term_mentions(terms(edition), texts)
 
 
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

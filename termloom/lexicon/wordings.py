@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.text import wording, words
+from termloom.functions.text import occurrences, wording, words
 from termloom.lexicon.names import is_preferred
 from termloom.model import SYNONYM
 from termloom.operators.joins import join, not_null, with_group_totals
@@ -49,7 +49,7 @@ def definition_term_mentions(terms: DataFrame, definitions: DataFrame) -> DataFr
     phrases, texts = stage_all(
         complete_rows(terms)
         .where(F.col("type_id") == SYNONYM)
-        .groupBy("lc", words("term").alias("phrase"))
+        .groupBy("lc", wording("term").alias("phrase"))
         .agg(F.min("concept_id").alias("mentioned_id"), F.max("concept_id").alias("last_id"))
         .where("mentioned_id = last_id")
         .drop("last_id"),
@@ -57,11 +57,13 @@ def definition_term_mentions(terms: DataFrame, definitions: DataFrame) -> DataFr
         .select("concept_id", "definition_id", "lc", words("term").alias("words"))
         .withColumn("text", F.monotonically_increasing_id()),
     )
-    phrases = phrases.where("size(phrase) > 1")
+    phrases = phrases.where("contains(phrase, ' ')")
 
     # A hash that two openings share only adds a stretch, which the comparison then rejects.
-    lengths = phrases.groupBy(F.expr("xxhash64(lc, phrase[0], phrase[1]) AS opening")).agg(
-        F.collect_set(F.size("phrase")).alias("lengths")
+    lengths = (
+        phrases.withColumn("words", F.split("phrase", " "))
+        .groupBy(F.expr("xxhash64(lc, words[0], words[1]) AS opening"))
+        .agg(F.collect_set(F.size("words")).alias("lengths"))
     )
     openings = texts.selectExpr(
         "text",
@@ -74,15 +76,13 @@ def definition_term_mentions(terms: DataFrame, definitions: DataFrame) -> DataFr
         .groupBy("text")
         .agg(F.expr("collect_list(struct(start, length)) AS stretches"))
     )
+    cut_out = "transform(stretches, s -> array_join(slice(words, s.start + 1, s.length), ' '))"
     candidates = texts.join(stretches, "text").selectExpr(
-        "concept_id",
-        "definition_id",
-        "lc",
-        "explode(transform(stretches, s -> slice(words, s.start + 1, s.length))) AS phrase",
+        "concept_id", "definition_id", "lc", f"explode(array_distinct({cut_out})) AS phrase"
     )
     return (
         join(candidates, phrases, ["lc", "phrase"])
         .where("mentioned_id <> concept_id")
         .groupBy("concept_id", "definition_id", "lc", "mentioned_id")
-        .agg(F.max(F.size("phrase")).alias("n_words"))
+        .agg(F.max(occurrences("phrase", " ") + 1).alias("n_words"))
     )

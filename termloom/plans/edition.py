@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.functions.codes import decode_codes, keep_types
-from termloom.functions.tables import from_tables
+from termloom.functions.tables import can_override, from_tables
 from termloom.model import (
     CONCEPTS,
+    DEFINITIONS,
     DESCRIPTIONS,
     ENGLISH,
     FULL_NAME,
@@ -24,6 +25,7 @@ from termloom.model import (
 )
 from termloom.operators.joins import not_null, stack_tables
 from termloom.operators.parallel import stage_all
+from termloom.operators.sieve import sieve
 from termloom.operators.staging import stage
 from termloom.plans import resolve
 from termloom.plans.validation import decode_release
@@ -206,6 +208,18 @@ def _extract(release: Release, ids: DataFrame) -> Edition:
     return Edition(extract, ids, restricted=True)
 
 
+def for_definitions(release: Release) -> Edition:
+    """An edition with all definitions, but without most members that refer to other texts.
+
+    Few members refer to a definition, so this spares the shuffle of nearly all the largest table.
+    """
+    members = release[MEMBERS]
+    ids = release[DEFINITIONS].select("id")
+    referring = sieve(members.where(~can_override()), ids, "referenced_component_id")
+    parts = {MEMBERS: referring.union(members.where(can_override()))}
+    return Edition(Release(lambda family: parts.get(family, release[family]), release.profile))
+
+
 def read_edition(spark: SparkSession, data_dir: str) -> Edition:
     """The full edition of the snapshot in a data folder."""
     return Edition(read_snapshot(spark, data_dir))
