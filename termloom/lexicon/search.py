@@ -21,11 +21,16 @@ def word_index(terms: DataFrame) -> DataFrame:
     The weight grows with the number of the concept's terms that have the word (``n_terms``), and
     falls with the share of the dialect's concepts that have it (``n_concepts``).
     """
-    postings = stage(
+    # Merging the rows of a term first spares shuffling each of its words with the term's id.
+    texts = (
         complete_rows(terms)
-        .select("lc", "concept_id", "term_id", F.explode(word_set("term")).alias("word"))
+        .groupBy("term_id", "concept_id", "lc")
+        .agg(F.array_join(F.collect_set("term"), " ").alias("term"))
+    )
+    postings = stage(
+        texts.select("lc", "concept_id", "term_id", F.explode(word_set("term")).alias("word"))
         .groupBy("lc", "word", "concept_id")
-        .agg(F.count_distinct("term_id").alias("n_terms"))
+        .agg(F.count("term_id").alias("n_terms"))
     )
     # Staged so that the planner sees its size, and does not shuffle the postings by dialect.
     dialects = stage(postings.groupBy("lc").agg(F.count_distinct("concept_id").alias("n_all")))

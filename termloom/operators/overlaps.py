@@ -5,8 +5,8 @@ order. Each carries the ``rest`` of its tokens along, so a pair is scored where
 
 A path with many of both is *crowded*, and its pairs are never formed. A holder that shares nothing
 more with a question can place only if it is among the path's own best, and one that does share more
-meets the question again under a longer path. So the rows that are moved grow with the questions
-plus the holders, and not with their product.
+meets the question again under a longer path. Holders follow only the paths that questions take. So
+the rows that are moved grow with the questions plus the holders, and not with their product.
 """
 
 from __future__ import annotations
@@ -20,13 +20,17 @@ from termloom.operators.joins import anti_join, join, semi_join, stack_tables
 from termloom.operators.pairs import join_pairs
 from termloom.operators.parallel import stage_all
 from termloom.operators.ranking import top_per_group
-from termloom.operators.staging import stage_counted
+from termloom.operators.sieve import sieve
+from termloom.operators.staging import stage, stage_counted
 
 # Nearly equal sets share exponentially many paths, so at this length all pairs are formed in tiles.
 LONGEST_PATH = 4
 # A holder with more tokens is not gathered into one row, but matched token by token.
 LARGEST_GATHERED = 256
 
+_EACH_TOKEN = "posexplode(rest) AS (at, next)"
+_AFTER_IT = "slice(rest, at + 2, size(rest)) AS rest"
+
 
 def best_overlaps(
     asked: DataFrame, held: DataFrame, limit: int, apart: Sequence[str] = ()
@@ -70,26 +74,15 @@ def best_overlaps(
         .groupBy("question", "holder")
         .agg(F.expr("max(n_shared) AS n_shared"), F.expr("max_by(score, n_shared) AS score"))
     )
-    order = [F.desc("n_shared"), F.round("score", 6).desc(), "holder"]
-    ranked = top_per_group(best, ["question"], order, limit)
+    ranked = _ranked(best, ["question"], limit)
     return ranked.select("question", "position", "holder", "n_shared", "score")
 
 
 def _meetings(questions: DataFrame, holders: DataFrame, limit: int) -> Iterator[DataFrame]:
     """Yield the scored pairs that meet under paths of one token, of two, and so on."""
-    each_token = "posexplode(rest) AS (at, next)"
-    after_it = "slice(rest, at + 2, size(rest)) AS rest"
+    questions, holders = stage_all(questions, holders)
+    questions, holders = _extend_questions(questions), _extend_holders(holders)
     for length in range(1, LONGEST_PATH + 1):
-        questions, holders = stage_all(*(s.where("size(rest) > 0") for s in (questions, holders)))
-        questions = questions.selectExpr("*", each_token).selectExpr(
-            "question", "concat(path, array(next)) AS path", after_it
-        )
-        holders = holders.selectExpr("*", each_token).selectExpr(
-            "holder",
-            "concat(path, array(next.token)) AS path",
-            after_it,
-            "score + next.weight AS score",
-        )
         crowded, n_crowded = stage_counted(_crowded(questions, holders, limit))
         # Spark would judge these rows by their files, before they multiply, and broadcast them.
         seekers = questions.withColumnRenamed("rest", "wanted").hint("merge")
@@ -97,7 +90,9 @@ def _meetings(questions: DataFrame, holders: DataFrame, limit: int) -> Iterator[
             yield _scored(join(seekers, holders, "path"))
             return
         if length == LONGEST_PATH:
-            yield _scored(join_pairs(seekers, holders, ["path"]))
+            # A pair occurs once under a path, so each task need pass on only its best there.
+            pairs = _scored(join_pairs(seekers, holders, ["path"]), "path")
+            yield _ranked(pairs, ["question", "path"], limit).drop("path", "position")
             return
         few = anti_join(holders, crowded, "path", unique=True)
         questions = semi_join(questions, crowded, "path", unique=True)
@@ -105,6 +100,25 @@ def _meetings(questions: DataFrame, holders: DataFrame, limit: int) -> Iterator[
         leaders = top_per_group(holders, ["path"], [F.round("score", 6).desc(), "holder"], limit)
         yield _scored(join(seekers, few.unionByName(leaders.drop("position")), "path"))
 
+        questions = _extend_questions(stage(questions.where("size(rest) > 0")))
+        # The more paths are crowded, the more longer ones the holders have that nobody asks for.
+        holders = stage(sieve(_extend_holders(holders), questions.select("path"), "path"))
+
+
+def _extend_questions(questions: DataFrame) -> DataFrame:
+    return questions.selectExpr("*", _EACH_TOKEN).selectExpr(
+        "question", "concat(path, array(next)) AS path", _AFTER_IT
+    )
+
+
+def _extend_holders(holders: DataFrame) -> DataFrame:
+    return holders.selectExpr("*", _EACH_TOKEN).selectExpr(
+        "holder",
+        "concat(path, array(next.token)) AS path",
+        _AFTER_IT,
+        "score + next.weight AS score",
+    )
+
 
 def _crowded(questions: DataFrame, holders: DataFrame, limit: int) -> DataFrame:
     """The paths whose pairs, beyond those of the best holders, outweigh all their longer paths."""
@@ -117,11 +131,17 @@ def _crowded(questions: DataFrame, holders: DataFrame, limit: int) -> DataFrame:
     return judged.where("crowded").select("path")
 
 
-def _scored(pairs: DataFrame) -> DataFrame:
+def _scored(pairs: DataFrame, *kept: str) -> DataFrame:
     further = F.expr("filter(rest, held -> array_contains(wanted, held.token))")
     return pairs.withColumn("further", further).selectExpr(
         "question",
         "holder",
+        *kept,
         "size(path) + size(further) AS n_shared",
         "aggregate(further, score, (total, held) -> total + held.weight) AS score",
     )
+
+
+def _ranked(scored: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    order = [F.desc("n_shared"), F.round("score", 6).desc(), "holder"]
+    return top_per_group(scored, keys, order, limit)

@@ -5,13 +5,14 @@ from itertools import combinations
 
 import pytest
 
-from termloom.lexicon import search_log
+from termloom.lexicon import search, search_log
 from termloom.operators import overlaps
 from tests.support.tables import assert_same_rows, frame
 from tests.support.work import measured
 
 LOG_SCHEMA = "search_id bigint, lc string, search_text string, chosen_concept_id string"
 INDEX_SCHEMA = "lc string, word string, concept_id string, n_concepts bigint, weight double"
+TERMS_SCHEMA = "lc string, concept_id string, term_id string, term string"
 
 
 def tables(spark, searches, concepts):
@@ -65,3 +66,41 @@ def test_quality_is_measured_without_pairing_searches_and_concepts(spark, common
         # The chosen concept comes first in the 18 searches that have both its words.
         assert_same_rows(quality, [("nb", 1140, 0, 1140, 18, 18, 18 / 1140)])
     assert 0 < work.shuffled < 1140 * 342
+
+
+def test_word_pairs_that_no_search_has_are_not_shuffled(spark):
+    draw, words = random.Random(5), [f"w{n}" for n in range(20)]
+    concepts = {str(n): dict.fromkeys(draw.sample(words, 12), 1.0) for n in range(1, 3000)}
+    concepts["0"] = dict.fromkeys(words[:12], 1.0)
+    searches, index = tables(spark, [(words[n % 20], f"own{n}") for n in range(1600)], concepts)
+    with measured(spark) as work:
+        quality = search_log.search_quality(searches, search_log.answer_searches(searches, index))
+        assert_same_rows(quality, [("nb", 1600, 0, 1600, 960, 960, 0.6)])
+    # Twelve words make 66 pairs.
+    assert 0 < work.shuffled < 3000 * 66
+
+
+def test_only_the_best_of_the_concepts_with_a_long_common_phrase_are_shuffled(spark):
+    names = [["w1", "w2", "w3", "w4", "w5", f"own{n}"] for n in range(900)]
+    concepts = {str(n): dict.fromkeys(name, 1.0) for n, name in enumerate(names)}
+    searches, index = tables(spark, names[:400], concepts)
+    with measured(spark) as work:
+        quality = search_log.search_quality(searches, search_log.answer_searches(searches, index))
+        # The chosen concept comes second, after the search's own, in all searches but one.
+        assert_same_rows(quality, [("nb", 400, 0, 400, 1, 400, (1 + 399 / 2) / 400)])
+    assert 0 < work.shuffled < 400 * 900
+
+
+def test_the_index_shuffles_each_word_of_a_term_at_most_once(spark):
+    name = " ".join(f"w{n}" for n in range(10))
+    terms = frame(spark, TERMS_SCHEMA, [("nb", str(n // 100), str(n), name) for n in range(1000)])
+    with measured(spark) as work:
+        assert [row.n_terms for row in search.word_index(terms).collect()] == [100] * 100
+    assert 0 < work.shuffled < 1000 * 10
+
+
+def test_the_index_counts_a_term_with_several_texts_once(spark):
+    texts = [("1", "a b"), ("1", "a b"), ("1", "B c"), ("2", "c c"), (None, "c d")]
+    terms = frame(spark, TERMS_SCHEMA, [("nb", "7", *text) for text in texts])
+    counts = search.word_index(terms).select("word", "n_terms")
+    assert_same_rows(counts, [("a", 1), ("b", 1), ("c", 2), ("d", 0)])
